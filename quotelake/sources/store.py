@@ -160,47 +160,72 @@ class TableStore:
             name, Commit(seq=seq, parts={WHOLE: vdir}, run_id=run_id, step=step, rows=rows)
         )
 
-    def write_years(
+    def write_parts(
         self,
         name: str,
         df: DataFrame,
-        years: list[int],
+        column: str,
+        values: list[str],
         *,
-        date_column: str = "date",
         run_id: str | None = None,
         step: str | None = None,
     ) -> Commit:
-        """Replaces the listed calendar years of a year-partitioned table with ``df``.
+        """Replaces the listed parts of a table partitioned by ``column`` with ``df``.
 
-        ``df`` must hold exactly the new rows of those years.  Other years keep their
-        files.  All rewritten years switch together in one commit, after all are written.
+        ``df`` carries ``column`` and must hold exactly the new rows of those parts.  Other
+        parts keep their files.  All rewritten parts switch together in one commit, after
+        all of them are written.  ``column`` itself is not stored in the data files.
         """
         prev = self.current(name)
         seq = (prev.seq + 1) if prev else 1
-        parts = dict(prev.parts) if prev else {}
-        if WHOLE in parts:
-            raise ValueError(f"table {name!r} is not partitioned by year")
-        if years:
+        parts = {} if prev is None or WHOLE in prev.parts else dict(prev.parts)
+        if values:
             vdir = self._new_version_dir(name, seq)
-            (
-                df.withColumn("year", F.year(date_column))
-                .repartition("year")
-                .write.mode("errorifexists")
-                .partitionBy("year")
-                .parquet(vdir)
-            )
-            written = {
-                n.split("=", 1)[1]
-                for n in fs.list_names(self.spark, vdir)
-                if n.startswith("year=")
-            }
-            for y in years:
-                key = f"{int(y):04d}"
-                if str(int(y)) in written:
-                    parts[key] = f"{vdir}/year={int(y)}"
+            df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(vdir)
+            prefix = f"{column}="
+            written = {n[len(prefix):] for n in fs.list_names(self.spark, vdir) if n.startswith(prefix)}
+            for v in values:
+                if str(v) in written:
+                    parts[str(v)] = f"{vdir}/{prefix}{v}"
                 else:
-                    parts.pop(key, None)  # every row of that year was removed
-        return self._commit(name, Commit(seq=seq, parts=parts, run_id=run_id, step=step))
+                    parts.pop(str(v), None)  # every row of that part was removed
+        return self._commit(
+            name, Commit(seq=seq, parts=parts, run_id=run_id, step=step, extra={"partition": column})
+        )
+
+    def write_years(
+        self,
+        name: str,
+        df: DataFrame,
+        years: list[int],
+        *,
+        date_column: str = "date",
+        run_id: str | None = None,
+        step: str | None = None,
+    ) -> Commit:
+        """Replaces the listed calendar years of a year-partitioned table with ``df``, which
+        must hold exactly the new rows of those years; other years keep their files."""
+        prev = self.current(name)
+        if prev is not None and WHOLE in prev.parts:
+            raise ValueError(f"table {name!r} is not partitioned by year")
+        return self.write_parts(
+            name,
+            df.withColumn("year", F.year(date_column)),
+            "year",
+            [str(int(y)) for y in years],
+            run_id=run_id,
+            step=step,
+        )
+
+    def read_parts_of(self, name: str, values: list[str], schema: T.StructType | None = None) -> DataFrame:
+        """Rows of the listed parts only (an empty frame when none of them exists)."""
+        commit = self.current(name)
+        chosen = {} if commit is None else {v: commit.parts[v] for v in values if v in commit.parts}
+        if not chosen:
+            if schema is None:
+                raise ValueError("reading no parts needs a schema")
+            return self.spark.createDataFrame([], schema)
+        return read_parts(self.spark, chosen, schema)
 
     def adopt(self, name: str, path: str, *, run_id: str | None = None, step: str | None = None) -> Commit:
         """Registers an existing Parquet folder or file as the table's current version."""
