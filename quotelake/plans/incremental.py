@@ -47,6 +47,10 @@ def bucket_of(symbol: Column | str = "stock_symbol", buckets: int = BUCKETS) ->
     return F.format_string("b%03d", F.pmod(F.xxhash64(symbol), F.lit(buckets)))
 
 
+def all_buckets(buckets: int = BUCKETS) -> list[str]:
+    return [f"b{i:03d}" for i in range(buckets)]
+
+
 def fingerprints(df: DataFrame, symbol: str = "stock_symbol") -> DataFrame:
     """Per symbol: row count and the sum of row hashes, independent of row order."""
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast(T.DecimalType(38, 0))
@@ -72,22 +76,27 @@ def _refresh_by_symbol(
 ) -> Commit:
     """Recomputes ``table`` for the symbols of ``inputs`` whose fingerprint changed."""
     sources = f"{table}__sources"
-    current_fp = fingerprints(inputs)
+    pending = f"{table}__pending_sources"
+    store.write(pending, fingerprints(inputs), step=step)
+    current_fp = store.read(pending, FINGERPRINT_SCHEMA)
     stored_fp = store.read(sources, FINGERPRINT_SCHEMA)
-    changed = changed_symbols(current_fp, stored_fp)
-    touched = sorted(r[0] for r in changed.select(bucket_of("stock_symbol")).distinct().collect())
-    updates = recompute(inputs.join(changed, "stock_symbol", "left_semi"))
+    # The fingerprints and the changed set are written once (small per-symbol tables), so
+    # the recomputation reads a fixed set of symbols and nothing is computed twice.
+    store.write(f"{table}__changed", changed_symbols(current_fp, stored_fp).withColumn(BUCKET, bucket_of()), step=step)
+    changed = store.read(f"{table}__changed")
+    touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
+    updates = recompute(inputs.join(changed.select("stock_symbol"), "stock_symbol", "left_semi"))
     prev = store.current(table)
     if prev is None or WHOLE in prev.parts:
-        # First incremental run over a table stored whole: lay it out in buckets.
+        # First incremental run over a table stored whole: lay every bucket out.
         merged = upsert_by_key(store.read(table, schema), updates, KEY).withColumn(BUCKET, bucket_of())
-        touched = sorted(r[0] for r in merged.select(BUCKET).distinct().collect())
+        touched = all_buckets()
     else:
         old = store.read_parts_of(table, touched, schema)
         merged = upsert_by_key(old, updates, KEY).withColumn(BUCKET, bucket_of())
     commit = store.write_parts(table, merged, BUCKET, touched, run_id=run_id, step=step)
     # Fingerprints are committed after the table: a stop in between only repeats work.
-    store.write(sources, current_fp, run_id=run_id, step=step)
+    store.adopt(sources, store.current(pending).parts[WHOLE], run_id=run_id, step=step)
     return commit
 
 

@@ -37,21 +37,29 @@ INIT_SCHEMA = T.StructType(
 )
 
 
+def ensure_layers(store: TableStore, *, run_id: str | None = None) -> list[str]:
+    """Creates each missing table empty with its fixed schema; returns the created names."""
+    created = []
+    for name in LAYER_TABLES:
+        if not store.exists(name):
+            schema = TABLE_SCHEMAS[name]
+            store.write(name, store.spark.createDataFrame([], schema), run_id=run_id, step="initialize")
+            created.append(name)
+    return created
+
+
 def initialize_layers(store: TableStore, *, run_id: str | None = None) -> DataFrame:
     """Creates each missing table empty with its fixed schema; existing tables are untouched.
 
     Returns one row per table: table_name, column_names, row_count.
     """
-    spark = store.spark
+    created = ensure_layers(store, run_id=run_id)
     rows = []
     for name in LAYER_TABLES:
         schema = TABLE_SCHEMAS[name]
-        if not store.exists(name):
-            store.write(name, spark.createDataFrame([], schema), run_id=run_id, step="initialize")
-            rows.append((name, schema.fieldNames(), 0))
-        else:
-            rows.append((name, schema.fieldNames(), store.read(name, schema).count()))
-    return spark.createDataFrame(rows, INIT_SCHEMA)
+        count = 0 if name in created else store.read(name, schema).count()
+        rows.append((name, schema.fieldNames(), count))
+    return store.spark.createDataFrame(rows, INIT_SCHEMA)
 
 
 def run_id_for(run_ts: datetime) -> str:
@@ -95,7 +103,7 @@ def refresh_all(
         if after_step is not None:
             after_step(step)
 
-    initialize_layers(store, run_id=run_id)
+    ensure_layers(store, run_id=run_id)
     done("initialize")
     if not _done(store, "stocks", run_id, "dimension"):
         load_dimension(store, registry, run_id=run_id)
