@@ -10,8 +10,9 @@ that fails half-way leaves a partial table.  So a table here is a folder of vers
 A write goes to a fresh version folder; only when Spark has committed it is the next
 commit file created (write to a hidden name, then rename).  Readers resolve the newest
 commit, so at every moment a table reads as its previous state or its complete new state.
-A commit lists its *parts*: one folder for a whole table, or one folder per calendar year,
-so that a load touching two years rewrites two folders and keeps the others' files.
+A commit lists its *parts*: one folder for a whole table, or one folder per value of a
+partition column (a calendar year, a symbol bucket), so that a load touching two years
+rewrites two folders and keeps the other folders' files.
 
 Commits also carry the run and step that wrote them, which lets an interrupted refresh
 resume without applying a step twice.  Old versions are kept; removing them is a separate
@@ -69,7 +70,7 @@ class Commit:
         )
 
     @property
-    def by_year(self) -> bool:
+    def partitioned(self) -> bool:
         return WHOLE not in self.parts
 
 
