@@ -42,15 +42,16 @@ def integrity_checks(
     null_date = F.lit(None).cast(T.DateType())
     parts = []
     for name, df in facts.items():
+        # Per-key counts feed both checks; the shared subtree reuses one exchange.
+        per_key = df.groupBy("date", "stock_symbol").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
-            df.groupBy("date", "stock_symbol")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .select(F.lit("duplicate_key").alias("check"), F.lit(name).alias("table_name"), "stock_symbol", "date", "n")
+            per_key.where(F.col("n") > 1).select(
+                F.lit("duplicate_key").alias("check"), F.lit(name).alias("table_name"), "stock_symbol", "date", "n"
+            )
         )
         parts.append(
-            df.groupBy("stock_symbol")
-            .agg(F.count(F.lit(1)).alias("n"))
+            per_key.groupBy("stock_symbol")
+            .agg(F.sum("n").alias("n"))
             .join(stocks.select("stock_symbol"), "stock_symbol", "left_anti")
             .select(F.lit("orphan_symbol").alias("check"), F.lit(name).alias("table_name"), "stock_symbol", null_date.alias("date"), "n")
         )

@@ -43,5 +43,6 @@ def refresh_gold(
 ) -> Commit:
     silver = store.read("processed_stock_prices", SILVER_SCHEMA)
     gold = store.read(GOLD, GOLD_SCHEMA)
-    new = refresh_gold_frame(silver, registry, gold, params)
+    updates = store.staged(f"{GOLD}__updates", gold_updates(silver, registry, params), run_id=run_id, step="gold")
+    new = upsert_by_key(gold, updates, KEY)
     return store.write(GOLD, new, run_id=run_id, step="gold", cluster_by=["stock_symbol"], sort_by=KEY[::-1])

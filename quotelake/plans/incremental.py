@@ -85,7 +85,11 @@ def _refresh_by_symbol(
     store.write(f"{table}__changed", changed_symbols(current_fp, stored_fp).withColumn(BUCKET, bucket_of()), step=step)
     changed = store.read(f"{table}__changed")
     touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
-    updates = recompute(inputs.join(changed.select("stock_symbol"), "stock_symbol", "left_semi"))
+    updates = store.staged(
+        f"{table}__updates",
+        recompute(inputs.join(changed.select("stock_symbol"), "stock_symbol", "left_semi")),
+        step=step,
+    )
     prev = store.current(table)
     if prev is None or WHOLE in prev.parts:
         # First incremental run over a table stored whole: lay every bucket out.

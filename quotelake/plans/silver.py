@@ -32,7 +32,8 @@ def refresh_silver(store: TableStore, registry: DataFrame, *, run_id: str | None
     """Writes the refreshed silver as a new version, clustered by symbol, sorted by date."""
     bronze = store.read("raw_stock_data", BRONZE_SCHEMA)
     silver = store.read(SILVER, SILVER_SCHEMA)
-    new = refresh_silver_frame(bronze, registry, silver)
+    updates = store.staged(f"{SILVER}__updates", silver_updates(bronze, registry), run_id=run_id, step="silver")
+    new = upsert_by_key(silver, updates, KEY)
     return store.write(
         SILVER, new, run_id=run_id, step="silver", cluster_by=["stock_symbol"], sort_by=KEY[::-1]
     )

@@ -228,6 +228,16 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return read_parts(self.spark, chosen, schema)
 
+    def staged(self, name: str, df: DataFrame, *, run_id: str | None = None, step: str | None = None) -> DataFrame:
+        """Writes ``df`` once as table ``name`` and returns it read back.
+
+        A frame used twice in one plan (e.g. the update set of a merge, whose keys feed an
+        anti-join and whose rows feed the union) is then computed once, and a lost executor
+        re-reads the written rows instead of recomputing their lineage.
+        """
+        self.write(name, df, run_id=run_id, step=step)
+        return self.read(name)
+
     def adopt(self, name: str, path: str, *, run_id: str | None = None, step: str | None = None) -> Commit:
         """Registers an existing Parquet folder or file as the table's current version."""
         prev = self.current(name)
