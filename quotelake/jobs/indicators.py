@@ -67,13 +67,13 @@ def rsi_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moving_average_50(spark: SparkSession, folder: str) -> DataFrame:
-    x, w = F.col("close_price"), _series()
-    return _silver(spark, folder).select("date", "stock_symbol", ind.moving_mean(x, w, 50).alias("ma50"))
+    df = _silver(spark, folder).select("date", "stock_symbol", "close_price")
+    return ind.with_moving_mean(df, "close_price", 50, "ma50").select("date", "stock_symbol", "ma50")
 
 
 def moving_average_200(spark: SparkSession, folder: str) -> DataFrame:
-    x, w = F.col("close_price"), _series()
-    return _silver(spark, folder).select("date", "stock_symbol", ind.moving_mean(x, w, 200).alias("ma200"))
+    df = _silver(spark, folder).select("date", "stock_symbol", "close_price")
+    return ind.with_moving_mean(df, "close_price", 200, "ma200").select("date", "stock_symbol", "ma200")
 
 
 def volatilities(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,10 +108,9 @@ def symbols_with_history(spark: SparkSession, folder: str, min_rows: int = 200)
 
 
 def rows_after_warmup(spark: SparkSession, folder: str) -> DataFrame:
-    x, w = F.col("close_price"), _series()
-    df = _silver(spark, folder).select(
-        "date", "stock_symbol", ind.row_number(w).alias("t"), ind.moving_mean(x, w, 200).alias("ma200")
-    )
+    w = _series()
+    df = _silver(spark, folder).select("date", "stock_symbol", "close_price", ind.row_number(w).alias("t"))
+    df = ind.with_moving_mean(df, "close_price", 200, "ma200")
     return ind.trim_warmup(df).select("date", "stock_symbol", "t")
 
 

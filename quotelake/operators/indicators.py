@@ -110,6 +110,41 @@ def moving_mean(x: Column, w: WindowSpec, n: int) -> Column:
     return full_window(F.avg, x, w, n)
 
 
+def with_moving_mean(
+    df: DataFrame,
+    value: str,
+    n: int,
+    out: str,
+    symbol: str = "stock_symbol",
+    order: str = "date",
+) -> DataFrame:
+    """Adds the mean of the last ``n`` values of ``value`` as ``out``, only when all ``n`` exist.
+
+    A sliding frame aggregate re-adds its whole frame on every row (``n`` additions per
+    row).  Here rows are cut into blocks of ``n``; an ``n``-row window then covers the head
+    of the current block up to the row and the tail of the previous block after the same
+    offset, so its sum is ``P(t) + T(prev) - P(t - n)`` with ``P`` a running sum within the
+    block and ``T`` a block total.  The cost per row no longer grows with ``n``, and all
+    terms are sums of at most ``n`` values, as precise as summing the frame directly.
+    """
+    w = series_window(symbol, order)
+    # Column names are matched without regard to case, so no two helpers differ by case only.
+    t, blk = f"__mm{n}_row", f"__mm{n}_block"
+    p, pc, tot, totc = f"__mm{n}_head", f"__mm{n}_head_n", f"__mm{n}_total", f"__mm{n}_total_n"
+    x = F.col(value)
+    out_df = df.withColumn(t, F.row_number().over(w) - 1).withColumn(blk, F.floor(F.col(t) / F.lit(n)))
+    in_block = Window.partitionBy(symbol, blk).orderBy(t)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out_df = out_df.withColumns(
+        {p: F.sum(x).over(upto), pc: F.count(x).over(upto), tot: F.sum(x).over(whole), totc: F.count(x).over(whole)}
+    )
+    back = Window.partitionBy(symbol).orderBy(t)
+    total = F.col(p) + F.coalesce(F.lag(tot, n).over(back), F.lit(0.0)) - F.coalesce(F.lag(p, n).over(back), F.lit(0.0))
+    count = F.col(pc) + F.coalesce(F.lag(totc, n).over(back), F.lit(0)) - F.coalesce(F.lag(pc, n).over(back), F.lit(0))
+    return out_df.withColumn(out, F.when(count == n, total / F.lit(float(n)))).drop(t, blk, p, pc, tot, totc)
+
+
 def volatility(returns: Column, w: WindowSpec, n: int = 20, periods: int = 252) -> Column:
     """Sample standard deviation of the last ``n`` returns, annualised by ``sqrt(periods)``."""
     return full_window(F.stddev_samp, returns, w, n) * F.lit(math.sqrt(periods))
@@ -244,14 +279,14 @@ def with_indicators(
         .withColumn("__delta", price_delta(x, w))
         .withColumn("__gain", gain_of(F.col("__delta")))
         .withColumn("__loss", loss_of(F.col("__delta")))
-        .withColumn("ma50", moving_mean(x, w, params.short))
-        .withColumn("ma200", moving_mean(x, w, params.long))
         .withColumn("__avg_gain", simple_mean(F.col("__gain"), w, params.rsi_n))
         .withColumn("__avg_loss", simple_mean(F.col("__loss"), w, params.rsi_n))
     )
     df = df.withColumn(
         "volatility", volatility(F.col("daily_return"), w, params.vol_n, params.periods)
     ).withColumn("rsi", rsi_from_means(F.col("__avg_gain"), F.col("__avg_loss")))
+    df = with_moving_mean(df, value, params.short, "ma50", symbol, order)
+    df = with_moving_mean(df, value, params.long, "ma200", symbol, order)
     df = with_ema(df, value, {"__fast": params.fast, "__slow": params.slow}, symbol, order)
     df = df.withColumn("macd", F.col("__fast") - F.col("__slow"))
     return df.select(*GOLD_COLUMNS)
