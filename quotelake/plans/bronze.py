@@ -34,6 +34,7 @@ from quotelake.sources.store import Commit, TableStore
 from quotelake.sources.tables import check_vendor_columns
 
 BRONZE = "raw_stock_data"
+BY_SYMBOL = ["stock_symbol", "date"]
 BATCH = "bronze_batch"
 QUARANTINE = "quarantine"
 
@@ -109,18 +110,31 @@ def load_bronze_by_year(
     table: str = BRONZE,
 ) -> BronzeLoad:
     """Incremental load of a bronze stored by calendar year: only the years the batch
-    touches are rewritten; the other years keep their files."""
+    touches are rewritten; the other years keep their files.  A bronze still stored as one
+    folder is laid out by year in the same commit (a one-time full rewrite)."""
     current = store.read(table, BRONZE_SCHEMA)
     batch = plan_batch(vendor, registry, current, run_ts, default_start)
     rows, quarantined = _stage_batch(store, batch, run_id)
-    years = sorted(r[0] for r in rows.select(F.year("date")).distinct().collect())
-    touched = current.where(F.year("date").isin(years)) if years else current.limit(0)
-    merged = upsert_by_key(touched, rows, KEY)
-    commit = store.write_years(table, merged, years, run_id=run_id, step="bronze")
+    prev = store.current(table)
+    relayout = prev is None or not prev.partitioned
+    if relayout:
+        merged = upsert_by_key(current, rows, KEY)
+        years = _years(merged)
+    else:
+        years = _years(rows)
+        touched = store.read_parts_of(table, [str(y) for y in years], BRONZE_SCHEMA)
+        merged = upsert_by_key(touched, rows, KEY)
+    commit = store.write_years(
+        table, merged, years, run_id=run_id, step="bronze", sort_by=BY_SYMBOL, replace_all=relayout
+    )
     return BronzeLoad(commit, rows, ingest_counts(rows), quarantined)
 
 
+def _years(df: DataFrame) -> list[int]:
+    """Distinct calendar years of ``df`` (a short list: one entry per year)."""
+    return sorted(r[0] for r in df.select(F.year("date")).distinct().collect())
+
+
 def store_by_year(store: TableStore, table: str, df: DataFrame) -> Commit:
     """Writes ``df`` as a year-partitioned table (every year present gets a folder)."""
-    years = sorted(r[0] for r in df.select(F.year("date")).distinct().collect())
-    return store.write_years(table, df, years, step="layout")
+    return store.write_years(table, df, _years(df), step="layout", sort_by=BY_SYMBOL, replace_all=True)

@@ -5,14 +5,18 @@ its gold rows on all of its silver rows (the averages and the EMA look back to t
 row).  So the unit of recomputation is the symbol: a symbol whose input changed anywhere is
 recomputed over its whole history, and a symbol whose input is unchanged keeps its rows.
 
-Change is detected by content, not by time: each refresh stores a fingerprint per symbol of
-the input rows it consumed (row count and an order-independent sum of row hashes).  The next
-refresh fingerprints the current input with one scan and a map-side combined aggregate, and
-recomputes the symbols whose fingerprint differs or is new.  Without stored fingerprints
-every registered symbol counts as changed, which is the full refresh.
-
-The output tables are stored in symbol buckets (a hash of the symbol), so a refresh that
-touches a few symbols rewrites only their buckets and leaves the other files in place.
+Change is found without reading the whole input.  Input tables are stored in parts (bronze
+by calendar year, silver by symbol bucket) and every commit lists the folders of its parts,
+so the parts rewritten since the last refresh are known from metadata alone.  Each refresh
+keeps a fingerprint per symbol and part (row count and an order-independent sum of row
+hashes) of the input it consumed; the next one fingerprints only the rewritten parts and
+recomputes the symbols whose fingerprint there differs, plus symbols newly registered.
+Without a previous refresh every registered symbol counts as changed: the full refresh.
+
+The outputs are stored in symbol buckets, so a refresh that touches a few symbols rewrites
+only their buckets and leaves the other files in place.  When few symbols changed, their
+names go to the scan as a literal filter, which Parquet statistics of the symbol-sorted
+input files turn into skipped row groups.
 """
 
 from __future__ import annotations
@@ -27,18 +31,25 @@ from quotelake.operators.clean import clean_bronze
 from quotelake.operators.indicators import DEFAULT_PARAMS, IndicatorParams, gold_rows
 from quotelake.operators.merge import upsert_by_key
 from quotelake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, KEY, SILVER_SCHEMA
-from quotelake.sources.store import WHOLE, Commit, TableStore
+from quotelake.sources.store import WHOLE, Commit, TableStore, read_parts
 
 BUCKETS = 64
 BUCKET = "bucket"
+BY_SYMBOL = ["stock_symbol", "date"]
+
+# Up to this many changed symbols are pushed to the input scan as a literal IN filter.
+LITERAL_FILTER_LIMIT = 2000
 
 FINGERPRINT_SCHEMA = T.StructType(
     [
         T.StructField("stock_symbol", T.StringType()),
+        T.StructField("part", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("digest", T.DecimalType(38, 0)),
     ]
 )
+SYMBOLS_SCHEMA = T.StructType([T.StructField("stock_symbol", T.StringType())])
+PARTS_SCHEMA = T.StructType([T.StructField("part", T.StringType())])
 
 
 def bucket_of(symbol: Column | str = "stock_symbol", buckets: int = BUCKETS) -> Column:
@@ -51,65 +62,123 @@ def all_buckets(buckets: int = BUCKETS) -> list[str]:
     return [f"b{i:03d}" for i in range(buckets)]
 
 
-def fingerprints(df: DataFrame, symbol: str = "stock_symbol") -> DataFrame:
-    """Per symbol: row count and the sum of row hashes, independent of row order."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast(T.DecimalType(38, 0))
-    return df.groupBy(symbol).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(row_hash).cast(T.DecimalType(38, 0)).alias("digest")
+def part_of(commit: Commit | None) -> Column:
+    """The part label of a row of the table version ``commit`` describes."""
+    column = (commit.extra or {}).get("partition") if commit is not None else None
+    if column == "year":
+        return F.year("date").cast("string")
+    if column == BUCKET:
+        return bucket_of()
+    return F.lit(WHOLE)
+
+
+def fingerprints(df: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: row count and the sum of row hashes, independent of row order."""
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns if c not in by or c == "stock_symbol"])
+    return df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(row_hash.cast(T.DecimalType(38, 0))).cast(T.DecimalType(38, 0)).alias("digest"),
     )
 
 
-def changed_symbols(current: DataFrame, stored: DataFrame) -> DataFrame:
-    """Symbols whose current fingerprint is not among the stored ones."""
-    return current.join(stored, ["stock_symbol", "rows", "digest"], "left_anti").select("stock_symbol")
+def _for_symbols(df: DataFrame, changed: DataFrame, names: list[str] | None) -> DataFrame:
+    """Rows of the changed symbols: a literal filter when the list is short, else a semi-join."""
+    if names is not None:
+        return df.where(F.col("stock_symbol").isin(names))
+    return df.join(changed, "stock_symbol", "left_semi")
 
 
 def _refresh_by_symbol(
     store: TableStore,
     table: str,
     schema: T.StructType,
-    inputs: DataFrame,
+    source: str,
+    source_schema: T.StructType,
+    registry: DataFrame,
     recompute: Callable[[DataFrame], DataFrame],
     *,
     run_id: str | None,
     step: str,
 ) -> Commit:
-    """Recomputes ``table`` for the symbols of ``inputs`` whose fingerprint changed."""
-    sources = f"{table}__sources"
-    pending = f"{table}__pending_sources"
-    store.write(pending, fingerprints(inputs), step=step)
-    current_fp = store.read(pending, FINGERPRINT_SCHEMA)
-    stored_fp = store.read(sources, FINGERPRINT_SCHEMA)
-    # The fingerprints and the changed set are written once (small per-symbol tables), so
-    # the recomputation reads a fixed set of symbols and nothing is computed twice.
-    store.write(f"{table}__changed", changed_symbols(current_fp, stored_fp).withColumn(BUCKET, bucket_of()), step=step)
-    changed = store.read(f"{table}__changed")
-    touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
-    updates = store.staged(
-        f"{table}__updates",
-        recompute(inputs.join(changed.select("stock_symbol"), "stock_symbol", "left_semi")),
-        step=step,
+    """Recomputes ``table`` for the registered symbols whose ``source`` rows changed."""
+    spark = store.spark
+    state, registered_state = f"{table}__sources", f"{table}__registered"
+    src = store.current(source)
+    src_parts = dict(src.parts) if src is not None else {}
+    seen = store.current(state)
+    seen_parts = (seen.extra or {}).get("source_parts") if seen is not None else None
+    if seen_parts is None:
+        rewritten = sorted(src_parts)
+    else:
+        rewritten = sorted(k for k in set(src_parts) | set(seen_parts) if src_parts.get(k) != seen_parts.get(k))
+
+    registered = registry.select("stock_symbol").distinct()
+    present = {k: src_parts[k] for k in rewritten if k in src_parts}
+    fresh_rows = read_parts(spark, present, source_schema) if present else spark.createDataFrame([], source_schema)
+    fresh = fingerprints(
+        fresh_rows.join(registered, "stock_symbol", "left_semi").withColumn("part", part_of(src)),
+        ["stock_symbol", "part"],
     )
+    fresh = store.staged(f"{table}__fresh", fresh.select(*FINGERPRINT_SCHEMA.fieldNames()), step=step)
+    stored = store.read(state, FINGERPRINT_SCHEMA)
+    rewritten_parts = spark.createDataFrame([(k,) for k in rewritten], PARTS_SCHEMA)
+    stored_fresh = stored.join(rewritten_parts, "part", "left_semi")
+    keys = ["stock_symbol", "part", "rows", "digest"]
+    changed = (
+        fresh.join(stored_fresh, keys, "left_anti")
+        .select("stock_symbol")
+        .unionByName(stored_fresh.join(fresh, ["stock_symbol", "part"], "left_anti").select("stock_symbol"))
+        .unionByName(registered.join(store.read(registered_state, SYMBOLS_SCHEMA), "stock_symbol", "left_anti"))
+        .join(registered, "stock_symbol", "left_semi")
+        .distinct()
+        .withColumn(BUCKET, bucket_of())
+    )
+    changed = store.staged(f"{table}__changed", changed, step=step)
+    new_state = stored.join(rewritten_parts, "part", "left_anti").unionByName(fresh)
+    store.write(f"{table}__pending", new_state, step=step)
+
+    shortlist = changed.select("stock_symbol").limit(LITERAL_FILTER_LIMIT + 1).collect()
+    names = [r[0] for r in shortlist] if len(shortlist) <= LITERAL_FILTER_LIMIT else None
+    touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
+
+    inputs = _for_symbols(store.read(source, source_schema), changed.select("stock_symbol"), names)
+    updates = store.staged(f"{table}__updates", recompute(inputs), step=step)
+
     prev = store.current(table)
     if prev is None or WHOLE in prev.parts:
         # First incremental run over a table stored whole: lay every bucket out.
         merged = upsert_by_key(store.read(table, schema), updates, KEY).withColumn(BUCKET, bucket_of())
-        touched = all_buckets()
+        commit = store.write_parts(
+            table, merged, BUCKET, all_buckets(), run_id=run_id, step=step, sort_by=BY_SYMBOL, replace_all=True
+        )
     else:
         old = store.read_parts_of(table, touched, schema)
         merged = upsert_by_key(old, updates, KEY).withColumn(BUCKET, bucket_of())
-    commit = store.write_parts(table, merged, BUCKET, touched, run_id=run_id, step=step)
-    # Fingerprints are committed after the table: a stop in between only repeats work.
-    store.adopt(sources, store.current(pending).parts[WHOLE], run_id=run_id, step=step)
+        commit = store.write_parts(table, merged, BUCKET, touched, run_id=run_id, step=step, sort_by=BY_SYMBOL)
+    # The state is committed after the table: a stop in between only repeats work.
+    store.write(registered_state, registered, run_id=run_id, step=step)
+    store.adopt(
+        state,
+        store.current(f"{table}__pending").parts[WHOLE],
+        run_id=run_id,
+        step=step,
+        extra={"source_parts": src_parts},
+    )
     return commit
 
 
 def refresh_silver_incremental(store: TableStore, registry: DataFrame, *, run_id: str | None = None) -> Commit:
     """Silver refresh that recomputes only registered symbols whose bronze changed."""
-    bronze = store.read("raw_stock_data", BRONZE_SCHEMA)
-    registered = bronze.join(registry.select("stock_symbol"), "stock_symbol", "left_semi")
     return _refresh_by_symbol(
-        store, "processed_stock_prices", SILVER_SCHEMA, registered, clean_bronze, run_id=run_id, step="silver"
+        store,
+        "processed_stock_prices",
+        SILVER_SCHEMA,
+        "raw_stock_data",
+        BRONZE_SCHEMA,
+        registry,
+        clean_bronze,
+        run_id=run_id,
+        step="silver",
     )
 
 
@@ -121,13 +190,13 @@ def refresh_gold_incremental(
     run_id: str | None = None,
 ) -> Commit:
     """Gold refresh that recomputes only registered symbols whose silver changed."""
-    silver = store.read("processed_stock_prices", SILVER_SCHEMA)
-    registered = silver.join(registry.select("stock_symbol"), "stock_symbol", "left_semi")
     return _refresh_by_symbol(
         store,
         "stock_analytics",
         GOLD_SCHEMA,
-        registered,
+        "processed_stock_prices",
+        SILVER_SCHEMA,
+        registry,
         lambda s: gold_rows(s, params),
         run_id=run_id,
         step="gold",

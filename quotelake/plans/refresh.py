@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 
 from quotelake.operators.indicators import DEFAULT_PARAMS, IndicatorParams
 from quotelake.operators.ingest import DEFAULT_START
-from quotelake.plans.bronze import QUARANTINE, load_bronze
+from quotelake.plans.bronze import QUARANTINE, load_bronze, load_bronze_by_year
 from quotelake.plans.dimension import load_dimension
 from quotelake.plans.gold import refresh_gold
+from quotelake.plans.incremental import refresh_gold_incremental, refresh_silver_incremental
 from quotelake.plans.silver import refresh_silver
 from quotelake.schemas import LAKE_FOLDERS, TABLE_SCHEMAS
 from quotelake.sources.lake import ExportResult, export_parquet, results_frame
@@ -88,10 +89,15 @@ def refresh_all(
     default_start: date = DEFAULT_START,
     params: IndicatorParams = DEFAULT_PARAMS,
     *,
+    incremental: bool = True,
     after_step: Callable[[str], None] | None = None,
 ) -> RefreshResult:
     """Runs (or resumes) the whole refresh for ``run_ts``.
 
+    With ``incremental`` (the default) bronze is kept by calendar year and a load rewrites
+    only the years it touches, and silver and gold recompute only the symbols whose input
+    changed; the tables equal those of full recomputation.  ``incremental=False`` rewrites
+    bronze whole and recomputes silver and gold for every registered symbol.
     ``after_step`` is called with each step's name once its commit is in place, e.g. to
     report progress.
     """
@@ -109,13 +115,20 @@ def refresh_all(
         load_dimension(store, registry, run_id=run_id)
     done("dimension")
     if not _done(store, "raw_stock_data", run_id, "bronze"):
-        load_bronze(store, vendor, registry, run_ts, default_start, run_id=run_id)
+        load = load_bronze_by_year if incremental else load_bronze
+        load(store, vendor, registry, run_ts, default_start, run_id=run_id)
     done("bronze")
     if not _done(store, "processed_stock_prices", run_id, "silver"):
-        refresh_silver(store, registry, run_id=run_id)
+        if incremental:
+            refresh_silver_incremental(store, registry, run_id=run_id)
+        else:
+            refresh_silver(store, registry, run_id=run_id)
     done("silver")
     if not _done(store, "stock_analytics", run_id, "gold"):
-        refresh_gold(store, registry, params, run_id=run_id)
+        if incremental:
+            refresh_gold_incremental(store, registry, params, run_id=run_id)
+        else:
+            refresh_gold(store, registry, params, run_id=run_id)
     done("gold")
 
     results: list[ExportResult] = []

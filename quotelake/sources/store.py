@@ -170,19 +170,28 @@ class TableStore:
         *,
         run_id: str | None = None,
         step: str | None = None,
+        sort_by: list[str] | None = None,
+        extra: dict | None = None,
+        replace_all: bool = False,
     ) -> Commit:
         """Replaces the listed parts of a table partitioned by ``column`` with ``df``.
 
         ``df`` carries ``column`` and must hold exactly the new rows of those parts.  Other
         parts keep their files.  All rewritten parts switch together in one commit, after
         all of them are written.  ``column`` itself is not stored in the data files.
+        ``sort_by`` orders the rows of each file (e.g. by symbol), so the Parquet statistics
+        of a part let a scan for a few symbols skip most row groups.  With ``replace_all``
+        the listed parts become the whole table (a new layout of all its rows).
         """
         prev = self.current(name)
         seq = (prev.seq + 1) if prev else 1
-        parts = {} if prev is None or WHOLE in prev.parts else dict(prev.parts)
+        parts = {} if prev is None or replace_all or WHOLE in prev.parts else dict(prev.parts)
         if values:
             vdir = self._new_version_dir(name, seq)
-            df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(vdir)
+            out = df.repartition(column)
+            if sort_by:
+                out = out.sortWithinPartitions(column, *sort_by)
+            out.write.mode("errorifexists").partitionBy(column).parquet(vdir)
             prefix = f"{column}="
             written = {n[len(prefix):] for n in fs.list_names(self.spark, vdir) if n.startswith(prefix)}
             for v in values:
@@ -191,7 +200,8 @@ class TableStore:
                 else:
                     parts.pop(str(v), None)  # every row of that part was removed
         return self._commit(
-            name, Commit(seq=seq, parts=parts, run_id=run_id, step=step, extra={"partition": column})
+            name,
+            Commit(seq=seq, parts=parts, run_id=run_id, step=step, extra={"partition": column, **(extra or {})}),
         )
 
     def write_years(
@@ -203,11 +213,14 @@ class TableStore:
         date_column: str = "date",
         run_id: str | None = None,
         step: str | None = None,
+        sort_by: list[str] | None = None,
+        replace_all: bool = False,
     ) -> Commit:
         """Replaces the listed calendar years of a year-partitioned table with ``df``, which
-        must hold exactly the new rows of those years; other years keep their files."""
+        must hold exactly the new rows of those years; other years keep their files.  With
+        ``replace_all``, ``df`` holds every row and becomes the whole table, laid out by year."""
         prev = self.current(name)
-        if prev is not None and WHOLE in prev.parts:
+        if prev is not None and WHOLE in prev.parts and not replace_all:
             raise ValueError(f"table {name!r} is not partitioned by year")
         return self.write_parts(
             name,
@@ -216,6 +229,8 @@ class TableStore:
             [str(int(y)) for y in years],
             run_id=run_id,
             step=step,
+            sort_by=sort_by,
+            replace_all=replace_all,
         )
 
     def read_parts_of(self, name: str, values: list[str], schema: T.StructType | None = None) -> DataFrame:
@@ -238,11 +253,21 @@ class TableStore:
         self.write(name, df, run_id=run_id, step=step)
         return self.read(name)
 
-    def adopt(self, name: str, path: str, *, run_id: str | None = None, step: str | None = None) -> Commit:
+    def adopt(
+        self,
+        name: str,
+        path: str,
+        *,
+        run_id: str | None = None,
+        step: str | None = None,
+        extra: dict | None = None,
+    ) -> Commit:
         """Registers an existing Parquet folder or file as the table's current version."""
         prev = self.current(name)
         seq = (prev.seq + 1) if prev else 1
-        return self._commit(name, Commit(seq=seq, parts={WHOLE: path}, run_id=run_id, step=step))
+        return self._commit(
+            name, Commit(seq=seq, parts={WHOLE: path}, run_id=run_id, step=step, extra=extra or {})
+        )
 
 
 def read_parts(

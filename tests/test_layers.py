@@ -119,3 +119,31 @@ def test_store_for_missing_input_starts_empty(spark):
     store = TableStore(spark, new_run_folder(spark, "empty"))
     initialize_layers(store)
     assert store.read("stock_analytics").count() == 0
+
+
+def test_daily_runs_incremental_equal_full_and_rewrite_few_parts(spark, sf0001):
+    registry = read_table(spark, sf0001, "ticker_registry")
+    vendor = read_table(spark, sf0001, "vendor_bars")
+    early = vendor.where(F.col("landed_at") < F.lit("2026-01-01").cast("timestamp"))
+    runs = [
+        (early, datetime(2026, 1, 2, 6, 0, 0)),
+        (vendor, datetime(2026, 7, 1, 6, 0, 0)),
+        (vendor, datetime(2026, 7, 2, 6, 0, 0)),  # refetches each symbol's last day only
+    ]
+    stores = {}
+    for mode in (True, False):
+        store = seeded_store(spark, sf0001, f"runs-{mode}", LAYERS)
+        lake = new_run_folder(spark, f"runs-lake-{mode}")
+        for landed, ts in runs:
+            if mode and ts == runs[-1][1]:
+                before = dict(store.current("raw_stock_data").parts)
+                silver_before = dict(store.current("processed_stock_prices").parts)
+            refresh_all(spark, store, registry, landed, lake, ts, incremental=mode)
+        stores[mode] = store
+    for name in LAYERS:
+        assert rows(stores[True].read(name)) == rows(stores[False].read(name)), name
+    after = stores[True].current("raw_stock_data").parts
+    kept = [y for y in before if after.get(y) == before[y]]
+    assert len(kept) >= len(before) - 2, "a refetch of the last day rewrote old years of bronze"
+    silver_after = stores[True].current("processed_stock_prices").parts
+    assert any(silver_after.get(b) == p for b, p in silver_before.items())
