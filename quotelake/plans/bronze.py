@@ -119,7 +119,7 @@ def load_bronze_by_year(
     relayout = prev is None or not prev.partitioned
     if relayout:
         merged = upsert_by_key(current, rows, KEY)
-        years = _years(merged)
+        years = _years(current.select("date").unionByName(rows.select("date")))
     else:
         years = _years(rows)
         touched = store.read_parts_of(table, [str(y) for y in years], BRONZE_SCHEMA)

@@ -120,26 +120,31 @@ def _refresh_by_symbol(
         ["stock_symbol", "part"],
     )
     fresh = store.staged(f"{table}__fresh", fresh.select(*FINGERPRINT_SCHEMA.fieldNames()), step=step)
-    stored = store.read(state, FINGERPRINT_SCHEMA)
-    rewritten_parts = spark.createDataFrame([(k,) for k in rewritten], PARTS_SCHEMA)
-    stored_fresh = stored.join(rewritten_parts, "part", "left_semi")
-    keys = ["stock_symbol", "part", "rows", "digest"]
-    changed = (
-        fresh.join(stored_fresh, keys, "left_anti")
-        .select("stock_symbol")
-        .unionByName(stored_fresh.join(fresh, ["stock_symbol", "part"], "left_anti").select("stock_symbol"))
-        .unionByName(registered.join(store.read(registered_state, SYMBOLS_SCHEMA), "stock_symbol", "left_anti"))
-        .join(registered, "stock_symbol", "left_semi")
-        .distinct()
-        .withColumn(BUCKET, bucket_of())
-    )
-    changed = store.staged(f"{table}__changed", changed, step=step)
-    new_state = stored.join(rewritten_parts, "part", "left_anti").unionByName(fresh)
-    store.write(f"{table}__pending", new_state, step=step)
-
-    shortlist = changed.select("stock_symbol").limit(LITERAL_FILTER_LIMIT + 1).collect()
-    names = [r[0] for r in shortlist] if len(shortlist) <= LITERAL_FILTER_LIMIT else None
-    touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
+    if seen is None:
+        # No earlier refresh: every registered symbol is recomputed.
+        changed = registered.withColumn(BUCKET, bucket_of())
+        pending = f"{table}__fresh"
+        names, touched = None, all_buckets()
+    else:
+        stored = store.read(state, FINGERPRINT_SCHEMA)
+        rewritten_parts = spark.createDataFrame([(k,) for k in rewritten], PARTS_SCHEMA)
+        stored_fresh = stored.join(rewritten_parts, "part", "left_semi")
+        keys = ["stock_symbol", "part", "rows", "digest"]
+        changed = (
+            fresh.join(stored_fresh, keys, "left_anti")
+            .select("stock_symbol")
+            .unionByName(stored_fresh.join(fresh, ["stock_symbol", "part"], "left_anti").select("stock_symbol"))
+            .unionByName(registered.join(store.read(registered_state, SYMBOLS_SCHEMA), "stock_symbol", "left_anti"))
+            .join(registered, "stock_symbol", "left_semi")
+            .distinct()
+            .withColumn(BUCKET, bucket_of())
+        )
+        changed = store.staged(f"{table}__changed", changed, step=step)
+        pending = f"{table}__pending"
+        store.write(pending, stored.join(rewritten_parts, "part", "left_anti").unionByName(fresh), step=step)
+        shortlist = changed.select("stock_symbol").limit(LITERAL_FILTER_LIMIT + 1).collect()
+        names = [r[0] for r in shortlist] if len(shortlist) <= LITERAL_FILTER_LIMIT else None
+        touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
 
     inputs = _for_symbols(store.read(source, source_schema), changed.select("stock_symbol"), names)
     updates = store.staged(f"{table}__updates", recompute(inputs), step=step)
@@ -159,7 +164,7 @@ def _refresh_by_symbol(
     store.write(registered_state, registered, run_id=run_id, step=step)
     store.adopt(
         state,
-        store.current(f"{table}__pending").parts[WHOLE],
+        store.current(pending).parts[WHOLE],
         run_id=run_id,
         step=step,
         extra={"source_parts": src_parts},
