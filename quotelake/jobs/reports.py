@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.jobs.common import table
+from quotelake.jobs.indicators import gold_sql
+from quotelake.jobs.ingest import TRADING_DATE_EXPR_SQL
 from quotelake.operators import quality
+from quotelake.operators.adjustments import split_adjusted
+from quotelake.operators.ingest import latest_landed, with_trading_date
 from quotelake.operators.signals import crossovers, latest_signals, macd_biases, rsi_zones
 from quotelake.plans import views
 
@@ -87,6 +92,21 @@ def registry_name_drift(spark: SparkSession, folder: str) -> DataFrame:
     return quality.name_drift(table(spark, folder, "ticker_registry"), table(spark, folder, "stocks"))
 
 
+def stale_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """How stored gold differs from indicators recomputed over current silver, per symbol."""
+    return quality.gold_drift(table(spark, folder, "processed_stock_prices"), _gold(spark, folder))
+
+
+def split_adjusted_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver closes restated on today's share basis for splits the vendor reported."""
+    dated = with_trading_date(table(spark, folder, "vendor_bars")).where(F.col("trading_date").isNotNull())
+    latest = latest_landed(
+        dated.select("symbol", "trading_date", "stock_splits", "landed_at", "source_file", "line_no")
+    )
+    splits = latest.select("symbol", "trading_date", F.col("stock_splits").alias("split_ratio"))
+    return split_adjusted(table(spark, folder, "processed_stock_prices").select("date", "stock_symbol", "close_price"), splits)
+
+
 # ---------------------------------------------------------------------------------------
 # The same results in DuckDB SQL over the input tables.
 # ---------------------------------------------------------------------------------------
@@ -213,3 +233,43 @@ WITH l AS (SELECT stock_symbol, arg_max(company_name, entry_no) AS latest_name F
 SELECT l.stock_symbol, s.company_name AS stored_name, l.latest_name
 FROM l JOIN stocks s ON s.stock_symbol = l.stock_symbol
 WHERE l.latest_name IS DISTINCT FROM s.company_name"""
+
+
+_INDICATORS = ["daily_return", "ma50", "ma200", "volatility", "rsi", "macd"]
+
+
+def _differs_sql(c: str) -> str:
+    a, b = f"g.{c}", f"r.{c}"
+    return (
+        f"(({a} IS NULL) <> ({b} IS NULL) OR coalesce(abs({a} - {b}) > 1e-9 * greatest(1.0, abs({a}), abs({b})), false))"
+    )
+
+
+STALE_GOLD_SQL = (
+    "WITH r AS ("
+    + gold_sql()
+    + """),
+j AS (SELECT coalesce(g.stock_symbol, r.stock_symbol) AS stock_symbol, coalesce(g.date, r.date) AS date,
+             g.date IS NOT NULL AS in_gold, r.date IS NOT NULL AS in_new,
+             g.date IS NOT NULL AND r.date IS NOT NULL AND ("""
+    + " OR ".join(_differs_sql(c) for c in _INDICATORS)
+    + """) AS changed
+      FROM stock_analytics g FULL OUTER JOIN r ON g.date = r.date AND g.stock_symbol = r.stock_symbol)
+SELECT stock_symbol, count(*) FILTER (WHERE in_gold) AS gold_rows, count(*) FILTER (WHERE in_new) AS recomputed_rows,
+       count(*) FILTER (WHERE in_new AND NOT in_gold) AS missing_rows,
+       count(*) FILTER (WHERE in_gold AND NOT in_new) AS extra_rows,
+       count(*) FILTER (WHERE changed) AS differing_rows,
+       min(date) FILTER (WHERE in_gold <> in_new OR changed) AS first_difference
+FROM j GROUP BY stock_symbol"""
+)
+
+SPLIT_ADJUSTED_SQL = f"""
+WITH d AS (SELECT *, {TRADING_DATE_EXPR_SQL} AS trading_date FROM vendor_bars),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trading_date
+                                                  ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS rn
+                     FROM d WHERE trading_date IS NOT NULL) WHERE rn = 1 AND stock_splits > 0),
+f AS (SELECT p.date, p.stock_symbol, p.close_price,
+             coalesce((SELECT product(l.stock_splits) FROM l
+                       WHERE l.symbol = p.stock_symbol AND l.trading_date > p.date), 1.0) AS split_factor
+      FROM processed_stock_prices p)
+SELECT date, stock_symbol, close_price, split_factor, close_price / split_factor AS adjusted_close FROM f"""

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators.clean import dedupe_keep_last, nan_as_null
+from quotelake.operators.indicators import DEFAULT_PARAMS, IndicatorParams, gold_rows
 from quotelake.operators.ingest import high_water_marks, latest_landed, with_trading_date
 from quotelake.operators.merge import latest_registered_names
-from quotelake.schemas import PRICE_COLUMNS
+from quotelake.schemas import KEY, PRICE_COLUMNS
 
 FACT_TABLES = ["raw_stock_data", "processed_stock_prices", "stock_analytics"]
 
@@ -200,3 +201,40 @@ def corporate_action_days(vendor: DataFrame) -> DataFrame:
     return latest.where((F.col("dividends") > 0) | (F.col("stock_splits") > 0)).select(
         "symbol", "trading_date", "dividends", F.col("stock_splits").alias("split_ratio")
     )
+
+
+INDICATOR_COLUMNS = ["daily_return", "ma50", "ma200", "volatility", "rsi", "macd"]
+
+
+def differs(a: F.Column, b: F.Column, tolerance: float = 1e-9) -> F.Column:
+    """True when one side is NULL and the other not, or the values differ beyond a relative
+    tolerance (absolute near zero)."""
+    both = F.abs(a - b) > F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+    return F.coalesce(both, F.lit(False)) | (a.isNull() != b.isNull())
+
+
+def gold_drift(
+    silver: DataFrame, gold: DataFrame, params: IndicatorParams = DEFAULT_PARAMS, tolerance: float = 1e-9
+) -> DataFrame:
+    """Per symbol: stored gold against indicators recomputed from current silver.
+
+    Columns: stock_symbol, gold_rows, recomputed_rows, missing_rows (recomputed keys gold
+    lacks), extra_rows (gold keys without a recomputed row), differing_rows (keys in both
+    with an indicator differing) and first_difference (earliest date of any of these).
+    """
+    fresh = gold_rows(silver, params).select(*KEY, *[F.col(c).alias(f"new_{c}") for c in INDICATOR_COLUMNS])
+    stored = gold.select(*KEY, *INDICATOR_COLUMNS).withColumn("__stored", F.lit(True))
+    both = stored.join(fresh.withColumn("__fresh", F.lit(True)), KEY, "full_outer")
+    in_gold, in_new = F.col("__stored").isNotNull(), F.col("__fresh").isNotNull()
+    changed = in_gold & in_new & reduce(
+        lambda a, b: a | b, [differs(F.col(c), F.col(f"new_{c}"), tolerance) for c in INDICATOR_COLUMNS]
+    )
+    odd = (in_gold != in_new) | changed
+    return both.groupBy("stock_symbol").agg(
+        F.count_if(in_gold).alias("gold_rows"),
+        F.count_if(in_new).alias("recomputed_rows"),
+        F.count_if(in_new & ~in_gold).alias("missing_rows"),
+        F.count_if(in_gold & ~in_new).alias("extra_rows"),
+        F.count_if(changed).alias("differing_rows"),
+        F.min(F.when(odd, F.col("date"))).alias("first_difference"),
+    )

@@ -71,6 +71,8 @@ CASES = [
     (rep.layer_row_coverage, rep.LAYER_COVERAGE_SQL),
     (rep.gap_fill_report, rep.FILL_REPORT_SQL),
     (rep.registry_name_drift, rep.NAME_DRIFT_SQL),
+    (rep.stale_gold, rep.STALE_GOLD_SQL),
+    (rep.split_adjusted_closes, rep.SPLIT_ADJUSTED_SQL),
 ]
 
 # Jobs whose choice among differing rows tied on the arrival time is left open; on the odd
