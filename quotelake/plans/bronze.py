@@ -53,12 +53,21 @@ def plan_batch(
     run_ts: datetime,
     default_start: date = DEFAULT_START,
 ) -> BronzeBatch:
-    """The bronze rows one load writes.  ``bronze`` None plans a first (full) load."""
+    """The bronze rows one load writes.  ``bronze`` None plans a first (full) load.
+
+    Rejection looks at every landed row of a symbol (two narrow columns).  The candidate
+    rows are read with a literal lower bound on the date text: the earliest start of any
+    registered symbol.  A readable date text begins with its ISO date, so the bound keeps
+    every candidate, and as a plain string comparison it reaches the Parquet scan, where
+    the statistics of old landing files let whole row groups be skipped.
+    """
     check_vendor_columns(vendor)
     candidates = with_trading_date(restrict_to_registry(vendor, registry))
     iso = isolate_bad_symbols(candidates)
     marks = high_water_marks(bronze) if bronze is not None else None
-    cut = incremental_cut(iso.accepted, marks, default_start)
+    start = earliest_start(registry, marks, default_start)
+    accepted = iso.accepted.where(F.col("vendor_date") >= F.lit(start.isoformat()))
+    cut = incremental_cut(accepted, marks, default_start)
     rows = to_bronze_rows(latest_landed(cut), run_ts)
     quarantined = iso.quarantined.select(
         "symbol", "source_file", "line_no", F.col("vendor_date").alias("date_text"), "reason"
@@ -66,6 +75,15 @@ def plan_batch(
     return BronzeBatch(rows, quarantined, iso.summary)
 
 
+def earliest_start(registry: DataFrame, marks: DataFrame | None, default_start: date = DEFAULT_START) -> date:
+    """The earliest date any registered symbol loads from (one small aggregate)."""
+    if marks is None:
+        return default_start
+    starts = registry.select(F.col("stock_symbol").alias("symbol")).distinct().join(marks, "symbol", "left")
+    first = starts.agg(F.min(F.coalesce(F.col("latest_date"), F.lit(default_start)))).first()[0]
+    return default_start if first is None else first
+
+
 @dataclass
 class BronzeLoad:
     commit: Commit

@@ -147,3 +147,19 @@ def test_symbol_filter_reaches_the_scan(spark, sf001):
     df = read_table(spark, sf001, "raw_stock_data").where(F.col("stock_symbol") == "KSTRB.XN")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(stock_symbol), EqualTo(stock_symbol,KSTRB.XN)]" in plan
+
+
+def test_landing_scan_gets_the_earliest_start_as_a_literal_bound(spark, sf001):
+    from quotelake.plans.bronze import earliest_start
+    from quotelake.sources.tables import read_table
+
+    registry = spark.createDataFrame([(1, "A Bank", "A"), (2, "B Bank", "B")], "entry_no long, company_name string, stock_symbol string")
+    marks = spark.createDataFrame([("A", date(2024, 3, 1)), ("B", date(2023, 5, 2)), ("Z", date(2001, 1, 1))], "symbol string, latest_date date")
+    assert earliest_start(registry, marks, date(2020, 1, 1)) == date(2023, 5, 2)
+    newcomer = registry.unionByName(spark.createDataFrame([(3, "C Bank", "C")], registry.schema))
+    assert earliest_start(newcomer, marks, date(2020, 1, 1)) == date(2020, 1, 1)
+
+    bronze = read_table(spark, sf001, "raw_stock_data")
+    rows = plan_batch(read_table(spark, sf001, "vendor_bars"), read_table(spark, sf001, "ticker_registry"), bronze, RUN).rows
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(vendor_date," in plan
