@@ -110,6 +110,57 @@ def moving_mean(x: Column, w: WindowSpec, n: int) -> Column:
     return full_window(F.avg, x, w, n)
 
 
+ROW = "__row"  # 0-based position of a row in its symbol's date order
+
+
+def with_row_index(df: DataFrame, symbol: str = "stock_symbol", order: str = "date", row: str = ROW) -> DataFrame:
+    """Adds the 0-based position of each row among its symbol's rows in date order."""
+    return df.withColumn(row, F.row_number().over(series_window(symbol, order)) - 1)
+
+
+def _mean_columns(n: int) -> tuple[str, str, str, str, str]:
+    # Column names are matched without regard to case, so no two helpers differ by case only.
+    prefix = f"__mm{n}"
+    return f"{prefix}_block", f"{prefix}_head", f"{prefix}_head_n", f"{prefix}_total", f"{prefix}_total_n"
+
+
+def add_block_sums(df: DataFrame, value: str, n: int, symbol: str = "stock_symbol", row: str = ROW) -> DataFrame:
+    """Per block of ``n`` rows: running sum and count of ``value`` up to each row, and the
+    block's totals (the inputs of :func:`block_mean`)."""
+    block, head, head_n, total, total_n = _mean_columns(n)
+    if block in df.columns:
+        return df
+    x = F.col(value)
+    df = df.withColumn(block, F.floor(F.col(row) / F.lit(n)))
+    in_block = Window.partitionBy(symbol, block).orderBy(row)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumns(
+        {head: F.sum(x).over(upto), head_n: F.count(x).over(upto), total: F.sum(x).over(whole), total_n: F.count(x).over(whole)}
+    )
+
+
+def block_mean(n: int, symbol: str = "stock_symbol", row: str = ROW) -> Column:
+    """Mean of the last ``n`` values, NULL unless all ``n`` exist, from :func:`add_block_sums`.
+
+    A sliding frame aggregate re-adds its whole frame on every row (``n`` additions per
+    row).  With rows cut into blocks of ``n``, an ``n``-row window covers the head of the
+    current block up to the row and the tail of the previous block after the same offset,
+    so its sum is ``P(t) + T(prev) - P(t - n)`` with ``P`` the running sum within a block
+    and ``T`` a block total.  The cost per row does not grow with ``n``, and every term is a
+    sum of at most ``n`` values, as precise as summing the frame directly.
+    """
+    _, head, head_n, total, total_n = _mean_columns(n)
+    back = Window.partitionBy(symbol).orderBy(row)
+    s = F.col(head) + F.coalesce(F.lag(total, n).over(back), F.lit(0.0)) - F.coalesce(F.lag(head, n).over(back), F.lit(0.0))
+    c = F.col(head_n) + F.coalesce(F.lag(total_n, n).over(back), F.lit(0)) - F.coalesce(F.lag(head_n, n).over(back), F.lit(0))
+    return F.when(c == n, s / F.lit(float(n)))
+
+
+def _drop_helpers(df: DataFrame, keep: list[str]) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("__") and c not in keep])
+
+
 def with_moving_mean(
     df: DataFrame,
     value: str,
@@ -118,31 +169,11 @@ def with_moving_mean(
     symbol: str = "stock_symbol",
     order: str = "date",
 ) -> DataFrame:
-    """Adds the mean of the last ``n`` values of ``value`` as ``out``, only when all ``n`` exist.
-
-    A sliding frame aggregate re-adds its whole frame on every row (``n`` additions per
-    row).  Here rows are cut into blocks of ``n``; an ``n``-row window then covers the head
-    of the current block up to the row and the tail of the previous block after the same
-    offset, so its sum is ``P(t) + T(prev) - P(t - n)`` with ``P`` a running sum within the
-    block and ``T`` a block total.  The cost per row no longer grows with ``n``, and all
-    terms are sums of at most ``n`` values, as precise as summing the frame directly.
-    """
-    w = series_window(symbol, order)
-    # Column names are matched without regard to case, so no two helpers differ by case only.
-    t, blk = f"__mm{n}_row", f"__mm{n}_block"
-    p, pc, tot, totc = f"__mm{n}_head", f"__mm{n}_head_n", f"__mm{n}_total", f"__mm{n}_total_n"
-    x = F.col(value)
-    out_df = df.withColumn(t, F.row_number().over(w) - 1).withColumn(blk, F.floor(F.col(t) / F.lit(n)))
-    in_block = Window.partitionBy(symbol, blk).orderBy(t)
-    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out_df = out_df.withColumns(
-        {p: F.sum(x).over(upto), pc: F.count(x).over(upto), tot: F.sum(x).over(whole), totc: F.count(x).over(whole)}
-    )
-    back = Window.partitionBy(symbol).orderBy(t)
-    total = F.col(p) + F.coalesce(F.lag(tot, n).over(back), F.lit(0.0)) - F.coalesce(F.lag(p, n).over(back), F.lit(0.0))
-    count = F.col(pc) + F.coalesce(F.lag(totc, n).over(back), F.lit(0)) - F.coalesce(F.lag(pc, n).over(back), F.lit(0))
-    return out_df.withColumn(out, F.when(count == n, total / F.lit(float(n)))).drop(t, blk, p, pc, tot, totc)
+    """Adds the mean of the last ``n`` values of ``value`` as ``out``, only when all ``n``
+    exist, in time linear in the rows (see :func:`block_mean`)."""
+    keep = [c for c in df.columns if c.startswith("__")]
+    indexed = add_block_sums(with_row_index(df, symbol, order), value, n, symbol)
+    return _drop_helpers(indexed.withColumn(out, block_mean(n, symbol)), keep)
 
 
 def volatility(returns: Column, w: WindowSpec, n: int = 20, periods: int = 252) -> Column:
@@ -192,6 +223,54 @@ def _shared_block_size(spans: list[float]) -> int | None:
     return None
 
 
+def _ema_columns(name: str) -> tuple[str, str]:
+    return f"__ema_{name}_sum", f"__ema_{name}_gaps"
+
+
+def _ema_sizes(spans: dict[str, float]) -> dict[str, int]:
+    recursive = {name: span for name, span in spans.items() if span != 1}
+    shared = _shared_block_size(list(recursive.values())) if recursive else None
+    return {name: shared or _block_size(span) for name, span in recursive.items()}
+
+
+def add_ema_blocks(
+    df: DataFrame, value: str, spans: dict[str, float], symbol: str = "stock_symbol", row: str = ROW
+) -> DataFrame:
+    """Per EMA (column name -> span): the block running sums of :func:`ema_value`."""
+    x = F.col(value)
+    for name, size in _ema_sizes(spans).items():
+        a, r = _decay(spans[name])
+        block = f"__ema_block_{size}"
+        if block not in df.columns:
+            df = df.withColumn(block, F.floor(F.col(row) / F.lit(size)))
+        j = (F.col(row) % F.lit(size)).cast("double")
+        u = F.when(F.col(row) == 0, x).otherwise(F.lit(a) * x)
+        inner = Window.partitionBy(symbol, block).orderBy(row).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        head, _ = _ema_columns(name)
+        df = df.withColumn(head, F.pow(F.lit(r), j) * F.sum(u * F.pow(F.lit(r), -j)).over(inner))
+    return df
+
+
+def ema_value(
+    name: str, span: float, value: str, spans: dict[str, float], symbol: str = "stock_symbol", row: str = ROW
+) -> Column:
+    """The EMA of ``value`` with ``span`` from :func:`add_ema_blocks`, NULL from the first
+    NULL value of the symbol onward (the recursion is broken there)."""
+    back = Window.partitionBy(symbol).orderBy(row)
+    gaps = F.sum(F.when(F.col(value).isNull(), 1).otherwise(0)).over(
+        back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    if span == 1:
+        return F.when(gaps == 0, F.col(value))
+    size = _ema_sizes(spans)[name]
+    _, r = _decay(span)
+    head, _ = _ema_columns(name)
+    j = (F.col(row) % F.lit(size)).cast("double")
+    block_end = F.when(F.col(row) % F.lit(size) == size - 1, F.col(head))
+    carry = F.last(block_end, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
+    return F.when(gaps == 0, F.col(head) + F.pow(F.lit(r), j + 1) * F.coalesce(carry, F.lit(0.0)))
+
+
 def with_ema(
     df: DataFrame,
     value: str,
@@ -204,58 +283,10 @@ def with_ema(
     The EMA is defined while the series has no NULL; from the first NULL value of a symbol
     onward the recursion is broken and the EMA is NULL.  Span 1 returns the value itself.
     """
-    w = series_window(symbol, order)
-    x = F.col(value)
-    t = "__ema_t"
-    gaps = "__ema_gaps"
-    out = df.withColumn(t, F.row_number().over(w)).withColumn(
-        gaps,
-        F.sum(F.when(x.isNull(), 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    recursive = {name: span for name, span in spans.items() if span != 1}
-    shared = _shared_block_size(list(recursive.values())) if recursive else None
-    block_cols: dict[int, str] = {}
-
-    def block_columns(size: int) -> tuple[str, str]:
-        nonlocal out
-        if size not in block_cols:
-            block_cols[size] = f"__ema_block_{size}"
-            out = out.withColumn(
-                block_cols[size], F.floor((F.col(t) - 1) / F.lit(size)).cast("long")
-            ).withColumn(f"__ema_j_{size}", ((F.col(t) - 1) % F.lit(size)).cast("int"))
-        return block_cols[size], f"__ema_j_{size}"
-
-    for name, span in spans.items():
-        if span == 1:
-            out = out.withColumn(name, F.when(F.col(gaps) == 0, x))
-            continue
-        a, r = _decay(span)
-        size = shared or _block_size(span)
-        block, j = block_columns(size)
-        jc = F.col(j).cast("double")
-        u = F.when(F.col(t) == 1, x).otherwise(F.lit(a) * x)
-        inner = Window.partitionBy(symbol, block).orderBy(t).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        p = f"__ema_p_{name}"
-        out = out.withColumn(
-            p, F.pow(F.lit(r), jc) * F.sum(u * F.pow(F.lit(r), -jc)).over(inner)
-        )
-        block_end = F.when(F.col(j) == size - 1, F.col(p))
-        carry = F.last(block_end, ignorenulls=True).over(
-            Window.partitionBy(symbol).orderBy(t).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        out = out.withColumn(
-            name,
-            F.when(
-                F.col(gaps) == 0,
-                F.col(p) + F.pow(F.lit(r), jc + 1) * F.coalesce(carry, F.lit(0.0)),
-            ),
-        ).drop(p)
-    helpers = [t, gaps] + [c for c in out.columns if c.startswith("__ema_") and c not in spans]
-    return out.drop(*dict.fromkeys(helpers))
+    keep = [c for c in df.columns if c.startswith("__")]
+    out = add_ema_blocks(with_row_index(df, symbol, order), value, spans, symbol)
+    out = out.withColumns({name: ema_value(name, span, value, spans, symbol) for name, span in spans.items()})
+    return _drop_helpers(out, keep + list(spans))
 
 
 # ----------------------------------------------------------------------------------------
@@ -270,26 +301,41 @@ def with_indicators(
     symbol: str = "stock_symbol",
     order: str = "date",
 ) -> DataFrame:
-    """Silver rows with the six gold indicators, computed over the whole history, untrimmed."""
+    """Silver rows with the six gold indicators, computed over the whole history, untrimmed.
+
+    The plan has one exchange (by symbol) and three phases of windows: the row position and
+    the close-to-close changes in date order; the block sums of the long means and the EMA,
+    one sort per block length; then every trailing window and look-back, all in the same
+    row order.
+    """
     w = series_window(symbol, order)
     x = F.col(value)
-    df = silver.select(order, symbol, value)
-    df = (
-        df.withColumn("daily_return", daily_return(x, w))
-        .withColumn("__delta", price_delta(x, w))
-        .withColumn("__gain", gain_of(F.col("__delta")))
-        .withColumn("__loss", loss_of(F.col("__delta")))
-        .withColumn("__avg_gain", simple_mean(F.col("__gain"), w, params.rsi_n))
-        .withColumn("__avg_loss", simple_mean(F.col("__loss"), w, params.rsi_n))
+    df = silver.select(order, symbol, value).withColumns(
+        {
+            ROW: F.row_number().over(w) - 1,
+            "daily_return": daily_return(x, w),
+            "__delta": price_delta(x, w),
+        }
     )
-    df = df.withColumn(
-        "volatility", volatility(F.col("daily_return"), w, params.vol_n, params.periods)
-    ).withColumn("rsi", rsi_from_means(F.col("__avg_gain"), F.col("__avg_loss")))
-    df = with_moving_mean(df, value, params.short, "ma50", symbol, order)
-    df = with_moving_mean(df, value, params.long, "ma200", symbol, order)
-    df = with_ema(df, value, {"__fast": params.fast, "__slow": params.slow}, symbol, order)
-    df = df.withColumn("macd", F.col("__fast") - F.col("__slow"))
-    return df.select(*GOLD_COLUMNS)
+    df = df.withColumns({"__gain": gain_of(F.col("__delta")), "__loss": loss_of(F.col("__delta"))})
+    df = add_block_sums(add_block_sums(df, value, params.short, symbol), value, params.long, symbol)
+    spans = {"__fast": params.fast, "__slow": params.slow}
+    df = add_ema_blocks(df, value, spans, symbol)
+    back = Window.partitionBy(symbol).orderBy(ROW)
+    return df.select(
+        order,
+        symbol,
+        "daily_return",
+        block_mean(params.short, symbol).alias("ma50"),
+        block_mean(params.long, symbol).alias("ma200"),
+        volatility(F.col("daily_return"), back, params.vol_n, params.periods).alias("volatility"),
+        rsi_from_means(
+            simple_mean(F.col("__gain"), back, params.rsi_n), simple_mean(F.col("__loss"), back, params.rsi_n)
+        ).alias("rsi"),
+        (
+            ema_value("__fast", params.fast, value, spans, symbol) - ema_value("__slow", params.slow, value, spans, symbol)
+        ).alias("macd"),
+    ).select(*GOLD_COLUMNS)
 
 
 def trim_warmup(df: DataFrame, column: str = "ma200") -> DataFrame:
