@@ -110,3 +110,14 @@ def test_fill_gaps_does_not_cross_symbols(spark):
     out = {(r.stock_symbol, r.date): r.close_price for r in fill_gaps(df, ["close_price"]).collect()}
     assert out[("B", date(2024, 1, 2))] is None
     assert out[("A", date(2024, 1, 3))] == 1.0
+
+
+def test_silver_plan_combines_copies_before_shuffling(spark, sf001):
+    from quotelake.plans.silver import silver_updates
+    from quotelake.sources.tables import read_table
+
+    df = silver_updates(read_table(spark, sf001, "raw_stock_data"), read_table(spark, sf001, "ticker_registry"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by key for the dedupe, by symbol for the fills
+    assert "partial_max" in plan  # copies of a key are combined before the first exchange
+    assert "Python" not in plan
