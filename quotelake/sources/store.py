@@ -253,6 +253,21 @@ class TableStore:
         self.write(name, df, run_id=run_id, step=step)
         return self.read(name)
 
+    def adopt_parts(
+        self,
+        name: str,
+        parts: dict[str, str],
+        *,
+        run_id: str | None = None,
+        step: str | None = None,
+        extra: dict | None = None,
+    ) -> Commit:
+        """Registers existing folders (e.g. another table's version) as the table's version,
+        without copying them."""
+        prev = self.current(name)
+        seq = (prev.seq + 1) if prev else 1
+        return self._commit(name, Commit(seq=seq, parts=dict(parts), run_id=run_id, step=step, extra=extra or {}))
+
     def adopt(
         self,
         name: str,

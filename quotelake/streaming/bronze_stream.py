@@ -55,11 +55,15 @@ _REJECTED_SCHEMA = T.StructType([T.StructField("symbol", T.StringType())])
 def prepare(
     store: TableStore, bronze: DataFrame, *, default_start: date = DEFAULT_START
 ) -> None:
-    """Records the starting bronze and its high-water marks (once per stream)."""
+    """Records the starting bronze and its high-water marks (once per stream).
+
+    Bronze is laid out by year (one write); the stream's record of the starting rows refers
+    to the same folders instead of copying them, as table versions are never modified.
+    """
     if store.exists(MARKS):
         return
-    store.write(BASE, bronze.select(*BRONZE_COLUMNS))
-    store_by_year(store, BRONZE, store.read(BASE, BRONZE_SCHEMA))
+    start = store_by_year(store, BRONZE, bronze.select(*BRONZE_COLUMNS))
+    store.adopt_parts(BASE, start.parts, step="start", extra=start.extra)
     store.write(MARKS, high_water_marks(store.read(BASE, BRONZE_SCHEMA)))
 
 
