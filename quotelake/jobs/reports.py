@@ -14,8 +14,9 @@ from quotelake.operators.ingest import latest_landed, with_trading_date
 from quotelake.operators.signals import crossovers, latest_signals, macd_biases, rsi_zones
 from quotelake.plans import views
 
-# Company names a dashboard slicer selects in the star-slice report.
-SLICE_NAMES = ["Arab Indigo Capital Small Finance Bank", "Amberly Frontier Bank Limited"]
+# Keyword a dashboard search box filters company names by; the matching names are the
+# slicer's selection in the star-slice report.
+SLICE_KEYWORD = "Arab"
 
 
 def _gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,12 +24,11 @@ def _gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sliced_by_company(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
-    return views.star_slice(
-        table(spark, folder, "stocks"),
-        table(spark, folder, "processed_stock_prices"),
-        _gold(spark, folder),
-        SLICE_NAMES if names is None else names,
-    )
+    """Prices and indicators of the companies chosen by name: the given names, or by default
+    every company whose name contains the search keyword."""
+    stocks = table(spark, folder, "stocks")
+    chosen = stocks.where(F.col("company_name").contains(SLICE_KEYWORD)) if names is None else names
+    return views.star_slice(stocks, table(spark, folder, "processed_stock_prices"), _gold(spark, folder), chosen)
 
 
 def moving_average_crosses(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,15 +159,18 @@ SELECT p.date, p.stock_symbol, p.close_price, g.ma50, g.ma200, p.close_price > g
 FROM processed_stock_prices p JOIN stock_analytics g ON g.date = p.date AND g.stock_symbol = p.stock_symbol"""
 
 
-def star_slice_sql(names: list[str] = SLICE_NAMES) -> str:
-    quoted = ", ".join("'" + n.replace("'", "''") + "'" for n in names)
+def star_slice_sql(names: list[str] | None = None) -> str:
+    if names is None:
+        chosen = f"SELECT company_name FROM stocks WHERE contains(company_name, '{SLICE_KEYWORD}')"
+    else:
+        chosen = ", ".join("'" + n.replace("'", "''") + "'" for n in names)
     return f"""
 SELECT p.date, p.stock_symbol, s.company_name, p.open_price, p.high_price, p.low_price, p.close_price, p.volume,
        g.daily_return, g.ma50, g.ma200, g.volatility, g.rsi, g.macd
 FROM processed_stock_prices p
 JOIN stocks s ON s.stock_symbol = p.stock_symbol
 LEFT JOIN stock_analytics g ON g.date = p.date AND g.stock_symbol = p.stock_symbol
-WHERE s.company_name IN ({quoted})"""
+WHERE s.company_name IN ({chosen})"""
 
 
 STAR_SLICE_SQL = star_slice_sql()

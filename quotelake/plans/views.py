@@ -17,10 +17,20 @@ from quotelake.schemas import KEY, SILVER_COLUMNS
 INDICATORS = ["daily_return", "ma50", "ma200", "volatility", "rsi", "macd"]
 
 
-def star_slice(stocks: DataFrame, silver: DataFrame, gold: DataFrame, names: list[str]) -> DataFrame:
+def star_slice(
+    stocks: DataFrame, silver: DataFrame, gold: DataFrame, names: list[str] | DataFrame
+) -> DataFrame:
     """Silver rows of the companies named (exact match) with the same day's indicators;
-    indicators are NULL when gold has no row for that day."""
-    chosen = stocks.where(F.col("company_name").isin(names)).select("stock_symbol", "company_name")
+    indicators are NULL when gold has no row for that day.
+
+    ``names`` is a list, or a frame with a ``company_name`` column (a selection of any
+    size, matched by a semi-join instead of a literal list).
+    """
+    if isinstance(names, DataFrame):
+        chosen = stocks.join(names.select("company_name"), "company_name", "left_semi")
+    else:
+        chosen = stocks.where(F.col("company_name").isin(names))
+    chosen = chosen.select("stock_symbol", "company_name")
     symbols = chosen.select("stock_symbol")
     prices = silver.join(symbols, "stock_symbol", "left_semi")
     indicators = gold.join(symbols, "stock_symbol", "left_semi").select(*KEY, *INDICATORS)

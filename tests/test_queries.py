@@ -113,3 +113,6 @@ def test_scan_layer_for_one_symbol(spark, sf001):
 
 def test_star_slice_names_match_exactly(spark, sf001):
     assert rep.sliced_by_company(spark, sf001, ["arab indigo capital small finance bank"]).count() == 0
+    names = ["Arab Indigo Capital Small Finance Bank", "Amberly Frontier Bank Limited"]
+    got = rep.sliced_by_company(spark, sf001, names)
+    assert assert_same_rows(got, duckdb_frame(rep.star_slice_sql(names), sf001)) > 0
