@@ -92,6 +92,7 @@ def sequence_numbers(
 
 
 def clustered_by_symbol(df: DataFrame, symbol: str = "stock_symbol", order: str = "date") -> DataFrame:
-    """Rows hash-clustered by symbol and sorted by date within each file, the layout silver
-    is written in so that per-symbol scans and windows read ordered, co-located rows."""
-    return df.repartition(symbol).sortWithinPartitions(symbol, order)
+    """Rows range-clustered by symbol and date and sorted within each file, the layout
+    silver is written in so that per-symbol scans read few, ordered files; the range split
+    on (symbol, date) also spreads a symbol with a long history over several files."""
+    return df.repartitionByRange(symbol, order).sortWithinPartitions(symbol, order)

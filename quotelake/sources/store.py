@@ -144,15 +144,16 @@ class TableStore:
     ) -> Commit:
         """Writes ``df`` as the table's new complete version and switches to it.
 
-        ``cluster_by`` hash-partitions the rows (e.g. by symbol) and ``sort_by`` sorts each
-        file, so later scans by symbol and date read few, ordered files.
+        ``cluster_by`` range-partitions the rows (e.g. by symbol, then by ``sort_by``) and
+        ``sort_by`` sorts each file, so later scans by symbol and date read few, ordered
+        files.  Range partitioning on the sort key also splits a heavy symbol across tasks.
         """
         prev = self.current(name)
         seq = (prev.seq + 1) if prev else 1
         vdir = self._new_version_dir(name, seq)
         out = df
         if cluster_by:
-            out = out.repartition(*cluster_by)
+            out = out.repartitionByRange(*cluster_by, *[c for c in (sort_by or []) if c not in cluster_by])
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         out.write.mode("errorifexists").parquet(vdir)
@@ -180,7 +181,8 @@ class TableStore:
         parts keep their files.  All rewritten parts switch together in one commit, after
         all of them are written.  ``column`` itself is not stored in the data files.
         ``sort_by`` orders the rows of each file (e.g. by symbol), so the Parquet statistics
-        of a part let a scan for a few symbols skip most row groups.  With ``replace_all``
+        of a part let a scan for a few symbols skip most row groups.  No part is written by
+        a single task: the rows are range-partitioned on the part and the sort key.  With ``replace_all``
         the listed parts become the whole table (a new layout of all its rows).
         """
         prev = self.current(name)
@@ -188,7 +190,9 @@ class TableStore:
         parts = {} if prev is None or replace_all or WHOLE in prev.parts else dict(prev.parts)
         if values:
             vdir = self._new_version_dir(name, seq)
-            out = df.repartition(column)
+            # Range partitioning on (part, sort key) spreads a large part over many tasks
+            # and keeps each file a contiguous, sorted slice of it.
+            out = df.repartitionByRange(column, *(sort_by or []))
             if sort_by:
                 out = out.sortWithinPartitions(column, *sort_by)
             out.write.mode("errorifexists").partitionBy(column).parquet(vdir)
