@@ -7,7 +7,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.numbers import nan_to_null
 from quotelake.jobs.common import DEFAULT_START, RUN_TS, RUN_TS_SQL, seeded_store, table
 from quotelake.operators import ingest as ops
 from quotelake.operators.clean import project_layer

@@ -41,7 +41,6 @@ from quotelake.schemas import (
 )
 from quotelake.sources import fs
 from quotelake.sources.lake import export_compatible, export_parquet, publish_lake, read_lake, results_frame
-from quotelake.sources.store import TableStore
 from quotelake.sources.tables import table_path
 from quotelake.sources.workspace import new_run_folder
 
