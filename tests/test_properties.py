@@ -68,3 +68,55 @@ def test_ema_equals_recurrence(spark, xs, span):
     for g, x in zip(got, xs):
         e = x if e is None else (1 - a) * e + a * x
         assert abs(g - e) <= 1e-9 * max(1.0, abs(e))
+
+
+def brute_silver(rows):
+    """Cleaning by hand: latest arrival per key, NaN as NULL, fill forward then backward
+    per symbol and column, NULL volume as 0."""
+    latest = {}
+    for d, sym, o, c, v, ts in rows:
+        key = (d, sym)
+        if key not in latest or ts > latest[key][5]:
+            latest[key] = (d, sym, o, c, v, ts)
+    out = {}
+    for sym in {k[1] for k in latest}:
+        series = sorted(r for k, r in latest.items() if k[1] == sym)
+        cols = []
+        for i in (2, 3):
+            cols.append(brute_fill([None if (r[i] is None or r[i] != r[i]) else r[i] for r in series]))
+        for j, r in enumerate(series):
+            out[(r[0], sym)] = (cols[0][j], cols[1][j], 0 if r[4] is None else r[4])
+    return out
+
+
+bronze_rows_strategy = st.lists(
+    st.tuples(
+        st.integers(min_value=0, max_value=12),
+        st.sampled_from(["A", "B", "c"]),
+        st.one_of(st.none(), st.just(float("nan")), st.floats(min_value=1, max_value=100, allow_nan=False)),
+        st.one_of(st.none(), st.floats(min_value=1, max_value=100, allow_nan=False)),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=1000)),
+        st.integers(min_value=0, max_value=5),
+    ),
+    min_size=1,
+    max_size=40,
+    unique_by=lambda r: (r[0], r[1], r[5]),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(raw=bronze_rows_strategy)
+def test_clean_bronze_equals_brute_force(spark, raw):
+    from datetime import datetime
+
+    from quotelake.operators.clean import clean_bronze
+    from quotelake.schemas import BRONZE_SCHEMA
+
+    rows = [
+        (START + timedelta(days=d), sym, o, None, None, c, None, v, datetime(2024, 1, 1, ts))
+        for d, sym, o, c, v, ts in raw
+    ]
+    df = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    got = {(r.date, r.stock_symbol): (r.open_price, r.close_price, r.volume) for r in clean_bronze(df).collect()}
+    want = brute_silver([(START + timedelta(days=d), sym, o, c, v, ts) for d, sym, o, c, v, ts in raw])
+    assert got == want
