@@ -24,7 +24,7 @@ from quotelake.plans.gold import refresh_gold
 from quotelake.plans.incremental import refresh_gold_incremental, refresh_silver_incremental
 from quotelake.plans.silver import refresh_silver
 from quotelake.schemas import LAKE_FOLDERS, TABLE_SCHEMAS
-from quotelake.sources.lake import ExportResult, export_parquet, results_frame
+from quotelake.sources.lake import ExportResult, publish_lake, results_frame
 from quotelake.sources.store import TableStore
 
 LAYER_TABLES = ["stocks", "raw_stock_data", "processed_stock_prices", "stock_analytics"]
@@ -131,20 +131,19 @@ def refresh_all(
             refresh_gold(store, registry, params, run_id=run_id)
     done("gold")
 
-    results: list[ExportResult] = []
+    pending: dict[str, DataFrame] = {}
+    done_before: dict[str, ExportResult] = {}
     for name in LAYER_TABLES:
         folder = LAKE_FOLDERS[name]
-        lake = TableStore(spark, f"{lake_root.rstrip('/')}/{folder}")
-        prev = lake.current(name)
+        prev = TableStore(spark, f"{lake_root.rstrip('/')}/{folder}").current(name)
         if prev is not None and prev.run_id == run_id and prev.step == "publish":
-            results.append(ExportResult(name, folder, prev.rows, "written"))
-            continue
-        try:
-            results.append(
-                export_parquet(store.read(name, TABLE_SCHEMAS[name]), lake_root, folder, name, run_id=run_id)
-            )
-        except Exception as exc:  # one table's failure does not stop the others
-            results.append(ExportResult(name, folder, None, "failed", f"{type(exc).__name__}: {exc}"))
+            done_before[name] = ExportResult(name, folder, prev.rows, "written")
+        else:
+            pending[name] = store.read(name, TABLE_SCHEMAS[name])
+    published = {r.table_name: r for r in publish_lake(spark, pending, lake_root, run_id=run_id)}
+    results: list[ExportResult] = []
+    for name in LAYER_TABLES:
+        results.append(done_before.get(name) or published[name])
         done(f"publish:{name}")
     rejected = store.read(QUARANTINE) if store.exists(QUARANTINE) else spark.createDataFrame([], "symbol string")
     return RefreshResult(results_frame(spark, results), rejected, ran)

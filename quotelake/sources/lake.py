@@ -13,6 +13,7 @@ Older readers expect one ``data.parquet`` file per table with text dates;
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,16 +72,24 @@ def publish_lake(
     root: str,
     *,
     run_id: str | None = None,
+    parallel: int = 4,
 ) -> list[ExportResult]:
-    """Publishes each table to its lake folder; one table's failure does not stop the others."""
-    results = []
-    for name, df in tables.items():
+    """Publishes each table to its lake folder; one table's failure does not stop the others.
+
+    The exports are independent Spark jobs, submitted from ``parallel`` threads so that the
+    cluster runs them side by side; results come back in the order of ``tables``.
+    """
+
+    def publish(item: tuple[str, DataFrame]) -> ExportResult:
+        name, df = item
         folder = LAKE_FOLDERS.get(name, "curated_data")
         try:
-            results.append(export_parquet(df, root, folder, name, run_id=run_id))
+            return export_parquet(df, root, folder, name, run_id=run_id)
         except Exception as exc:  # isolate the failed table and report it as data
-            results.append(ExportResult(name, folder, None, "failed", f"{type(exc).__name__}: {exc}"))
-    return results
+            return ExportResult(name, folder, None, "failed", f"{type(exc).__name__}: {exc}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(publish, tables.items()))
 
 
 def results_frame(spark: SparkSession, results: list[ExportResult]) -> DataFrame:
