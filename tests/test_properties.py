@@ -120,3 +120,50 @@ def test_clean_bronze_equals_brute_force(spark, raw):
     got = {(r.date, r.stock_symbol): (r.open_price, r.close_price, r.volume) for r in clean_bronze(df).collect()}
     want = brute_silver([(START + timedelta(days=d), sym, o, c, v, ts) for d, sym, o, c, v, ts in raw])
     assert got == want
+
+
+keyed_rows = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=8), st.sampled_from(["A", "B"]), st.one_of(st.none(), st.integers(0, 50))),
+    max_size=25,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=keyed_rows, updates=keyed_rows)
+def test_upsert_equals_brute_force(spark, target, updates):
+    from quotelake.operators.merge import upsert_by_key
+
+    unique_updates = list({(d, s): (d, s, v) for d, s, v in updates}.values())
+    schema = "date date, stock_symbol string, v long"
+
+    def frame_of(rows):
+        return spark.createDataFrame([(START + timedelta(days=d), s, v) for d, s, v in rows], schema)
+
+    got = sorted(map(tuple, upsert_by_key(frame_of(target), frame_of(unique_updates)).collect()), key=str)
+    keys = {(d, s) for d, s, _ in unique_updates}
+    want = [r for r in target if (r[0], r[1]) not in keys] + unique_updates
+    want = sorted(((START + timedelta(days=d), s, v) for d, s, v in want), key=str)
+    assert got == want
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(spreads=st.lists(st.one_of(st.none(), st.sampled_from([-2.0, -1.0, 0.0, 1.0, 3.0])), min_size=1, max_size=30))
+def test_crossovers_equal_brute_force(spark, spreads):
+    from quotelake.operators.signals import crossovers
+    from quotelake.schemas import GOLD_SCHEMA
+
+    rows = [
+        (START + timedelta(days=i), "S", None, None if s is None else 10.0 + s, 10.0, None, None, None)
+        for i, s in enumerate(spreads)
+    ]
+    got = sorted((r.date, r.event) for r in crossovers(spark.createDataFrame(rows, GOLD_SCHEMA)).collect())
+    want = []
+    for i in range(1, len(spreads)):
+        prev, cur = spreads[i - 1], spreads[i]
+        if prev is None or cur is None:
+            continue
+        if prev <= 0 < cur:
+            want.append((START + timedelta(days=i), "golden"))
+        elif prev >= 0 > cur:
+            want.append((START + timedelta(days=i), "death"))
+    assert got == want
