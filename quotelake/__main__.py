@@ -31,6 +31,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--lake", required=True, help="root of the published data lake")
     parser.add_argument("--run-ts", required=True, type=datetime.fromisoformat, help="run time stamped on loaded rows")
     parser.add_argument("--default-start", default="2020-01-01", type=date.fromisoformat)
+    parser.add_argument(
+        "--full", action="store_true", help="rewrite bronze whole and recompute silver and gold for every symbol"
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("quotelake-refresh").getOrCreate()
@@ -44,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         args.lake,
         args.run_ts,
         args.default_start,
+        incremental=not args.full,
         after_step=lambda step: print(f"done: {step}", flush=True),
     )
     result.published.show(truncate=False)

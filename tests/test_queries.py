@@ -116,3 +116,12 @@ def test_star_slice_names_match_exactly(spark, sf001):
     names = ["Arab Indigo Capital Small Finance Bank", "Amberly Frontier Bank Limited"]
     got = rep.sliced_by_company(spark, sf001, names)
     assert assert_same_rows(got, duckdb_frame(rep.star_slice_sql(names), sf001)) > 0
+
+
+def test_custom_windows_match_sql(spark, sf001):
+    from quotelake.operators.indicators import IndicatorParams
+
+    params = IndicatorParams(short=10, long=30, vol_n=5, periods=250, rsi_n=7, fast=5, slow=35)
+    got = ind.gold_with_windows(spark, sf001, params)
+    want = duckdb_frame(ind.gold_sql(10, 30, 5, 250, 7, 5, 35), sf001)
+    assert assert_same_rows(got, want) > 0
