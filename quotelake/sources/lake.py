@@ -127,7 +127,8 @@ def export_compatible(
         return ExportResult(table, folder, None, "skipped")
     target_dir = lake_table_dir(root, folder, table)
     staging = f"{target_dir}/_staging-{uuid.uuid4().hex[:12]}"
-    with_text_dates(df).coalesce(1).write.mode("errorifexists").parquet(staging)
+    # The scan and formatting stay parallel; only the final write runs in one task.
+    with_text_dates(df).repartition(1).write.mode("errorifexists").parquet(staging)
     files = fs.data_files(spark, staging)
     if len(files) != 1:
         raise RuntimeError(f"expected one data file in {staging}, found {len(files)}")
