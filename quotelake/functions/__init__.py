@@ -6,6 +6,7 @@ from quotelake.functions.dates import (
     is_readable_date,
     timestamp_text,
     trading_date,
+    wall_clock,
 )
 from quotelake.functions.labels import macd_bias, rsi_zone, trend
 from quotelake.functions.numbers import nan_to_null
@@ -21,4 +22,5 @@ __all__ = [
     "timestamp_text",
     "trading_date",
     "trend",
+    "wall_clock",
 ]

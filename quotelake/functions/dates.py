@@ -8,6 +8,8 @@ is parsed instead, which is also independent of the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,12 @@ def date_text(d: Column | str) -> Column:
 def timestamp_text(ts: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text of a timestamp, whole seconds."""
     return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+
+
+def wall_clock(ts: datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of the wall-clock time ``ts`` (whole seconds).
+
+    Built from text, so neither the Python process's zone nor the session time zone can
+    shift it, as they would for a literal made from a ``datetime`` and then cast.
+    """
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

@@ -20,7 +20,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import trading_date
+from quotelake.functions.dates import trading_date, wall_clock
 from quotelake.functions.numbers import nan_to_null
 from quotelake.schemas import BRONZE_COLUMNS, LANDING_ORDER, VENDOR_TO_BRONZE
 
@@ -45,7 +45,7 @@ def tag_lineage(df: DataFrame, run_ts: datetime, symbol_column: str = "symbol")
     return df.withColumns(
         {
             "stock_symbol": F.col(symbol_column),
-            "data_ingestion_timestamp": F.lit(run_ts).cast("timestamp_ntz"),
+            "data_ingestion_timestamp": wall_clock(run_ts),
         }
     )
 
@@ -164,7 +164,7 @@ def to_bronze_rows(latest: DataFrame, run_ts: datetime, symbol: str = "symbol")
         F.col("trading_date").alias("date"),
         F.col(symbol).alias("stock_symbol"),
         *[c.alias(n) for n, c in cols.items()],
-        F.lit(run_ts).cast("timestamp_ntz").alias("data_ingestion_timestamp"),
+        wall_clock(run_ts).alias("data_ingestion_timestamp"),
     ).select(*BRONZE_COLUMNS)
 
 

@@ -35,6 +35,7 @@ from quotelake.operators.ingest import (
     vendor_prices,
     with_trading_date,
 )
+from quotelake.functions.dates import wall_clock
 from quotelake.operators.merge import upsert_by_key
 from quotelake.plans.bronze import store_by_year
 from quotelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, KEY, LANDING_ORDER, VENDOR_SCHEMA
@@ -100,7 +101,7 @@ def _stage_delta(
         winners.join(rejected, "symbol", "left_anti")
         .join(held, _KEY_V, "left")
         .where(F.col("__held").isNull() | (F.struct(*LANDING_ORDER) > F.col("__held")))
-        .withColumn("batch_ts", F.lit(batch_ts).cast("timestamp_ntz"))
+        .withColumn("batch_ts", wall_clock(batch_ts))
         .select(*_arrivals_schema().fieldNames())
     )
     store.write(STAGED, changed, step=tag)

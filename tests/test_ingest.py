@@ -163,3 +163,16 @@ def test_landing_scan_gets_the_earliest_start_as_a_literal_bound(spark, sf001):
     rows = plan_batch(read_table(spark, sf001, "vendor_bars"), read_table(spark, sf001, "ticker_registry"), bronze, RUN).rows
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(vendor_date," in plan
+
+
+def test_run_time_is_stamped_as_written_in_any_session_time_zone(spark):
+    df = vendor(spark, [("A", "2024-01-02", 1.0, "f", 1, datetime(2024, 1, 3))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        tagged = ops.tag_lineage(df, RUN).first()
+        batch = ops.to_bronze_rows(ops.latest_landed(ops.with_trading_date(df)), RUN).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tagged.data_ingestion_timestamp == RUN
+    assert batch.data_ingestion_timestamp == RUN and batch.date == date(2024, 1, 2)
