@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotelake.operators import indicators as ind
@@ -26,7 +26,7 @@ def brute_mean(xs, n):
     return out
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None)
 @given(xs=st.lists(values, min_size=1, max_size=60), n=st.integers(min_value=1, max_value=12))
 def test_block_mean_equals_brute_force(spark, xs, n):
     got = [r.m for r in ind.with_moving_mean(frame(spark, xs), "close_price", n, "m").orderBy("date").collect()]
@@ -49,14 +49,14 @@ def brute_fill(xs):
     return out
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None)
 @given(xs=st.lists(values, min_size=1, max_size=40))
 def test_gap_fill_equals_brute_force(spark, xs):
     got = [r.close_price for r in fill_gaps(frame(spark, xs), ["close_price"]).orderBy("date").collect()]
     assert got == brute_fill(xs)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None)
 @given(
     xs=st.lists(st.floats(min_value=0.01, max_value=5000, allow_nan=False), min_size=1, max_size=80),
     span=st.sampled_from([1, 2, 3, 12, 26, 50]),
@@ -104,7 +104,7 @@ bronze_rows_strategy = st.lists(
 )
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None)
 @given(raw=bronze_rows_strategy)
 def test_clean_bronze_equals_brute_force(spark, raw):
     from datetime import datetime
@@ -128,7 +128,7 @@ keyed_rows = st.lists(
 )
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None)
 @given(target=keyed_rows, updates=keyed_rows)
 def test_upsert_equals_brute_force(spark, target, updates):
     from quotelake.operators.merge import upsert_by_key
@@ -146,7 +146,7 @@ def test_upsert_equals_brute_force(spark, target, updates):
     assert got == want
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None)
 @given(spreads=st.lists(st.one_of(st.none(), st.sampled_from([-2.0, -1.0, 0.0, 1.0, 3.0])), min_size=1, max_size=30))
 def test_crossovers_equal_brute_force(spark, spreads):
     from quotelake.operators.signals import crossovers
