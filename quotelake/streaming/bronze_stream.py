@@ -96,7 +96,11 @@ def _stage_delta(
     rejected = rejected_before.unionByName(store.read(STAGED_REJECTED, _REJECTED_SCHEMA))
     readable = candidates.where(F.col("trading_date").isNotNull())
     winners = latest_landed(incremental_cut(readable, store.read(MARKS), default_start))
-    held = store.read(ARRIVALS, _arrivals_schema()).select(*_KEY_V, F.struct(*LANDING_ORDER).alias("__held"))
+    # Only the years this micro-batch brings can hold a copy it competes with.
+    years = [str(y) for y in _years(winners.select(F.col("trading_date").alias("date")))]
+    held = store.read_parts_of(ARRIVALS, years, _arrivals_schema()).select(
+        *_KEY_V, F.struct(*LANDING_ORDER).alias("__held")
+    )
     changed = (
         winners.join(rejected, "symbol", "left_anti")
         .join(held, _KEY_V, "left")
@@ -133,10 +137,15 @@ def apply_batch(
         _stage_delta(store, batch, tag, registry, batch_ts, default_start)
     changed = store.read(STAGED, _arrivals_schema())
     newly_rejected = store.read(STAGED_REJECTED, _REJECTED_SCHEMA)
-    arrivals = store.read(ARRIVALS, _arrivals_schema())
-    given_back = arrivals.join(newly_rejected, "symbol", "left_semi").select(
-        F.col("trading_date").alias("date"), F.col("symbol").alias("stock_symbol")
-    )
+    if newly_rejected.isEmpty():
+        given_back = store.spark.createDataFrame([], "date date, stock_symbol string")
+    else:
+        given_back = (
+            store.read(ARRIVALS, _arrivals_schema())
+            .join(newly_rejected, "symbol", "left_semi")
+            .select(F.col("trading_date").alias("date"), F.col("symbol").alias("stock_symbol"))
+        )
+    given_back = store.staged(f"{STAGED}__given_back", given_back, step=tag)
 
     if not done(BRONZE):
         added = changed.select(
@@ -145,22 +154,30 @@ def apply_batch(
             *[c.alias(n) for n, c in vendor_prices(changed).items()],
             F.col("batch_ts").alias("data_ingestion_timestamp"),
         )
-        affected = added.select(*KEY).unionByName(given_back)
-        years = sorted(r[0] for r in affected.select(F.year("date")).distinct().collect())
+        years = _years(added.select("date").unionByName(given_back.select("date")))
         old = store.read_parts_of(BRONZE, [str(y) for y in years], BRONZE_SCHEMA)
         restored = store.read(BASE, BRONZE_SCHEMA).join(given_back, KEY, "left_semi")
         merged = upsert_by_key(old.join(given_back, KEY, "left_anti"), added, KEY).unionByName(restored)
-        store.write_years(BRONZE, merged, years, step=tag)
+        store.write_years(BRONZE, merged, years, step=tag, sort_by=["stock_symbol", "date"])
 
     if not done(REJECTED):
         rejected = store.read(REJECTED, _REJECTED_SCHEMA).unionByName(newly_rejected).distinct()
         store.write(REJECTED, rejected, step=tag)
+    # The arrivals are kept by year of the bar: only the years touched here are rewritten.
+    touched = _years(changed.select(F.col("trading_date").alias("date")).unionByName(given_back.select("date")))
+    keys = [str(y) for y in touched]
     new_arrivals = (
-        arrivals.join(changed.select(*_KEY_V), _KEY_V, "left_anti")
+        store.read_parts_of(ARRIVALS, keys, _arrivals_schema())
+        .join(changed.select(*_KEY_V), _KEY_V, "left_anti")
         .join(newly_rejected, "symbol", "left_anti")
         .unionByName(changed)
     )
-    store.write(ARRIVALS, new_arrivals, step=tag)
+    store.write_years(ARRIVALS, new_arrivals, touched, date_column="trading_date", step=tag)
+
+
+def _years(df: DataFrame) -> list[int]:
+    """Distinct calendar years of the ``date`` column (a short list)."""
+    return sorted(r[0] for r in df.select(F.year("date")).distinct().collect())
 
 
 def start_bronze_stream(
