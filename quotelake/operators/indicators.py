@@ -2,15 +2,17 @@
 
 Every indicator is computed per symbol over rows in date order.  Windows count rows, not
 calendar days, and every frame is a trailing ``ROWS`` frame, so one hash partitioning by
-symbol and one sort by date serve all of them: Spark plans a single exchange for the whole
-gold computation.  A daily series holds at most one row per trading day, so the rows of one
-symbol (about 252 a year) always fit one task; scale comes from the number of symbols.
+symbol serves all of them: Spark plans a single exchange for the whole gold computation,
+and the windows run in three phases of in-partition sorts (see :func:`with_indicators`).
+A daily series holds at most one row per trading day, so the rows of one symbol (about 252
+a year) always fit one task; scale comes from the number of symbols.
 
 Rules kept exactly:
 
 * ``daily_return`` is ``x_t / x_(t-1) - 1``, NULL on the first row, on a NULL close and after
   a zero close (never an error or infinity).
 * Moving means and the volatility need a full window: NULL until ``n`` non-NULL values exist.
+  The long means use block sums, linear in the rows (:func:`block_mean`).
 * RSI uses simple means of gains and losses (not Wilder smoothing); a missing change counts
   as zero gain and zero loss; ``rsi = 100 * G / (G + L)``, NULL for a flat window.
 * The EMA is the recursive form ``e_1 = x_1, e_t = (1 - a) e_(t-1) + a x_t``,
