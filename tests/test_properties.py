@@ -167,3 +167,27 @@ def test_crossovers_equal_brute_force(spark, spreads):
         elif prev >= 0 > cur:
             want.append((START + timedelta(days=i), "death"))
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    days=st.lists(st.integers(min_value=0, max_value=20), min_size=1, max_size=15, unique=True),
+    splits=st.lists(st.tuples(st.integers(min_value=0, max_value=22), st.sampled_from([0.0, 2.0, 3.0, 0.5])), max_size=5, unique_by=lambda s: s[0]),
+)
+def test_split_adjustment_equals_brute_force(spark, days, splits):
+    from quotelake.operators.adjustments import split_adjusted
+
+    prices = spark.createDataFrame(
+        [(START + timedelta(days=d), "S", 100.0 + d) for d in days], "date date, stock_symbol string, close_price double"
+    )
+    events = spark.createDataFrame(
+        [("S", START + timedelta(days=d), r) for d, r in splits], "symbol string, trading_date date, split_ratio double"
+    )
+    got = {r.date: (r.split_factor, r.adjusted_close) for r in split_adjusted(prices, events).collect()}
+    for d in days:
+        factor = 1.0
+        for sd, ratio in splits:
+            if sd > d and ratio > 0:
+                factor *= ratio
+        f, adj = got[START + timedelta(days=d)]
+        assert abs(f - factor) <= 1e-12 * factor and abs(adj - (100.0 + d) / factor) <= 1e-9
