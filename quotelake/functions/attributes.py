@@ -16,8 +16,8 @@ MARKED_COUNTRY = "Jordan"
 DEFAULT_COUNTRY = "India"
 
 
-def sector_of(name: Column | str | None = None, sector: str = SECTOR) -> Column:
-    """The sector of a company: a constant for this registry."""
+def sector_of(sector: str = SECTOR) -> Column:
+    """The sector of a company: one value for the whole registry."""
     return F.lit(sector)
 
 
