@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import line_dedup
+from quotelake.llm import line_dedup, toxicity
 from quotelake.sources.tables import read_table
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training: a fixed fold of its ID's checksum."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out(5, 0))
+    model = toxicity.fit_on_labels(spark, docs, labels)
+    return toxicity.with_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id",
+        F.coalesce(held_out(5, 0), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_sentences",
+    )
+
+
 def passages_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one holds."""
     docs = read_table(spark, folder, "documents")
