@@ -30,13 +30,19 @@ GRAM_WORDS = 20
 
 
 def _run(lines: Column, least: int) -> Column:
-    """Hash, words and lines of the shortest start of ``lines`` with ``least`` words."""
+    """Two hashes, words and lines of the shortest start of ``lines`` with ``least`` words."""
     return F.aggregate(
         lines,
-        F.struct(F.lit(0).cast("long").alias("hash"), F.lit(0).alias("words"), F.lit(0).alias("lines")),
+        F.struct(
+            F.lit(0).cast("long").alias("hash"),
+            F.lit(1).cast("long").alias("check"),
+            F.lit(0).alias("words"),
+            F.lit(0).alias("lines"),
+        ),
         lambda run, line: F.when(run["words"] >= least, run).otherwise(
             F.struct(
                 F.xxhash64(run["hash"], line["hash"]).alias("hash"),
+                F.xxhash64(run["check"], line["check"]).alias("check"),
                 (run["words"] + line["words"]).alias("words"),
                 (run["lines"] + 1).alias("lines"),
             )
@@ -45,12 +51,13 @@ def _run(lines: Column, least: int) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """One row per line that holds a word: doc_id, key, line, hash, words."""
+    """One row per line that holds a word: doc_id, key, line, two hashes, words."""
     line = F.transform(
         F.split("text", "\n", -1),
         lambda t, i: F.struct(
             i.alias("line"),
             F.xxhash64(t).alias("hash"),
+            F.xxhash64(F.lit(1), t).alias("check"),
             F.size(F.split(F.trim(t), " +")).alias("words"),
             F.length(F.trim(t)).alias("size"),
         ),
@@ -59,7 +66,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
         docs.where(F.col("text").isNotNull())
         .select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), line.alias("all"))
         .select("doc_id", "key", F.explode(F.filter("all", lambda x: x["size"] > 0)).alias("x"))
-        .select("doc_id", "key", "x.line", "x.hash", "x.words")
+        .select("doc_id", "key", "x.line", "x.hash", "x.check", "x.words")
     )
 
 
@@ -69,10 +76,10 @@ def repeated_lines(
     """Per document key, the numbers (from 0) of the lines in passages that occur earlier."""
     if not 0 < gram_words <= min_words:
         raise ValueError("gram_words must be between 1 and min_words")
-    in_doc = Window.partitionBy("doc_id", "key").orderBy("line")
+    in_doc = Window.partitionBy("key").orderBy("line")
     ahead = in_doc.rowsBetween(0, min_words - 1)  # a line holds a word at least
-    lines = lines_of(docs).dropDuplicates(["doc_id", "key", "line"])
-    grams = lines.withColumn("ahead", F.collect_list(F.struct("line", "hash", "words")).over(ahead)).select(
+    lines = lines_of(docs).dropDuplicates(["key", "line"])
+    grams = lines.withColumn("ahead", F.collect_list(F.struct("line", "hash", "check", "words")).over(ahead)).select(
         "doc_id", "key", "line", "words",
         _run(F.col("ahead"), gram_words).alias("gram"),
         _run(F.col("ahead"), min_words).alias("run"),
@@ -86,7 +93,7 @@ def repeated_lines(
         .select(
             "doc_id", "key", "line",
             F.array_min(F.transform(inside, lambda g: g["hash"])).alias("fingerprint"),
-            F.col("run.hash").alias("passage"),
+            F.struct("run.hash", "run.check").alias("passage"),
             F.slice("numbers", F.lit(1), F.col("run.lines")).alias("numbers"),
         ),
         "passages",

@@ -24,6 +24,12 @@ def documents_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
 
+def text_key(text: Column) -> Column:
+    """128 bits that stand for a text; wide enough for billions of texts. Null stays null."""
+    return F.unhex(F.md5(text))
+
+
 def document_key(doc_id: Column, text: Column) -> Column:
-    """One number per distinct (ID, text): rows equal in both count as one document."""
-    return F.xxhash64(doc_id, F.coalesce(text, F.lit("")), text.isNull())
+    """128 bits that stand for an (ID, text): rows equal in both count as one document."""
+    ident = F.coalesce(doc_id.cast("string"), F.lit("null"))
+    return F.unhex(F.md5(F.concat(ident, F.when(text.isNull(), "!").otherwise(":"), F.coalesce(text, F.lit("")))))

@@ -23,8 +23,8 @@ from quotelake.llm.words import blocks, with_text_columns, words
 
 STEMS = (4, 5)  # bytes of a word's start: inflected and compound forms share them
 SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
-TRAIN_DOCUMENTS = 10_000
-TRAIN_CHARACTERS = 10_000
+TRAIN_DOCUMENTS = 4_000
+TRAIN_CHARACTERS = 4_000
 
 
 @dataclass(frozen=True)
