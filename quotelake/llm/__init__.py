@@ -4,3 +4,10 @@ Every operator takes DataFrames and returns a DataFrame. `jobs` holds ready-to-r
 over a folder of tables; the other modules hold one operator each, and `text`, `words` and
 `shared` what they have in common.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors travel with the job; executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

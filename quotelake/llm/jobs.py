@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import line_dedup, toxicity
+from quotelake.llm import decontaminate, line_dedup, near_duplicates, toxicity
 from quotelake.sources.tables import read_table
 
 
@@ -34,3 +34,23 @@ def passages_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.without_repeated_passages(spark, docs).select(
         "doc_id", "text", F.size("removed_lines").alias("n_removed"), "removed_lines"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicates.near_duplicate_classes(spark, docs).drop("key")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how much of it stands in the benchmark, and in which items."""
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontaminate.contamination(spark, docs, items).select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.col("n_hit").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "item_ids",
+    )

@@ -18,7 +18,6 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = np.arange(256)
 IS_WORD = (_BYTE >= 128) | np.isin(_BYTE, list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 FOLD = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
-_powers: dict[str, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -29,14 +28,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    if len(_powers.get("up", ())) < n:
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            steps = np.full(n, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +62,7 @@ def _piece(data: np.ndarray, cuts: np.ndarray, stems: tuple[int, ...]) -> tuple[
     before[cuts] = False
     after[cuts[cuts > 0] - 1] = False
     start, stop = np.flatnonzero(flag & ~before), np.flatnonzero(flag & ~after) + 1
-    up, down = _power_table(len(data) + 1)
+    up, down = _powers(_BASE, len(data) + 1), _powers(pow(_BASE, -1, 2**64), len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(FOLD[data] * up[: len(data)], out=total[1:])
     hashes = np.zeros((len(start), 1 + len(stems)), dtype=np.uint64)
