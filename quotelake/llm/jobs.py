@@ -13,6 +13,7 @@ from quotelake.llm import (
     license_scan,
     line_dedup,
     near_duplicates,
+    neighbours,
     quality,
     sentencepiece_codec,
     toxicity,
@@ -141,3 +142,9 @@ def piece_tokens(spark: SparkSession, folder: str, model: str | None = None) ->
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(spark, vectors, vectors.where("vec_id % 20 = 0"))
