@@ -85,7 +85,10 @@ def repeated_lines(
         _run(F.col("ahead"), min_words).alias("run"),
         F.transform("ahead", lambda x: x["line"]).alias("numbers"),
     )
-    inside = F.filter("grams", lambda g, i: i + g["lines"] <= F.col("run.lines"))
+    # A gram cut short by the document's end is none.
+    inside = F.filter(
+        "grams", lambda g, i: (i + g["lines"] <= F.col("run.lines")) & (g["words"] >= gram_words)
+    )
     passages = written(
         spark,
         grams.withColumn("grams", F.collect_list("gram").over(ahead))
