@@ -191,15 +191,25 @@ def _pairs_sharing_rare_shingles(
     first = (
         tokens.join(common, "token").withColumn("rank", rank)
         .where((F.col("rank") <= F.col("n") - F.ceil(similarity * F.col("n") - 1e-6) + 1) & (F.col("held") > 1))
-        .join(classes, "node").select("token", "node", "n", "component")
+        .join(classes, "node").select("token", "node", "n", "component", "held", "rank")
     )
     first = written(spark, first, "prefixes")
+    # One edited word makes several shingles with the same holders. The first of them in the
+    # common order leads to the same pairs as all of them.
+    holders = first.groupBy("token", "held").agg(
+        F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who")
+    )
+    leading = holders.groupBy("size", "who").agg(F.min(F.struct("held", "token"))["token"].alias("token"))
+    first = first.join(leading.select("token"), "token", "left_semi")
     several = first.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     left = first.join(several.select("token"), "token", "left_semi")
-    right = left.select("token", F.col("node").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs"))
+    right = left.select("token", F.col("node").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs"), F.col("rank").alias("place"))
     near = left.join(right, "token").where(
         (F.col("node") < F.col("other")) & (F.col("component") != F.col("theirs"))
         & (F.least("n", "m") >= similarity * F.greatest("n", "m") - 1e-6)
+        # No shingle before the first common one is shared, so the rest must suffice.
+        & (F.least(F.col("n") - F.col("rank"), F.col("m") - F.col("place")) + 1
+           >= similarity / (1 + similarity) * (F.col("n") + F.col("m")) - 1e-6)
     )
     return written(spark, _ordered_pairs(near, "node", "other"), "pairs")
 
