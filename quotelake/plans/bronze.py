@@ -62,13 +62,15 @@ def plan_batch(
     the statistics of old landing files let whole row groups be skipped.
     """
     check_vendor_columns(vendor)
-    candidates = with_trading_date(restrict_to_registry(vendor, registry))
-    iso = isolate_bad_symbols(candidates)
+    iso = isolate_bad_symbols(with_trading_date(restrict_to_registry(vendor, registry)))
     marks = high_water_marks(bronze) if bronze is not None else None
     start = earliest_start(registry, marks, default_start)
-    accepted = iso.accepted.where(F.col("vendor_date") >= F.lit(start.isoformat()))
-    cut = incremental_cut(accepted, marks, default_start)
-    rows = to_bronze_rows(latest_landed(cut), run_ts)
+    # A symbol delivered again and again shrinks to one row per bar before any join on symbols.
+    dated = with_trading_date(vendor.where(F.col("vendor_date") >= F.lit(start.isoformat())))
+    bars = restrict_to_registry(latest_landed(dated.where("trading_date is not null")), registry)
+    rejected = iso.summary.where("not accepted").select("symbol")
+    cut = incremental_cut(bars.join(rejected, "symbol", "left_anti"), marks, default_start)
+    rows = to_bronze_rows(cut, run_ts)
     quarantined = iso.quarantined.select(
         "symbol", "source_file", "line_no", F.col("vendor_date").alias("date_text"), "reason"
     )

@@ -14,9 +14,9 @@ recomputes the symbols whose fingerprint there differs, plus symbols newly regis
 Without a previous refresh every registered symbol counts as changed: the full refresh.
 
 The outputs are stored in symbol buckets, so a refresh that touches a few symbols rewrites
-only their buckets and leaves the other files in place.  When few symbols changed, their
-names go to the scan as a literal filter, which Parquet statistics of the symbol-sorted
-input files turn into skipped row groups.
+only their buckets and leaves the other files in place.  The fingerprints leave out the
+ingestion time, so a load that only fetched the same bars again changes nothing here.  Gold
+also remembers its indicator parameters: other parameters recompute every symbol.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.operators.clean import clean_bronze
+from quotelake.operators.clean import clean_bronze, dedupe_keep_last
 from quotelake.operators.indicators import DEFAULT_PARAMS, IndicatorParams, gold_rows
 from quotelake.operators.merge import upsert_by_key
 from quotelake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, KEY, SILVER_SCHEMA
@@ -37,9 +37,6 @@ BUCKETS = 64
 BUCKET = "bucket"
 BY_SYMBOL = ["stock_symbol", "date"]
 
-# Up to this many changed symbols are pushed to the input scan as a literal IN filter.
-LITERAL_FILTER_LIMIT = 2000
-
 FINGERPRINT_SCHEMA = T.StructType(
     [
         T.StructField("stock_symbol", T.StringType()),
@@ -74,20 +71,15 @@ def part_of(commit: Commit | None) -> Column:
 
 def fingerprints(df: DataFrame, by: list[str]) -> DataFrame:
     """Per group: row count and the sum of row hashes, independent of row order."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns if c not in by or c == "stock_symbol"])
+    columns = [c for c in df.columns if c not in by or c == "stock_symbol"]
+    # The hash skips nulls; their flags tell apart values that moved between columns.
+    row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(row_hash.cast(T.DecimalType(38, 0))).cast(T.DecimalType(38, 0)).alias("digest"),
     )
 
 
-def _for_symbols(df: DataFrame, changed: DataFrame, names: list[str] | None) -> DataFrame:
-    """Rows of the changed symbols: a literal filter when the list is short, else a semi-join."""
-    if names is not None:
-        return df.where(F.col("stock_symbol").isin(names))
-    return df.join(changed, "stock_symbol", "left_semi")
-
-
 def _refresh_by_symbol(
     store: TableStore,
     table: str,
@@ -96,16 +88,24 @@ def _refresh_by_symbol(
     source_schema: T.StructType,
     registry: DataFrame,
     recompute: Callable[[DataFrame], DataFrame],
+    compared: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    settings: str = "",
     *,
     run_id: str | None,
     step: str,
 ) -> Commit:
-    """Recomputes ``table`` for the registered symbols whose ``source`` rows changed."""
+    """Recomputes ``table`` for the registered symbols whose ``source`` rows changed.
+
+    ``compared`` gives the part of the source that matters; with other ``settings`` than those
+    of the last refresh every registered symbol is recomputed.
+    """
     spark = store.spark
     state, registered_state = f"{table}__sources", f"{table}__registered"
     src = store.current(source)
     src_parts = dict(src.parts) if src is not None else {}
     seen = store.current(state)
+    if seen is not None and (seen.extra or {}).get("settings", "") != settings:
+        seen = None
     seen_parts = (seen.extra or {}).get("source_parts") if seen is not None else None
     if seen_parts is None:
         rewritten = sorted(src_parts)
@@ -116,7 +116,7 @@ def _refresh_by_symbol(
     present = {k: src_parts[k] for k in rewritten if k in src_parts}
     fresh_rows = read_parts(spark, present, source_schema) if present else spark.createDataFrame([], source_schema)
     fresh = fingerprints(
-        fresh_rows.join(registered, "stock_symbol", "left_semi").withColumn("part", part_of(src)),
+        compared(fresh_rows.join(registered, "stock_symbol", "left_semi")).withColumn("part", part_of(src)),
         ["stock_symbol", "part"],
     )
     fresh = store.staged(f"{table}__fresh", fresh.select(*FINGERPRINT_SCHEMA.fieldNames()), step=step)
@@ -124,7 +124,7 @@ def _refresh_by_symbol(
         # No earlier refresh: every registered symbol is recomputed.
         changed = registered.withColumn(BUCKET, bucket_of())
         pending = f"{table}__fresh"
-        names, touched = None, all_buckets()
+        touched = all_buckets()
     else:
         stored = store.read(state, FINGERPRINT_SCHEMA)
         rewritten_parts = spark.createDataFrame([(k,) for k in rewritten], PARTS_SCHEMA)
@@ -142,11 +142,9 @@ def _refresh_by_symbol(
         changed = store.staged(f"{table}__changed", changed, step=step)
         pending = f"{table}__pending"
         store.write(pending, stored.join(rewritten_parts, "part", "left_anti").unionByName(fresh), step=step)
-        shortlist = changed.select("stock_symbol").limit(LITERAL_FILTER_LIMIT + 1).collect()
-        names = [r[0] for r in shortlist] if len(shortlist) <= LITERAL_FILTER_LIMIT else None
         touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
 
-    inputs = _for_symbols(store.read(source, source_schema), changed.select("stock_symbol"), names)
+    inputs = store.read(source, source_schema).join(changed.select("stock_symbol"), "stock_symbol", "left_semi")
     updates = store.staged(f"{table}__updates", recompute(inputs), step=step)
 
     prev = store.current(table)
@@ -167,7 +165,7 @@ def _refresh_by_symbol(
         store.current(pending).parts[WHOLE],
         run_id=run_id,
         step=step,
-        extra={"source_parts": src_parts},
+        extra={"source_parts": src_parts, "settings": settings},
     )
     return commit
 
@@ -182,6 +180,7 @@ def refresh_silver_incremental(store: TableStore, registry: DataFrame, *, run_id
         BRONZE_SCHEMA,
         registry,
         clean_bronze,
+        lambda bronze: dedupe_keep_last(bronze).drop("data_ingestion_timestamp"),
         run_id=run_id,
         step="silver",
     )
@@ -203,6 +202,7 @@ def refresh_gold_incremental(
         SILVER_SCHEMA,
         registry,
         lambda s: gold_rows(s, params),
+        settings=repr(params),
         run_id=run_id,
         step="gold",
     )

@@ -24,7 +24,7 @@ from quotelake.plans.gold import refresh_gold
 from quotelake.plans.incremental import refresh_gold_incremental, refresh_silver_incremental
 from quotelake.plans.silver import refresh_silver
 from quotelake.schemas import LAKE_FOLDERS, TABLE_SCHEMAS
-from quotelake.sources.lake import ExportResult, publish_lake, results_frame
+from quotelake.sources.lake import ExportResult, publish_lake, published_by, results_frame
 from quotelake.sources.store import TableStore
 
 LAYER_TABLES = ["stocks", "raw_stock_data", "processed_stock_prices", "stock_analytics"]
@@ -135,9 +135,9 @@ def refresh_all(
     done_before: dict[str, ExportResult] = {}
     for name in LAYER_TABLES:
         folder = LAKE_FOLDERS[name]
-        prev = TableStore(spark, f"{lake_root.rstrip('/')}/{folder}").current(name)
-        if prev is not None and prev.run_id == run_id and prev.step == "publish":
-            done_before[name] = ExportResult(name, folder, prev.rows, "written")
+        before = published_by(spark, lake_root, folder, name, run_id)
+        if before is not None:
+            done_before[name] = before
         else:
             pending[name] = store.read(name, TABLE_SCHEMAS[name])
     published = {r.table_name: r for r in publish_lake(spark, pending, lake_root, run_id=run_id)}

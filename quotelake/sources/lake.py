@@ -1,17 +1,21 @@
 """Publishing tables to a Parquet data lake and reading them back.
 
-Each lake table lives at ``<root>/<folder>/<table>``, with folders ``dimensions``,
-``bronze_layer``, ``silver_layer`` and ``gold_layer``.  The root is any URI Spark writes
-(``file://``, ``hdfs://``, ``s3a://``).  A table folder uses the versioned layout of
-:mod:`quotelake.sources.store`, so an export replaces the earlier copy only once the new
-copy is complete, and an empty table is never written over an earlier copy.
-
-Older readers expect one ``data.parquet`` file per table with text dates;
-:func:`export_compatible` writes that layout.
+Each lake table is an ordinary Parquet folder, ``<root>/<folder>/<table>``, with folders
+``dimensions``, ``bronze_layer``, ``silver_layer`` and ``gold_layer``; any Parquet reader opens
+it. The root is any URI Spark writes (``file://``, ``hdfs://``, ``s3a://``).
+
+A new copy is finished beside the table under a hidden name and then takes its place by two
+renames; an empty table never replaces an earlier copy. If a run stops between the renames,
+the next export or :func:`read_lake` completes the swap. Replaced copies stay, hidden.
+
+Dashboards that open one ``data.parquet`` per table with text dates get that layout from
+:func:`export_compatible`, or for all tables from ``publish_lake(..., single_files=True)``.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,9 +27,9 @@ from pyspark.sql import types as T
 from quotelake.functions.dates import date_text, timestamp_text
 from quotelake.schemas import LAKE_FOLDERS
 from quotelake.sources import fs
-from quotelake.sources.store import TableStore
 
 COMPATIBLE_FILE = "data.parquet"
+RECORD = "_published"  # in a complete copy: the run that wrote it and its rows
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -50,6 +54,53 @@ def lake_table_dir(root: str, folder: str, table: str) -> str:
     return f"{root.rstrip('/')}/{folder}/{table}"
 
 
+def _swap_in(spark: SparkSession, root: str, folder: str, table: str, fresh: str) -> None:
+    target = lake_table_dir(root, folder, table)
+    if fs.exists(spark, target):
+        fs.rename(spark, target, lake_table_dir(root, folder, f"_old-{table}-{uuid.uuid4().hex[:12]}"))
+    if not fs.rename(spark, fresh, target):
+        raise RuntimeError(f"could not move the new copy to {target}")
+
+
+def finish_swap(spark: SparkSession, root: str, folder: str, table: str) -> None:
+    """Puts a complete new copy in place where a run stopped after moving the old one away."""
+    if fs.exists(spark, lake_table_dir(root, folder, table)):
+        return
+    names = [n for n in fs.list_names(spark, f"{root.rstrip('/')}/{folder}") if n.startswith(f"_new-{table}-")]
+    complete = [n for n in names if fs.exists(spark, f"{lake_table_dir(root, folder, n)}/{RECORD}")]
+    if complete:
+        _swap_in(spark, root, folder, table, lake_table_dir(root, folder, max(complete)))
+
+
+def _replace(df: DataFrame, root: str, folder: str, table: str, run_id: str | None, single_file: bool) -> ExportResult:
+    spark = df.sparkSession
+    finish_swap(spark, root, folder, table)
+    if df.isEmpty():
+        return ExportResult(table, folder, None, "skipped")
+    fresh = lake_table_dir(root, folder, f"_new-{table}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    if single_file:
+        # The scan and formatting stay parallel; only the final write runs in one task.
+        df = df.repartition(1)
+    df.write.parquet(fresh)
+    if single_file:
+        (file,) = fs.data_files(spark, fresh)
+        fs.rename(spark, file, f"{fresh}/{COMPATIBLE_FILE}")
+    rows = spark.read.schema(df.schema).parquet(fresh).count()
+    fs.write_text(spark, f"{fresh}/{RECORD}", json.dumps({"run_id": run_id, "rows": rows}))
+    _swap_in(spark, root, folder, table, fresh)
+    return ExportResult(table, folder, rows, "written")
+
+
+def published_by(spark: SparkSession, root: str, folder: str, table: str, run_id: str) -> ExportResult | None:
+    """The outcome of publishing ``table`` if the copy in place is from run ``run_id``."""
+    finish_swap(spark, root, folder, table)
+    record = f"{lake_table_dir(root, folder, table)}/{RECORD}"
+    if not fs.exists(spark, record):
+        return None
+    found = json.loads(fs.read_text(spark, record))
+    return ExportResult(table, folder, found["rows"], "written") if found["run_id"] == run_id else None
+
+
 def export_parquet(
     df: DataFrame,
     root: str,
@@ -59,11 +110,7 @@ def export_parquet(
     run_id: str | None = None,
 ) -> ExportResult:
     """Replaces the lake copy of ``table`` with ``df``; skips an empty table."""
-    if df.isEmpty():
-        return ExportResult(table, folder, None, "skipped")
-    store = TableStore(df.sparkSession, f"{root.rstrip('/')}/{folder}")
-    commit = store.write(table, df, run_id=run_id, step="publish", count_rows=True)
-    return ExportResult(table, folder, commit.rows, "written")
+    return _replace(df, root, folder, table, run_id, single_file=False)
 
 
 def publish_lake(
@@ -73,9 +120,12 @@ def publish_lake(
     *,
     run_id: str | None = None,
     parallel: int = 4,
+    single_files: bool = False,
 ) -> list[ExportResult]:
     """Publishes each table to its lake folder; one table's failure does not stop the others.
 
+    With ``single_files`` every table is one ``data.parquet`` with text dates.
+
     The exports are independent Spark jobs, submitted from ``parallel`` threads so that the
     cluster runs them side by side; results come back in the order of ``tables``.
     """
@@ -84,6 +134,8 @@ def publish_lake(
         name, df = item
         folder = LAKE_FOLDERS.get(name, "curated_data")
         try:
+            if single_files:
+                return export_compatible(df, root, folder, name, run_id=run_id)
             return export_parquet(df, root, folder, name, run_id=run_id)
         except Exception as exc:  # isolate the failed table and report it as data
             return ExportResult(name, folder, None, "failed", f"{type(exc).__name__}: {exc}")
@@ -113,32 +165,14 @@ def with_text_dates(df: DataFrame) -> DataFrame:
 
 
 def export_compatible(
-    df: DataFrame, root: str, folder: str, table: str
+    df: DataFrame, root: str, folder: str, table: str, *, run_id: str | None = None
 ) -> ExportResult:
     """Writes ``df`` as the single file ``<root>/<folder>/<table>/data.parquet`` with text dates.
 
-    The file is written beside the target under a hidden name and renamed into place only
-    when complete; an earlier file is moved aside (kept, hidden) rather than overwritten in
-    place.  An empty table writes nothing.  One file means one writer task: this layout is
-    for readers that cannot read a folder of part files, not for large tables.
+    An empty table writes nothing. One file means one writer task: this layout is for readers
+    that cannot read a folder of part files, not for large tables.
     """
-    spark = df.sparkSession
-    if df.isEmpty():
-        return ExportResult(table, folder, None, "skipped")
-    target_dir = lake_table_dir(root, folder, table)
-    staging = f"{target_dir}/_staging-{uuid.uuid4().hex[:12]}"
-    # The scan and formatting stay parallel; only the final write runs in one task.
-    with_text_dates(df).repartition(1).write.mode("errorifexists").parquet(staging)
-    files = fs.data_files(spark, staging)
-    if len(files) != 1:
-        raise RuntimeError(f"expected one data file in {staging}, found {len(files)}")
-    target = f"{target_dir}/{COMPATIBLE_FILE}"
-    if fs.exists(spark, target):
-        fs.rename(spark, target, f"{target_dir}/_replaced-{uuid.uuid4().hex[:12]}.parquet")
-    if not fs.rename(spark, files[0], target):
-        raise RuntimeError(f"could not move the new file into {target}")
-    rows = spark.read.parquet(target).count()
-    return ExportResult(table, folder, rows, "written")
+    return _replace(with_text_dates(df), root, folder, table, run_id, single_file=True)
 
 
 def _typed_dates(df: DataFrame) -> DataFrame:
@@ -162,15 +196,11 @@ def read_lake(
 ) -> DataFrame:
     """Reads a published table back, with typed dates whether they were written typed or as text."""
     folder = folder or LAKE_FOLDERS.get(table, "curated_data")
-    store = TableStore(spark, f"{root.rstrip('/')}/{folder}")
-    commit = store.current(table)
-    if commit is not None:
-        df = store.read(table)
-    else:
-        single = f"{lake_table_dir(root, folder, table)}/{COMPATIBLE_FILE}"
-        if not fs.exists(spark, single):
-            raise FileNotFoundError(f"no published copy of {table!r} under {root}")
-        df = spark.read.parquet(single)
+    finish_swap(spark, root, folder, table)
+    path = lake_table_dir(root, folder, table)
+    if not fs.exists(spark, path):
+        raise FileNotFoundError(f"no published copy of {table!r} under {root}")
+    df = spark.read.parquet(path)
     df = _typed_dates(df)
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

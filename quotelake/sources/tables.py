@@ -35,6 +35,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads ``<folder>/<name>.parquet`` with the table's declared schema when it has one."""
+    if name == "vendor_bars":
+        return read_vendor_files(spark, table_path(folder, name))
     reader = spark.read
     schema = INPUT_SCHEMAS.get(name)
     if schema is not None:
@@ -58,6 +60,12 @@ def read_vendor_files(
     schema: T.StructType = VENDOR_SCHEMA,
     **options: str,
 ) -> DataFrame:
-    """Scans landed vendor files with a declared schema (never an inferred one)."""
-    df = spark.read.schema(schema).options(**options).format(fmt).load(path)
-    return check_vendor_columns(df)
+    """Scans landed vendor files with the declared types of the columns they have.
+
+    The files' own columns are looked at first: a missing required one raises, and an absent
+    optional one, such as the adjusted close, stays absent instead of reading as NULL.
+    """
+    own = spark.read.options(**{"mergeSchema": "true", **options} if fmt == "parquet" else options).format(fmt).load(path)
+    check_vendor_columns(own)
+    present = T.StructType([f for f in schema.fields if f.name in own.columns])
+    return spark.read.schema(present).options(**options).format(fmt).load(path)

@@ -19,6 +19,7 @@ Bronze is stored by calendar year and each micro-batch rewrites only the years i
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ from quotelake.functions.dates import wall_clock
 from quotelake.operators.merge import upsert_by_key
 from quotelake.plans.bronze import store_by_year
 from quotelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, KEY, LANDING_ORDER, VENDOR_SCHEMA
+from quotelake.sources import fs
 from quotelake.sources.store import TableStore
 
 BRONZE = "raw_stock_data"
@@ -118,14 +120,16 @@ def apply_batch(
     registry: DataFrame,
     batch_ts: datetime,
     default_start: date = DEFAULT_START,
+    stream: str = "",
 ) -> None:
     """Merges one micro-batch of landed rows into bronze.
 
     The batch's delta is staged first; bronze and then the stream state are updated from
-    it.  Each commit carries the batch id, so a batch replayed after a failure resumes where
-    it stopped and applies nothing twice.
+    it.  Each commit carries the stream's and the batch's id, so a batch replayed after a
+    failure resumes where it stopped and applies nothing twice, while a stream with a new
+    checkpoint, which counts its batches anew, loses none.
     """
-    tag = f"batch-{batch_id}"
+    tag = f"batch-{stream}-{batch_id}"
 
     def done(name: str) -> bool:
         c = store.current(name)
@@ -200,7 +204,9 @@ def start_bronze_stream(
     landed = reader.load(landing)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, batch_id, registry, clock().replace(microsecond=0), default_start)
+        # Spark writes the stream's id to the checkpoint before the first batch.
+        stream = json.loads(fs.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        apply_batch(store, batch, batch_id, registry, clock().replace(microsecond=0), default_start, stream)
 
     writer = landed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
