@@ -41,8 +41,9 @@ def risk_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_after_vendor_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after loading files in the vendor's own text form."""
     store = seeded_store(spark, folder, "vendor-files", [BRONZE])
-    rows = landed_rows(table(spark, folder, "vendor_files"))
-    load_bronze(store, rows.drop("lacks"), table(spark, folder, "ticker_registry"), FILES_RUN_TS)
+    parsed = new_run_folder(spark, "parsed-files")  # the load reads the rows several times
+    landed_rows(table(spark, folder, "vendor_files")).drop("lacks").write.parquet(parsed)
+    load_bronze(store, spark.read.parquet(parsed), table(spark, folder, "ticker_registry"), FILES_RUN_TS)
     return store.read(BRONZE, BRONZE_SCHEMA)
 
 
