@@ -11,8 +11,13 @@ lists that find better partners take them. Vectors travel in one byte per compon
 It expands those not expanded yet into their neighbours until none is left. Scores here are
 exact, in double precision.
 
+*Recall.* The more vectors there are, the wider the beam must be. For a fixed number of queries
+the true neighbours are found by comparing them with every vector. While the search misses too
+many of these, the beam doubles and the search goes on from where it stands.
+
 Equal vectors are one node, so a vector that occurs very often costs no more than any other. All
-lists have a fixed length and all joins are on single vectors; nothing is collected.
+lists have a fixed length and all joins are on single vectors; only the queries that measure
+recall are collected.
 """
 
 from __future__ import annotations
@@ -31,7 +36,9 @@ NEIGHBOURS = 24
 ROUNDS = 3
 CUTS = 6
 CELL = 400
-BEAM = 60
+BEAM = 60  # to begin with
+RECALL = 0.95
+SAMPLE = 200
 OFFERS = 6
 _EDGES = "node bigint, other bigint, score double"
 
@@ -136,14 +143,45 @@ def _product(x: str, y: str) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda total, p: total + p)
 
 
+def _best_scores(queries: np.ndarray, wanted: np.ndarray, most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``most`` best scores of each query among a batch's vectors."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        scores = wanted @ _matrix(batch.column("vector")).T
+        take = min(most, batch.num_rows)
+        best = -np.partition(-scores, take - 1, axis=1)[:, :take]
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(queries, take)), pa.array(best.ravel())], names=["query", "score"])
+
+
+def _true_bounds(spark: SparkSession, nodes: DataFrame, own: DataFrame, most: int) -> DataFrame:
+    """For SAMPLE of the queries: query, the score of its true neighbour number ``most``, and how many there are."""
+    sample = own.orderBy(F.xxhash64("query"), "query").limit(SAMPLE).collect()
+    if not sample:
+        return spark.createDataFrame([], "query bigint, least double, n bigint")
+    queries, wanted = np.array([r.query for r in sample], np.int64), np.array([r.wanted for r in sample], np.float64)
+    scores = nodes.select("vector").mapInArrow(partial(_best_scores, queries, wanted, most), "query bigint, score double")
+    best = scores.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"))))
+    return written(spark, best.where(F.col("rank") <= most).groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n")), "bounds")
+
+
+def _recall(seen: DataFrame, bounds: DataFrame) -> float:
+    """The share of the sampled queries' true neighbours that the search has seen."""
+    close = F.col("score") >= F.col("least") - 1e-9 * F.abs("least")  # sums may differ in their last digits
+    hits = seen.join(F.broadcast(bounds), "query").groupBy("query", "n").agg(F.count_if(close).alias("hits"))
+    return hits.agg(F.sum(F.least("hits", "n")) / F.sum("n")).first()[0] or 0.0
+
+
 def nearest(
-    spark: SparkSession, vectors: DataFrame, queries: DataFrame, top: int = 20, beam: int = BEAM
+    spark: SparkSession, vectors: DataFrame, queries: DataFrame, top: int = 20, beam: int = BEAM, recall: float = RECALL
 ) -> DataFrame:
     """The ``top`` nearest rows of ``vectors`` (vec_id, embedding) for each ID in ``queries`` (vec_id).
 
     Returns query_id, rank (from 1), vec_id and score, the exact inner product. A row is never its
     own neighbour, ties go to the smaller ID. Vectors that are null, zero, or hold null or
     non-finite components take no part, also as queries. IDs are expected to be unique.
+    ``beam`` is the width the search begins with; it grows until ``recall`` of the true neighbours
+    of a sample of the queries are found.
     """
     good = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding")
     nodes = written(
@@ -159,7 +197,14 @@ def nearest(
         own.select("query", F.col("query").alias("node"), _product("wanted", "wanted").alias("score"), F.lit(False).alias("open"), F.lit(True).alias("next")),
         "seen",
     )
+    bounds = _true_bounds(spark, nodes, own, top + 1)
     while True:
+        if seen.where("next").isEmpty():
+            if seen.where("open").isEmpty() or _recall(seen, bounds) >= recall:
+                break
+            beam *= 2
+            seen = written(spark, seen.withColumn("next", F.col("open") & (F.row_number().over(best) <= beam)), "seen")
+            continue
         ahead = seen.where("next").select("query", "node").join(graph.select("node", "other"), "node")
         fresh = (
             ahead.select("query", F.col("other").alias("node")).distinct()
@@ -170,8 +215,6 @@ def nearest(
         known = seen.select("query", "node", "score", (F.col("open") & ~F.col("next")).alias("open"))
         ranked = known.union(fresh).withColumn("next", F.col("open") & (F.row_number().over(best) <= beam))
         seen = written(spark, ranked, "seen")
-        if seen.where("next").isEmpty():
-            break
     shortlist = seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top + 1).drop("rank")
     by_id = Window.partitionBy("node").orderBy("vec_id")  # of equal vectors the smallest IDs suffice
     copies = owned.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= top + 1).drop("rank")

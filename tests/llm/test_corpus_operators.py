@@ -177,6 +177,16 @@ def test_neighbours_reach_nine_tenths_of_the_exact_ones(spark):
     assert found[100] == list(range(101, 111))
 
 
+def test_the_beam_grows_until_the_neighbours_are_found(spark):
+    vectors = np.random.default_rng(7).normal(size=(1500, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(spark, table, table.where("vec_id % 50 = 0"), top=10, beam=1).collect()
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    hits = sum(r.vec_id in np.argsort(-exact[r.query_id])[:10] for r in got)
+    assert hits / 300 >= 0.9
+
+
 def test_few_vectors_are_all_found(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [-1.0, 0.1])], "vec_id long, embedding array<double>")
     got = neighbours.nearest(spark, table, table.where("vec_id = 0")).orderBy("rank").collect()
