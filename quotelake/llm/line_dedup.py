@@ -1,21 +1,22 @@
-"""Removing passages that an earlier document already holds, by winnowed line fingerprints.
+"""Removing passages that an earlier document already holds, by winnowed fingerprints of sentences.
 
-A document is its sequence of lines that hold a word. Two lengths, in words, steer the search:
-every passage of whole lines with ``min_words`` or more is found wherever it repeats, and
+A document is its sequence of units that hold a word: lines, cut at the ends of sentences too, so
+a passage is also found where it is set into a paragraph. Two lengths, in words, steer the search:
+every passage of whole units with ``min_words`` or more is found wherever it repeats, and
 fingerprints cover at least ``gram_words``.
 
-1. Each line starts a *gram*: the shortest run of lines with ``gram_words`` words.
-2. Each line also starts a *passage*: the shortest run with ``min_words`` words. The smallest
-   gram hash inside a passage is its fingerprint. Equal passages have equal fingerprints, and
-   neighbouring passages mostly share one, so there are few of them.
+1. Each unit starts a *gram*: the shortest run of units with ``gram_words`` words.
+2. Each unit also starts a *passage*: the shortest run with ``min_words`` words. The smallest
+   gram hash inside a passage is its fingerprint. Equal passages have equal fingerprints, and neighbouring
+   ones mostly share one, so there are few of them.
 3. Positions are joined on the fingerprints that occur at more than one place.
 4. Around such a place the match is extended both ways: each neighbouring passage that holds
    the fingerprint is compared as a whole, and counts as repeated if it is equal to one
-   at an earlier place (by document ID, then line).
-5. The lines of all repeated passages go. Overlapping passages form one long run.
+   at an earlier place (by document ID, then unit).
+5. The units of all repeated passages go. Overlapping passages form one long run.
 
-Every step is a DataFrame operation on one small row per line. A fingerprint shared by a third
-of all lines is first reduced to one row by partial aggregation, so no pairs are ever built.
+Every step is a DataFrame operation on one small row per unit. A fingerprint shared by a third
+of all units is first reduced to one row by partial aggregation, so no pairs are ever built.
 """
 
 from __future__ import annotations
@@ -27,81 +28,115 @@ from quotelake.llm.shared import document_key, documents_of, written
 
 MIN_WORDS = 40
 GRAM_WORDS = 20
+SENTENCE_END = r"(?<=[.!?] |[。！？])"  # between two sentences; the blank stays with the first
+LINE = 1 << 32  # a unit's number is its line's times this, plus its place in the line
 
 
-def _run(lines: Column, least: int) -> Column:
-    """Two hashes, words and lines of the shortest start of ``lines`` with ``least`` words."""
+def _run(units: Column, least: int) -> Column:
+    """Two hashes, words and number of units of the shortest start of ``units`` with ``least`` words."""
     return F.aggregate(
-        lines,
+        units,
         F.struct(
             F.lit(0).cast("long").alias("hash"),
             F.lit(1).cast("long").alias("check"),
             F.lit(0).alias("words"),
-            F.lit(0).alias("lines"),
+            F.lit(0).alias("units"),
         ),
-        lambda run, line: F.when(run["words"] >= least, run).otherwise(
+        lambda run, unit: F.when(run["words"] >= least, run).otherwise(
             F.struct(
-                F.xxhash64(run["hash"], line["hash"]).alias("hash"),
-                F.xxhash64(run["check"], line["check"]).alias("check"),
-                (run["words"] + line["words"]).alias("words"),
-                (run["lines"] + 1).alias("lines"),
+                F.xxhash64(run["hash"], unit["hash"]).alias("hash"),
+                F.xxhash64(run["check"], unit["check"]).alias("check"),
+                (run["words"] + unit["words"]).alias("words"),
+                (run["units"] + 1).alias("units"),
             )
         ),
     )
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """One row per line that holds a word: doc_id, key, line, two hashes, words."""
-    line = F.transform(
+def _passages(units: Column, least: int) -> Column:
+    """Hashes and units of the shortest start of ``units`` with ``least`` words."""
+    first = F.get(units, F.lit(0))["words"]
+
+    def longer(run: Column, unit: Column) -> Column:
+        code, check = F.xxhash64(run["hash"], unit["hash"]), F.xxhash64(run["check"], unit["check"])
+        words, size = run["words"] + unit["words"], run["units"] + 1
+        found = F.array(F.struct(code.alias("hash"), check.alias("check"), size.alias("units")))
+        counts = (words >= least) & (F.size(run["found"]) == 0)
+        return F.when(run["words"] - first >= least, run).otherwise(
+            F.struct(
+                code.alias("hash"), check.alias("check"), words.alias("words"), size.alias("units"),
+                F.when(counts, F.concat(run["found"], found)).otherwise(run["found"]).alias("found"),
+            )
+        )
+
+    none = F.array().cast("array<struct<hash:bigint,check:bigint,units:int>>")
+    start = F.struct(
+        F.lit(0).cast("long").alias("hash"), F.lit(1).cast("long").alias("check"),
+        F.lit(0).alias("words"), F.lit(0).alias("units"), none.alias("found"),
+    )
+    return F.aggregate(units, start, longer, lambda run: run["found"])
+
+
+def _number(line: Column, place: Column) -> Column:
+    return line.cast("long") * LINE + place
+
+
+def units_of(docs: DataFrame) -> DataFrame:
+    """One row per unit that holds a word: doc_id, key, unit (its number), two hashes, words."""
+
+    def unit(line: Column, text: Column, place: Column) -> Column:
+        return F.struct(
+            _number(line, place).alias("unit"),
+            F.xxhash64(text).alias("hash"),
+            F.xxhash64(F.lit(1), text).alias("check"),
+            F.size(F.split(text, " +")).alias("words"),
+            F.length(text).alias("size"),
+        )
+
+    units = F.transform(
         F.split("text", "\n", -1),
-        lambda t, i: F.struct(
-            i.alias("line"),
-            F.xxhash64(t).alias("hash"),
-            F.xxhash64(F.lit(1), t).alias("check"),
-            F.size(F.split(F.trim(t), " +")).alias("words"),
-            F.length(F.trim(t)).alias("size"),
-        ),
+        lambda t, i: F.transform(F.split(t, SENTENCE_END, -1), lambda s, k: unit(i, F.trim(s), k)),
     )
     return (
         docs.where(F.col("text").isNotNull())
-        .select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), line.alias("all"))
+        .select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), F.flatten(units).alias("all"))
         .select("doc_id", "key", F.explode(F.filter("all", lambda x: x["size"] > 0)).alias("x"))
-        .select("doc_id", "key", "x.line", "x.hash", "x.check", "x.words")
+        .select("doc_id", "key", "x.unit", "x.hash", "x.check", "x.words")
     )
 
 
-def repeated_lines(
+def repeated_units(
     spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
-    """Per document key, the numbers (from 0) of the lines in passages that occur earlier."""
+    """Per document key, the numbers of the units in passages that occur earlier."""
     if not 0 < gram_words <= min_words:
         raise ValueError("gram_words must be between 1 and min_words")
-    in_doc = Window.partitionBy("key").orderBy("line")
-    ahead = in_doc.rowsBetween(0, min_words - 1)  # a line holds a word at least
-    lines = lines_of(docs).dropDuplicates(["key", "line"])
-    grams = lines.withColumn("ahead", F.collect_list(F.struct("line", "hash", "check", "words")).over(ahead)).select(
-        "doc_id", "key", "line", "words",
+    in_doc = Window.partitionBy("key").orderBy("unit")
+    ahead = in_doc.rowsBetween(0, min_words - 1)  # a unit holds a word at least
+    units = units_of(docs).dropDuplicates(["key", "unit"])
+    grams = units.withColumn("ahead", F.collect_list(F.struct("unit", "hash", "check", "words")).over(ahead)).select(
+        "doc_id", "key", "unit",
         _run(F.col("ahead"), gram_words).alias("gram"),
-        _run(F.col("ahead"), min_words).alias("run"),
-        F.transform("ahead", lambda x: x["line"]).alias("numbers"),
+        _passages(F.col("ahead"), min_words).alias("runs"),
+        F.transform("ahead", lambda x: x["unit"]).alias("numbers"),
     )
     # A gram cut short by the document's end is none.
     inside = F.filter(
-        "grams", lambda g, i: (i + g["lines"] <= F.col("run.lines")) & (g["words"] >= gram_words)
+        "grams", lambda g, i: (i + g["units"] <= F.get("runs", F.lit(0))["units"]) & (g["words"] >= gram_words)
     )
     passages = written(
         spark,
         grams.withColumn("grams", F.collect_list("gram").over(ahead))
-        .where(F.col("run.words") >= min_words)
+        .where(F.size("runs") > 0)
         .select(
-            "doc_id", "key", "line",
+            "doc_id", "key", "unit",
             F.array_min(F.transform(inside, lambda g: g["hash"])).alias("fingerprint"),
-            F.struct("run.hash", "run.check").alias("passage"),
-            F.slice("numbers", F.lit(1), F.col("run.lines")).alias("numbers"),
+            "runs",
+            F.slice("numbers", F.lit(1), F.element_at("runs", -1)["units"]).alias("numbers"),
         ),
         "passages",
     )
-    place = F.struct("doc_id", "key", "line")
+    place = F.struct("doc_id", "key", "unit")
     # The places of a fingerprint's passages differ, or it occurs once only.
     shared = (
         passages.groupBy("fingerprint")
@@ -109,7 +144,14 @@ def repeated_lines(
         .where(F.col("low") != F.col("high"))
         .select("fingerprint")
     )
-    near = passages.join(shared, "fingerprint", "left_semi")
+    near = (
+        passages.join(shared, "fingerprint", "left_semi")
+        .select("doc_id", "key", "unit", "numbers", F.explode("runs").alias("run"))
+        .select(
+            "doc_id", "key", "unit", F.struct("run.hash", "run.check").alias("passage"),
+            F.slice("numbers", F.lit(1), F.col("run.units")).alias("numbers"),
+        )
+    )
     first = near.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = near.join(first.drop("n"), "passage").where(place != F.col("first"))
     return later.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("numbers"))).alias("repeated"))
@@ -125,8 +167,8 @@ def without_repeated_passages(
 ) -> DataFrame:
     """``docs`` with later copies of repeated passages cut from the text.
 
-    All rows and columns stay; the array column ``removed_lines`` is added (line numbers from
-    0, empty where nothing went). The first holder of a passage, by ID and line, keeps it.
+    All rows and columns stay; the array column ``removed_lines`` is added: the lines, from 0,
+    that went or lost sentences. The first holder of a passage, by ID and place, keeps it.
     A passage repeated within one document is cut there too. A document may end up empty.
     A null text stays null. Rows equal in ID and text are one document and get the same
     text. A null ID sorts first. Passages shorter than ``min_words`` words always stay.
@@ -134,14 +176,22 @@ def without_repeated_passages(
     keyed = docs.select(
         F.struct("*").alias("row"), document_key(F.col(id_col), F.col(text_col)).alias("key")
     )
-    cut = repeated_lines(spark, documents_of(docs, id_col, text_col), min_words, gram_words)
-    text, gone = F.col("row")[text_col], F.col("repeated")
+    cut = repeated_units(spark, documents_of(docs, id_col, text_col), min_words, gram_words)
+    lines = F.array_sort(F.array_distinct(F.transform("repeated", lambda n: F.floor(n / LINE).cast("int"))))
+    cut = cut.withColumn("lines", lines)
+    text, gone = F.col("row")[text_col], F.col("lines")
+
+    def rest(line: Column, i: Column) -> Column:
+        """The line without its repeated sentences; null if none is left."""
+        left = F.filter(F.split(line, SENTENCE_END, -1), lambda _, k: ~F.array_contains("repeated", _number(i, k)))
+        return F.nullif(F.rtrim(F.array_join(left, "")), F.lit(""))
+
     kept = F.array_join(
-        F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(gone, i)), "\n"
+        F.transform(F.split(text, "\n", -1), lambda t, i: F.when(F.array_contains(gone, i), rest(t, i)).otherwise(t)), "\n"
     )
     others = [c for c in docs.columns if c not in (text_col, "removed_lines")]
     new = {text_col: F.when(gone.isNull(), text).otherwise(kept)}
     out = [new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns if c in new or c in others]
     return keyed.join(cut, "key", "left").select(
-        *out, F.coalesce(F.array_sort(gone), F.array().cast("array<int>")).alias("removed_lines")
+        *out, F.coalesce(gone, F.array().cast("array<int>")).alias("removed_lines")
     )

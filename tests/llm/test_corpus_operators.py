@@ -38,6 +38,14 @@ def test_later_copies_of_long_passages_are_cut(spark):
     }
 
 
+def test_passages_inside_paragraphs_are_cut(spark):
+    rng = np.random.default_rng(8)
+    passage = " ".join(sentence(rng, 12) + "." for _ in range(5))
+    rows = [(1, f"Own start. {passage} Own end."), (2, f"top\nOther start! {passage} Other end.\nlast"), (3, f"Third. {passage}\nlast")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_passages(spark, docs(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], []), 2: ("top\nOther start! Other end.\nlast", [1]), 3: ("Third.\nlast", [0])}
+
+
 def test_line_dedup_agrees_with_a_search_of_all_passages(spark):
     rng = np.random.default_rng(2)
     pool = [sentence(rng, int(n)) for n in rng.integers(1, 9, 12)]
