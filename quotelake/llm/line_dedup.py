@@ -6,14 +6,16 @@ every passage of whole units with ``min_words`` or more is found wherever it rep
 fingerprints cover at least ``gram_words``.
 
 1. Each unit starts a *gram*: the shortest run of units with ``gram_words`` words.
-2. Each unit also starts a *passage*: the shortest run with ``min_words`` words. The smallest
-   gram hash inside a passage is its fingerprint. Equal passages have equal fingerprints, and neighbouring
+2. Each unit also starts *passages*: the shortest run with ``min_words`` words, and its
+   continuations that the next unit's passages do not cover. The smallest gram hash inside the
+   shortest is the fingerprint of all. Equal passages have equal fingerprints, and neighbouring
    ones mostly share one, so there are few of them.
 3. Positions are joined on the fingerprints that occur at more than one place.
 4. Around such a place the match is extended both ways: each neighbouring passage that holds
    the fingerprint is compared as a whole, and counts as repeated if it is equal to one
    at an earlier place (by document ID, then unit).
-5. The units of all repeated passages go. Overlapping passages form one long run.
+5. The units of all repeated passages go. Overlapping passages form one long run, which reaches
+   to the last unit that is equal.
 
 Every step is a DataFrame operation on one small row per unit. A fingerprint shared by a third
 of all units is first reduced to one row by partial aggregation, so no pairs are ever built.
@@ -54,14 +56,15 @@ def _run(units: Column, least: int) -> Column:
 
 
 def _passages(units: Column, least: int) -> Column:
-    """Hashes and units of the shortest start of ``units`` with ``least`` words."""
+    """Hashes and units of the shortest start of ``units`` with ``least`` words, and of its
+    continuations that hold fewer than ``least`` words after the first unit."""
     first = F.get(units, F.lit(0))["words"]
 
     def longer(run: Column, unit: Column) -> Column:
         code, check = F.xxhash64(run["hash"], unit["hash"]), F.xxhash64(run["check"], unit["check"])
         words, size = run["words"] + unit["words"], run["units"] + 1
         found = F.array(F.struct(code.alias("hash"), check.alias("check"), size.alias("units")))
-        counts = (words >= least) & (F.size(run["found"]) == 0)
+        counts = (words >= least) & ((F.size(run["found"]) == 0) | (words - first < least))
         return F.when(run["words"] - first >= least, run).otherwise(
             F.struct(
                 code.alias("hash"), check.alias("check"), words.alias("words"), size.alias("units"),
@@ -112,10 +115,14 @@ def repeated_units(
     if not 0 < gram_words <= min_words:
         raise ValueError("gram_words must be between 1 and min_words")
     in_doc = Window.partitionBy("key").orderBy("unit")
-    ahead = in_doc.rowsBetween(0, min_words - 1)  # a unit holds a word at least
-    units = units_of(docs).dropDuplicates(["key", "unit"])
-    grams = units.withColumn("ahead", F.collect_list(F.struct("unit", "hash", "check", "words")).over(ahead)).select(
-        "doc_id", "key", "unit",
+    ahead = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)  # the shortest run with min_words
+    before = F.sum("words").over(in_doc) - F.col("words")
+    units = units_of(docs).dropDuplicates(["key", "unit"]).withColumn("before", before)
+    own = F.struct("unit", "hash", "check", "words")
+    runs = units.withColumn("run", F.collect_list(own).over(ahead))
+    after = F.coalesce(F.lead("run").over(Window.partitionBy("key").orderBy("before")), F.slice("run", 1, 0))
+    grams = runs.withColumn("ahead", F.concat(F.array(own), after)).select(
+        "doc_id", "key", "unit", "before",
         _run(F.col("ahead"), gram_words).alias("gram"),
         _passages(F.col("ahead"), min_words).alias("runs"),
         F.transform("ahead", lambda x: x["unit"]).alias("numbers"),

@@ -46,6 +46,14 @@ def test_passages_inside_paragraphs_are_cut(spark):
     assert got == {1: (rows[0][1], []), 2: ("top\nOther start! Other end.\nlast", [1]), 3: ("Third.\nlast", [0])}
 
 
+def test_repeated_passages_are_cut_to_their_end(spark):
+    rng = np.random.default_rng(9)
+    long, end = sentence(rng, 45), sentence(rng, 8)
+    rows = [(1, f"{long}\none"), (2, f"{long}\n{end}\ntwo"), (3, f"{long}\n{end}\nthree")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(spark, docs(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: f"{end}\ntwo", 3: "three"}
+
+
 def test_line_dedup_agrees_with_a_search_of_all_passages(spark):
     rng = np.random.default_rng(2)
     pool = [sentence(rng, int(n)) for n in rng.integers(1, 9, 12)]
@@ -54,15 +62,12 @@ def test_line_dedup_agrees_with_a_search_of_all_passages(spark):
     for i, text in rows:
         lines = text.split("\n")
         for start in range(len(lines)):
-            stop, n = start, 0
-            while n < 15 and stop < len(lines):
-                n += len(lines[stop].split())
-                stop += 1
-            if n >= 15:
+            for stop in range(start + 1, len(lines) + 1):
                 passage = tuple(lines[start:stop])
-                if passage in seen:
-                    gone.setdefault(i, set()).update(range(start, stop))
-                seen.add(passage)
+                if sum(len(line.split()) for line in passage) >= 15:
+                    if passage in seen:
+                        gone.setdefault(i, set()).update(range(start, stop))
+                    seen.add(passage)
     got = line_dedup.without_repeated_passages(spark, docs(spark, rows), min_words=15, gram_words=6).collect()
     assert {r.doc_id: set(r.removed_lines) for r in got if r.removed_lines} == gone
     assert len(got) == 60 and got[0].key == "own"
