@@ -1,23 +1,22 @@
 """License notices in documents: fixed phrases, and a set-similarity join with notice templates.
 
-A text block (a line) carries a template's license if it holds at least ``containment`` of the
-template's distinct words. The join that finds all such blocks is exact:
+A text block is a window of consecutive words, across line ends, that has room for the template
+and some words between its own (``window_words``). It carries the template's license if it holds
+at least ``containment`` of the template's distinct words. The join that finds all such blocks is exact:
 
-1. The scan keeps, of each line, only its distinct words that occur in some template.
-2. These words are ordered by the number of lines that hold them, rarest first.
+1. The scan keeps, of each document, only the words that occur in some template, with their places.
+2. A template's words are ordered by their number in the documents, rarest first.
 3. *Prefix filter:* a block that reaches the threshold must hold one of the template's first
-   ``n - needed + 1`` words, which are its rarest. Lines and templates are joined on these alone.
-4. *Length filter:* the block must keep enough template words at all.
-5. *Positional filter:* words before the first common one are missing from the block, so the
-   later ones must suffice.
-6. The remaining pairs are compared in full.
+   ``n - needed + 1`` words, which are its rarest. Places and templates are joined on these alone.
+4. *Length filter:* enough template words must stand around such a place at all.
+5. The remaining windows around the place are compared in full. Overlapping ones are one notice.
 
 Everything is built-in functions and joins. Phrases are found by their words' places.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.decontaminate import words_of
@@ -46,6 +45,11 @@ TEMPLATES = (
 )
 
 
+def window_words(template_words: int | Column) -> int | Column:
+    """Words of a block: room for names and years in the notice, and for comment signs or line numbers."""
+    return 2 * template_words + 8
+
+
 def _phrase_places(words: Column, phrase: str) -> Column:
     """Where the phrase's words stand one after another."""
     parts = phrase.split(" ")
@@ -73,69 +77,82 @@ def license_notices(
     """One row per row of ``docs``: doc_id, key, n_words, places, phrase_labels, blocks.
 
     ``places`` are the sorted first words (from 0) of all phrases, ``phrase_labels`` their sorted
-    labels. ``blocks`` lists each line that meets a template: line (from 0), label, containment.
+    labels. ``blocks`` lists the notices that meet a template: start (first word from 0), size in words,
+    label, containment.
     A null text has no words. Rows equal in ID and text get equal results.
     """
-    words = {t: F.array_distinct(words_of(F.lit(t))) for _, t in templates}
     listed = written(
         spark,
         spark.range(1).select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), words[t].alias("words"))
+            F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), words_of(F.lit(t)).alias("all"))
             for i, (label, t) in enumerate(templates)
-        ])).alias("x")).select("x.*"),
+        ])).alias("x")).select("x.template", "x.label", F.array_distinct("x.all").alias("words"), window_words(F.size("x.all")).alias("span")),
         "templates",
     )
-    vocabulary = F.lit(sorted({w for r in listed.select("words").collect() for w in r.words}))
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), words_of)
-    scanned = (
-        documents_of(docs, id_col, text_col)
-        .select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), lines.alias("lines"))
-        .withColumn("words", F.flatten("lines"))
+    known = listed.select("words", "span").collect()
+    vocabulary, widest = sorted({w for r in known for w in r.words}), max(r.span for r in known)
+    scanned = documents_of(docs, id_col, text_col).select(
+        "doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), words_of(F.col("text")).alias("words")
     )
     found = {p: _phrase_places(F.col("words"), p) for p in phrases}
+    held = F.transform("words", lambda w, i: F.when(w.isin(vocabulary), F.struct(i.alias("at"), w.alias("word"))))
     scan = written(
         spark,
         scanned.select(
             "doc_id", "key", F.size("words").alias("n_words"),
             F.struct(*[found[p].alias(f"p{i}") for i, p in enumerate(phrases)]).alias("phrases"),
-            F.filter(
-                F.transform("lines", lambda w, i: F.struct(i.alias("line"), F.array_intersect(w, vocabulary).alias("held"))),
-                lambda x: F.size(x["held"]) > 0,
-            ).alias("blocks"),
+            F.array_compact(held).alias("held"),
         ),
         "notices",
     )
-    blocks = scan.select("key", F.explode("blocks").alias("b")).select("key", "b.*")
+    counts = scan.select(F.explode("held.word").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     needed = F.ceil(containment * F.size("words") - 1e-9)
-    counts = blocks.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     ordered = (
-        listed.select("template", "label", "words", needed.alias("needed"), F.explode("words").alias("word"))
+        listed.select("template", "label", "span", needed.alias("needed"), F.explode("words").alias("word"))
         .join(counts, "word", "left")
-        .groupBy("template", "label", "needed")
+        .groupBy("template", "label", "span", "needed")
         .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("order"))
         .withColumn("order", F.transform("order", lambda x: x["word"]))
     )
-    prefixes = ordered.select("*", F.posexplode(F.slice("order", F.lit(1), F.size("order") - F.col("needed") + 1)).alias("at", "word"))
-    rare = F.array_distinct(F.flatten(F.collect_list(F.slice("order", F.lit(1), F.size("order") - F.col("needed") + 1))))
-    first_words = written(spark, ordered.agg(rare.alias("rare")), "rare").scalar()
-    shortest = min(r.n for r in ordered.select(F.col("needed").alias("n")).distinct().collect()) if templates else 1
-    probes = (
-        blocks.where(F.size("held") >= int(shortest)).withColumn("probe", F.array_intersect("held", first_words))
-        .select("key", "line", "held", F.explode("probe").alias("word"))
+    prefix = F.slice("order", F.lit(1), (F.size("order") - F.col("needed") + 1).cast("int"))
+    prefixes = written(spark, ordered.select("*", F.explode(prefix).alias("word")), "prefixes")
+    rare = [r.word for r in prefixes.select("word").distinct().collect()]
+    around = F.transform("held", lambda x, i: F.when(
+        x["word"].isin(rare),
+        F.struct("key", x["word"].alias("word"), x["at"].alias("at"), F.slice("held", F.greatest(i - widest + 2, F.lit(1)), 2 * widest - 1).alias("near")),
+    ))
+    probes = scan.select(F.explode(F.array_compact(around)).alias("x")).select("x.*")
+    own = F.filter("near", lambda x: F.array_contains("order", x["word"]) & (F.abs(x["at"] - F.col("at")) < F.col("span")))
+
+    def window(first: Column) -> Column:
+        inside = F.filter("own", lambda x: x["at"].between(first["at"], first["at"] + F.col("span") - 1))
+        return F.struct(
+            first["at"].alias("start"),
+            (F.element_at(inside, -1)["at"] + 1).alias("stop"),
+            F.size(F.array_distinct(F.transform(inside, lambda x: x["word"]))).alias("common"),
+        )
+
+    windows = (
+        probes.join(F.broadcast(prefixes), "word").withColumn("own", own)
+        .where(F.size(F.array_distinct("own.word")) >= F.col("needed"))
+        .select("key", "template", "label", "needed", F.size("order").alias("n"), F.explode(F.transform(F.filter("own", lambda x: x["at"] <= F.col("at")), window)).alias("w"))
+        .where(F.col("w.common") >= F.col("needed"))
+        .select("key", "template", "label", "w.start", "w.stop", (F.col("w.common") / F.col("n")).alias("containment")).distinct()
     )
-    common = F.size(F.array_intersect("held", "order"))
-    matches = (
-        probes.join(prefixes, "word")
-        .where((F.size("held") >= F.col("needed")) & (F.size("order") - F.col("at") >= F.col("needed")))
-        .where(common >= F.col("needed"))
-        .select("key", F.struct("line", "label", (common / F.size("order")).alias("containment")).alias("block"))
+    in_order = Window.partitionBy("key", "template").orderBy("start")
+    apart = F.col("start") >= F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    notices = (
+        windows.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("notice", F.sum("apart").over(in_order))
+        .groupBy("key", "template", "label", "notice")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.max("containment").alias("containment"))
     )
-    by_document = matches.groupBy("key").agg(F.array_sort(F.collect_set("block")).alias("blocks"))
+    block = F.struct("start", (F.col("stop") - F.col("start")).alias("size"), "label", "containment")
+    by_document = notices.groupBy("key").agg(F.array_sort(F.collect_set(block)).alias("blocks"))
     places = [F.col(f"phrases.p{i}") for i in range(len(phrases))]
     labels = [F.when(F.size(p) > 0, label) for p, label in zip(places, phrases.values())]
-    return scan.drop("blocks").join(by_document, "key", "left").select(
+    return scan.drop("held").join(by_document, "key", "left").select(
         "doc_id", "key", "n_words",
         F.array_sort(F.concat(*places)).alias("places"),
         F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))).alias("phrase_labels"),
-        F.coalesce("blocks", F.array().cast("array<struct<line:int,label:string,containment:double>>")).alias("blocks"),
+        F.coalesce("blocks", F.array().cast("array<struct<start:int,size:int,label:string,containment:double>>")).alias("blocks"),
     )

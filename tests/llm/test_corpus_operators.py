@@ -150,25 +150,44 @@ def test_contamination_without_items(spark):
     assert [r.n_hit for r in decontaminate.contamination(spark, docs(spark, [(1, "a b")]), none).collect()] == [0]
 
 
-def test_license_blocks_agree_with_comparing_every_line(spark):
+def test_license_blocks_agree_with_comparing_every_window(spark):
     templates = (("x", "free to use and share by all"), ("y", "all rights are kept by us"))
     rng = np.random.default_rng(5)
     vocabulary = sorted({w for _, t in templates for w in t.split()}) + ["other"]
-    rows = [(i, "\n".join(" ".join(rng.choice(vocabulary, 12)) for _ in range(6))) for i in range(50)] + [(60, None), (61, "")]
+    vocabulary += ["other"] * 30
+    rows = [(i, "\n".join(" ".join(rng.choice(vocabulary, 12)) for _ in range(12))) for i in range(50)] + [(60, None), (61, "")]
     expected = {}
     for i, text in rows:
-        for line, words in enumerate((text or "").split("\n")):
-            for label, t in templates:
-                share = len(set(words.split()) & set(t.split())) / len(set(t.split()))
-                if share >= 0.7:
-                    expected.setdefault(i, set()).add((line, label, round(share, 9)))
+        words = (text or "").split()
+        for label, t in templates:
+            own, last = set(t.split()), None
+            for start in range(len(words)):
+                block = words[start : start + license_scan.window_words(len(t.split()))]
+                share = len(set(block) & own) / len(own)
+                if words[start] in own and share >= 0.7:
+                    stop = start + max(k for k, w in enumerate(block) if w in own) + 1
+                    if last and start < last[1]:
+                        last[1:3] = [max(last[1], stop), max(last[2], share)]
+                    else:
+                        last = [start, stop, share, label]
+                        expected.setdefault(i, []).append(last)
+    expected = {i: {(a, b - a, label, round(share, 9)) for a, b, share, label in found} for i, found in expected.items()}
+    assert len(expected) > 5
     got = license_scan.license_notices(spark, docs(spark, rows), {"to use": "u"}, templates, 0.7).collect()
-    assert {r.doc_id: {(b.line, b.label, round(b.containment, 9)) for b in r.blocks} for r in got if r.blocks} == expected
+    assert {r.doc_id: {(b.start, b.size, b.label, round(b.containment, 9)) for b in r.blocks} for r in got if r.blocks} == expected
     for row in got:
         w = (dict(rows)[row.doc_id] or "").split()
         assert row.places == [i for i in range(len(w)) if w[i : i + 2] == ["to", "use"]]
 
 
+def test_wrapped_notices_are_found_and_scattered_words_are_none(spark):
+    wrapped = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated"
+    apart = " ".join(f"{w} {'filler ' * 40}" for w in ("copyright", "all", "rights", "reserved"))
+    rows = [(1, wrapped), (2, apart), (3, "Copyright (c) 2001 A. Person\nAll rights reserved.")]
+    got = license_scan.license_notices(spark, docs(spark, rows)).collect()
+    assert {r.doc_id: [b.label for b in r.blocks] for r in got} == {1: ["mit"], 2: [], 3: ["all-rights-reserved"]}
+
+
 def test_neighbours_reach_nine_tenths_of_the_exact_ones(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 24)).astype(np.float32)
