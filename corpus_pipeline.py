@@ -44,7 +44,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark passage of a whole window; shorter items prove nothing."""
     found = decontaminate.contamination(spark, docs, read_table(spark, folder, "benchmark"))
-    hit = found.where(F.col("n_hit") >= decontaminate.WINDOW_WORDS).select("key").distinct()
+    whole = F.exists("passages", lambda p: p["size"] >= decontaminate.WINDOW_WORDS)
+    hit = found.where(whole).select("key").distinct()
     keyed = docs.withColumn("key", document_key(F.col("doc_id"), F.col("text")))
     return keyed.join(hit, "key", "left_anti").select(*docs.columns)
 

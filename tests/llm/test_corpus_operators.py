@@ -225,6 +225,13 @@ def test_few_vectors_are_all_found(spark):
     assert [(r["rank"], r.vec_id, r.score) for r in got] == [(1, 1, 0.5), (2, 2, -1.0)]
 
 
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    items = [(1, "common"), (2, " ".join(f"w{i}" for i in range(10)))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table = docs(spark, [(1, "a common word " * 12), (2, f"x {items[1][1]} y")])
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, table, str(tmp_path)).collect()] == [1]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs_in = spark.read.parquet(f"{sf0001}/documents.parquet")
     out = corpus_pipeline.run(spark, sf0001)
