@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.llm.shared import written
 from quotelake.llm.words import blocks, with_text_columns, words
 
 STEMS = (4, 5)  # bytes of a word's start: inflected and compound forms share them
@@ -163,14 +164,20 @@ def fit_on_labels(
 ) -> ToxicityModel:
     """Trains on labelled documents: ``labels`` holds doc_id and toxic (0, 1 or null).
 
-    The driver gets at most ``documents`` texts, chosen by a hash of the ID, and none longer
-    than ``characters``: in a short document the label says more about each sentence.
+    The driver gets the texts of at most ``documents`` IDs. Those with up to ``characters``
+    characters come first, by a hash of the ID: in a short document the label says more about each
+    sentence. Where they are too few, longer ones follow, the shortest first, as long as all
+    together hold no more than ``documents`` times ``characters``.
     """
-    chosen = (
+    labelled = (
         labels.where("toxic is not null and doc_id is not null")
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     )
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, characters))
+    texts = docs.select("doc_id", "text").where(F.length("text") >= 1)
+    sizes = texts.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size"))
+    order = [F.greatest("size", F.lit(characters)), F.xxhash64("doc_id"), F.col("doc_id")]
+    first = written(spark, sizes.join(labelled, "doc_id").orderBy(*order).limit(documents), "training")
+    total = F.sum("size").over(Window.orderBy(*order))
+    chosen = first.withColumn("total", total).where(F.col("total") <= documents * characters).select("doc_id", "toxic")
     rows = sorted(texts.join(F.broadcast(chosen), "doc_id").collect(), key=lambda r: (r.doc_id, r.text))
     return fit([r.text for r in rows], np.array([r.toxic for r in rows]))

@@ -77,6 +77,13 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert all(0 <= r.score < 0.5 and not r.toxic_sentences for r in rows[300:])
 
 
+def test_toxicity_learns_from_long_documents_where_short_ones_lack(spark):
+    rows = [(i, f"plain words number{i} here. " * 3 + f"some {'fine' if i % 4 else 'vile'} thing{i}.") for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.fit_on_labels(spark, docs(spark, rows), labels, documents=120, characters=80)
+    assert len(model.hashes)
+
+
 def test_toxicity_without_toxic_examples_finds_nothing(spark):
     model = toxicity.fit(["some words", "more words"], np.array([0, 0]))
     assert all(r.score < 0.5 for r in toxicity.with_toxicity(docs(spark, ODD), model).collect())
