@@ -14,6 +14,7 @@ from quotelake.llm import (
     line_dedup,
     near_duplicates,
     neighbours,
+    packing,
     quality,
     sentencepiece_codec,
     toxicity,
@@ -148,3 +149,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(spark, vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2048, and their checksum.
+
+    ``vocabulary`` is the path of the token file, by default byte_bpe_50k.tiktoken in TOKENIZER_DIR.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        tokens = file.read()
+    docs = read_table(spark, folder, "documents")
+    return packing.packed_sequences(spark, docs, tokens, ["doc_id"]).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset"
+    )
