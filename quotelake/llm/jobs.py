@@ -159,6 +159,4 @@ def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None =
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         tokens = file.read()
     docs = read_table(spark, folder, "documents")
-    return packing.packed_sequences(spark, docs, tokens, ["doc_id"]).select(
-        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    return packing.packed_sequences(spark, docs, tokens, ["doc_id"], content=F.crc32("tokens")).withColumnRenamed("tokens", "ids_crc32")

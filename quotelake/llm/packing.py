@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,12 +186,14 @@ def packed_sequences(
     text_col: str = "text",
     capacity: int = CAPACITY,
     separator: int = SEPARATOR,
+    content: Column | None = None,
 ) -> DataFrame:
     """Each document's pieces and their places in sequences of at most ``capacity`` tokens.
 
     Returns the columns ``keep`` and piece (from 0), start (the document's tokens before it), length,
-    tokens (little-endian 32-bit numbers), sequence_id and offset. ``vocabulary`` is the content of a
-    file with one base64 token and its rank per line. A null text is empty, and an empty one is its
+    tokens (little-endian 32-bit numbers), sequence_id and offset. Where less than the tokens is
+    needed, ``content`` is an expression of them that takes their place, and only it is shuffled.
+    ``vocabulary`` is the content of a file with one base64 token and its rank per line. A null text is empty, and an empty one is its
     separator alone. A document longer than a sequence is cut so that only its first piece can be
     short. Repeated rows are documents of their own. Strings that name special tokens are ordinary text.
     """
@@ -205,7 +207,8 @@ def packed_sequences(
     places = _places(best_packing(counts), capacity)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = held.select("length", "task", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
-    numbered = pieces.join(before, ["length", "task"]).select(
+    carried = pieces if content is None else pieces.withColumn("tokens", content)
+    numbered = carried.join(before, ["length", "task"]).select(
         *keep, "piece", "start", "length", "tokens", (F.col("before") + F.col("place")).alias("number")
     )
     out = T.StructType([*numbered.schema.fields[:-1], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
