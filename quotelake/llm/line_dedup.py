@@ -1,174 +1,167 @@
 """Removing passages that an earlier document already holds, by winnowed fingerprints of sentences.
 
 A document is its sequence of units that hold a word: lines, cut at the ends of sentences too, so
-a passage is also found where it is set into a paragraph. Two lengths, in words, steer the search:
-every passage of whole units with ``min_words`` or more is found wherever it repeats, and
-fingerprints cover at least ``gram_words``.
-
-1. Each unit starts a *gram*: the shortest run of units with ``gram_words`` words.
-2. Each unit also starts *passages*: the shortest run with ``min_words`` words, and its
-   continuations that the next unit's passages do not cover. The smallest gram hash inside the
-   shortest is the fingerprint of all. Equal passages have equal fingerprints, and neighbouring
-   ones mostly share one, so there are few of them.
-3. Positions are joined on the fingerprints that occur at more than one place.
-4. Around such a place the match is extended both ways: each neighbouring passage that holds
-   the fingerprint is compared as a whole, and counts as repeated if it is equal to one
-   at an earlier place (by document ID, then unit).
-5. The units of all repeated passages go. Overlapping passages form one long run, which reaches
-   to the last unit that is equal.
-
-Every step is a DataFrame operation on one small row per unit. A fingerprint shared by a third
-of all units is first reduced to one row by partial aggregation, so no pairs are ever built.
+a passage is also found where it is set into a paragraph. A passage is a run of units with at
+least ``min_words`` words.
+
+1. *Winnowing.* A window of ``min_words`` words moves over the units. The three neighbouring units with the
+   smallest common hash in each window are a fingerprint (a window of fewer units is one itself).
+   Equal passages have equal windows and so the same fingerprint, and neighbouring windows mostly
+   share theirs. This happens inside each document's row; only the chosen positions leave it.
+2. *Joining positions.* Fingerprints that stand at one position only cannot belong to a repeated
+   passage; they leave here, and so do documents without any other.
+3. *Extending.* Around the other positions the match is extended both ways: from the start of each
+   window to its end, and on to the units that the next window's passages do not end with. The content
+   is compared with the earliest passage (by document ID, then unit) that extends in the same way.
+4. The units of all later passages go. Together these passages reach exactly from the first to the
+   last unit that an earlier text also holds.
+
+A fingerprint or passage shared by a third of all documents is reduced by partial aggregation to its
+earliest place, and each other place meets only that one; places are never paired with each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.shared import document_key, documents_of, written
+from quotelake.llm.shared import documents_of, written
 
 MIN_WORDS = 40
-GRAM_WORDS = 20
-SENTENCE_END = r"(?<=[.!?] |[。！？])"  # between two sentences; the blank stays with the first
-LINE = 1 << 32  # a unit's number is its line's times this, plus its place in the line
-
-
-def _run(units: Column, least: int) -> Column:
-    """Two hashes, words and number of units of the shortest start of ``units`` with ``least`` words."""
-    return F.aggregate(
-        units,
-        F.struct(
-            F.lit(0).cast("long").alias("hash"),
-            F.lit(1).cast("long").alias("check"),
-            F.lit(0).alias("words"),
-            F.lit(0).alias("units"),
-        ),
-        lambda run, unit: F.when(run["words"] >= least, run).otherwise(
-            F.struct(
-                F.xxhash64(run["hash"], unit["hash"]).alias("hash"),
-                F.xxhash64(run["check"], unit["check"]).alias("check"),
-                (run["words"] + unit["words"]).alias("words"),
-                (run["units"] + 1).alias("units"),
-            )
-        ),
-    )
+ENDS = ["\n", ". ", "! ", "? ", "\u3002", "\uff01", "\uff1f"]  # of a unit, which keeps them
+CUT = "\uffff"  # no character of any text
+DOCUMENT = ["code", "doc_id"]
+GRAM = 3  # units in a fingerprint
+PLACE_BITS = 20  # of a fingerprint: they tell its positions apart
 
 
-def _passages(units: Column, least: int) -> Column:
-    """Hashes and units of the shortest start of ``units`` with ``least`` words, and of its
-    continuations that hold fewer than ``least`` words after the first unit."""
-    first = F.get(units, F.lit(0))["words"]
-
-    def longer(run: Column, unit: Column) -> Column:
-        code, check = F.xxhash64(run["hash"], unit["hash"]), F.xxhash64(run["check"], unit["check"])
-        words, size = run["words"] + unit["words"], run["units"] + 1
-        found = F.array(F.struct(code.alias("hash"), check.alias("check"), size.alias("units")))
-        counts = (words >= least) & ((F.size(run["found"]) == 0) | (words - first < least))
-        return F.when(run["words"] - first >= least, run).otherwise(
-            F.struct(
-                code.alias("hash"), check.alias("check"), words.alias("words"), size.alias("units"),
-                F.when(counts, F.concat(run["found"], found)).otherwise(run["found"]).alias("found"),
-            )
-        )
+def _code(text: Column) -> Column:
+    """With the ID, this tells documents apart."""
+    return F.xxhash64(text)
 
-    none = F.array().cast("array<struct<hash:bigint,check:bigint,units:int>>")
-    start = F.struct(
-        F.lit(0).cast("long").alias("hash"), F.lit(1).cast("long").alias("check"),
-        F.lit(0).alias("words"), F.lit(0).alias("units"), none.alias("found"),
-    )
-    return F.aggregate(units, start, longer, lambda run: run["found"])
+
+def _cut(text: Column) -> Column:
+    """All units of a text; put together they are the text."""
+    for end in ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + CUT))
+    return F.split(text, CUT, -1)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once per row, however often a lambda in ``use`` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _number(line: Column, place: Column) -> Column:
-    return line.cast("long") * LINE + place
+def _sketches(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document: for each unit that holds a word its number, its hash, and how many units the
+    passage from it on has; 0 where the text ends before."""
 
+    def unit(text: Column, number: Column) -> Column:
+        bare = F.trim(text, F.lit(" \n"))
+        blanks = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(" "), F.lit("")))
+        words = F.when(bare != "", blanks + 1).otherwise(0)
+        return F.struct(number.alias("number"), F.xxhash64(bare).alias("hash"), words.cast("long").alias("words"))
 
-def units_of(docs: DataFrame) -> DataFrame:
-    """One row per unit that holds a word: doc_id, key, unit (its number), two hashes, words."""
+    full = min_words << 32  # one number counts words above and units below
 
-    def unit(line: Column, text: Column, place: Column) -> Column:
-        return F.struct(
-            _number(line, place).alias("unit"),
-            F.xxhash64(text).alias("hash"),
-            F.xxhash64(F.lit(1), text).alias("check"),
-            F.size(F.split(text, " +")).alias("words"),
-            F.length(text).alias("size"),
+    def reach(words: Column, i: Column, most: int) -> Column:
+        return F.aggregate(
+            F.slice(words, i + 1, most), F.lit(0).cast("long"),
+            lambda seen, words: F.when(seen >= full, seen).otherwise(seen + words * (1 << 32) + 1),
         )
 
-    units = F.transform(
-        F.split("text", "\n", -1),
-        lambda t, i: F.transform(F.split(t, SENTENCE_END, -1), lambda s, k: unit(i, F.trim(s), k)),
-    )
-    return (
-        docs.where(F.col("text").isNotNull())
-        .select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), F.flatten(units).alias("all"))
-        .select("doc_id", "key", F.explode(F.filter("all", lambda x: x["size"] > 0)).alias("x"))
-        .select("doc_id", "key", "x.unit", "x.hash", "x.check", "x.words")
+    def size(words: Column, i: Column) -> Column:
+        near = reach(words, i, min(12, min_words))  # mostly enough
+        found = F.when(near >= full, near).otherwise(reach(words, i, min_words))
+        return F.when(found >= full, found.bitwiseAND((1 << 32) - 1)).otherwise(0).cast("int")
+
+    units = docs.where(F.col("text").isNotNull()).select(
+        _code(F.col("text")).alias("code"), "doc_id", F.filter(F.transform(_cut(F.col("text")), unit), lambda u: u["words"] > 0).alias("units")
     )
+    arrays = units.select(*DOCUMENT, *[F.col(f"units.{c}").alias(c) for c in ("number", "hash", "words")])
+    sizes = _once(F.col("words"), lambda words: F.transform(words, lambda _, i: size(words, i)))
+    return arrays.select(*DOCUMENT, "number", "hash", sizes.alias("size"))
 
 
-def repeated_units(
-    spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS, gram_words: int = GRAM_WORDS
-) -> DataFrame:
-    """Per document key, the numbers of the units in passages that occur earlier."""
-    if not 0 < gram_words <= min_words:
-        raise ValueError("gram_words must be between 1 and min_words")
-    in_doc = Window.partitionBy("key").orderBy("unit")
-    ahead = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)  # the shortest run with min_words
-    before = F.sum("words").over(in_doc) - F.col("words")
-    units = units_of(docs).dropDuplicates(["key", "unit"]).withColumn("before", before)
-    own = F.struct("unit", "hash", "check", "words")
-    runs = units.withColumn("run", F.collect_list(own).over(ahead))
-    after = F.coalesce(F.lead("run").over(Window.partitionBy("key").orderBy("before")), F.slice("run", 1, 0))
-    grams = runs.withColumn("ahead", F.concat(F.array(own), after)).select(
-        "doc_id", "key", "unit", "before",
-        _run(F.col("ahead"), gram_words).alias("gram"),
-        _passages(F.col("ahead"), min_words).alias("runs"),
-        F.transform("ahead", lambda x: x["unit"]).alias("numbers"),
-    )
-    # A gram cut short by the document's end is none.
-    inside = F.filter(
-        "grams", lambda g, i: (i + g["units"] <= F.get("runs", F.lit(0))["units"]) & (g["words"] >= gram_words)
-    )
-    passages = written(
-        spark,
-        grams.withColumn("grams", F.collect_list("gram").over(ahead))
-        .where(F.size("runs") > 0)
-        .select(
-            "doc_id", "key", "unit",
-            F.array_min(F.transform(inside, lambda g: g["hash"])).alias("fingerprint"),
-            "runs",
-            F.slice("numbers", F.lit(1), F.element_at("runs", -1)["units"]).alias("numbers"),
-        ),
-        "passages",
-    )
-    place = F.struct("doc_id", "key", "unit")
-    # The places of a fingerprint's passages differ, or it occurs once only.
-    shared = (
-        passages.groupBy("fingerprint")
-        .agg(F.min(place).alias("low"), F.max(place).alias("high"))
-        .where(F.col("low") != F.col("high"))
-        .select("fingerprint")
-    )
-    near = (
-        passages.join(shared, "fingerprint", "left_semi")
-        .select("doc_id", "key", "unit", "numbers", F.explode("runs").alias("run"))
-        .select(
-            "doc_id", "key", "unit", F.struct("run.hash", "run.check").alias("passage"),
-            F.slice("numbers", F.lit(1), F.col("run.units")).alias("numbers"),
-        )
+def _fingerprints() -> Column:
+    """Each window's smallest gram of units, or null; the last bits are those of its place."""
+    low = (1 << PLACE_BITS) - 1
+
+    def gram(i: Column, units: Column) -> Column:
+        return F.xxhash64(F.slice("hash", i + 1, units)).bitwiseAND(~low).bitwiseOR(i.cast("long").bitwiseAND(low))
+
+    def least(grams: Column, size: Column, i: Column) -> Column:
+        inside = F.array_min(F.slice(grams, i + 1, size - GRAM + 1))
+        return F.when(size >= GRAM, inside).when(size > 0, gram(i, size))
+
+    grams = F.transform("hash", lambda _, i: gram(i, F.lit(GRAM)))
+    return _once(grams, lambda g: F.transform("size", lambda size, i: least(g, size, i)))
+
+
+def joined_positions(sketches: DataFrame) -> DataFrame:
+    """The fingerprints that occur at several positions: mark, code, doc_id."""
+    chosen = F.array_distinct(F.filter(_fingerprints(), lambda f: f.isNotNull()))
+    found = sketches.select(*DOCUMENT, F.explode(chosen).alias("fingerprint"))
+    position = F.struct("doc_id", "code", "fingerprint")
+    mark = F.shiftright("fingerprint", PLACE_BITS).alias("mark")
+    shared = found.groupBy(mark).agg(F.min(position).alias("low"), F.max(position).alias("high")).where("low != high")
+    return found.select(*DOCUMENT, mark).join(shared.select("mark"), "mark", "left_semi")
+
+
+def _passages(sketches: DataFrame) -> DataFrame:
+    """The passages from each unit on: mark (of the fingerprint), content, start and end (units' numbers)."""
+    count = F.size("hash")
+
+    def of_start(fingerprints: Column, size: Column, i: Column) -> Column:
+        following = F.coalesce(F.get("size", i + 1), F.lit(0))
+        longest = F.greatest(size, F.when(following > 0, following).otherwise(count - i))
+        mark = F.shiftright(F.get(fingerprints, i), PLACE_BITS)
+
+        def passage(units: Column) -> Column:
+            run = F.slice("hash", i + 1, units)
+            return F.struct(
+                mark.alias("mark"), F.xxhash64(run).alias("content"), F.xxhash64(F.lit(1), run).alias("check"),
+                F.get("number", i).alias("start"), F.get("number", i + units - 1).alias("end"),
+            )
+
+        return F.when(size > 0, F.transform(F.sequence(size, longest), passage)).otherwise(F.array())
+
+    every = F.flatten(_once(_fingerprints(), lambda f: F.transform("size", lambda size, i: of_start(f, size, i))))
+    return sketches.select(*DOCUMENT, F.explode(every).alias("x")).select(*DOCUMENT, "x.*")
+
+
+def _same_document(a: DataFrame, b: DataFrame) -> Column:
+    return (a["code"] == b["code"]) & a["doc_id"].eqNullSafe(b["doc_id"])
+
+
+def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document (code, doc_id) the runs of units, start to end, in passages that occur earlier."""
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    sketches = written(spark, _sketches(docs, min_words), "sketches")
+    positions = written(spark, joined_positions(sketches), "positions")
+    holders = positions.select(*DOCUMENT).distinct()
+    near = _passages(sketches.join(holders, _same_document(sketches, holders), "left_semi")).join(
+        positions.select("mark").distinct(), "mark", "left_semi"
     )
-    first = near.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = near.join(first.drop("n"), "passage").where(place != F.col("first"))
-    return later.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("numbers"))).alias("repeated"))
+    near = written(spark, near.drop("mark"), "passages")
+    place = F.struct("doc_id", "code", "start")
+    first = near.groupBy("content", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    later = near.join(first.drop("last"), ["content", "check"]).where(place != F.col("first"))
+    in_doc = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
+    reached = F.max("end").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.select(*DOCUMENT, "start", "end", F.when(F.col("start") <= reached, 0).otherwise(1).alias("run"))
+    return runs.withColumn("run", F.sum("run").over(in_doc)).groupBy(*DOCUMENT, "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    ).drop("run")
 
 
 def without_repeated_passages(
     spark: SparkSession,
     docs: DataFrame,
     min_words: int = MIN_WORDS,
-    gram_words: int = GRAM_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -180,25 +173,29 @@ def without_repeated_passages(
     A null text stays null. Rows equal in ID and text are one document and get the same
     text. A null ID sorts first. Passages shorter than ``min_words`` words always stay.
     """
-    keyed = docs.select(
-        F.struct("*").alias("row"), document_key(F.col(id_col), F.col(text_col)).alias("key")
-    )
-    cut = repeated_units(spark, documents_of(docs, id_col, text_col), min_words, gram_words)
-    lines = F.array_sort(F.array_distinct(F.transform("repeated", lambda n: F.floor(n / LINE).cast("int"))))
-    cut = cut.withColumn("lines", lines)
-    text, gone = F.col("row")[text_col], F.col("lines")
-
-    def rest(line: Column, i: Column) -> Column:
-        """The line without its repeated sentences; null if none is left."""
-        left = F.filter(F.split(line, SENTENCE_END, -1), lambda _, k: ~F.array_contains("repeated", _number(i, k)))
-        return F.nullif(F.rtrim(F.array_join(left, "")), F.lit(""))
-
-    kept = F.array_join(
-        F.transform(F.split(text, "\n", -1), lambda t, i: F.when(F.array_contains(gone, i), rest(t, i)).otherwise(t)), "\n"
-    )
-    others = [c for c in docs.columns if c not in (text_col, "removed_lines")]
-    new = {text_col: F.when(gone.isNull(), text).otherwise(kept)}
-    out = [new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns if c in new or c in others]
-    return keyed.join(cut, "key", "left").select(
-        *out, F.coalesce(gone, F.array().cast("array<int>")).alias("removed_lines")
-    )
+    runs = repeated_runs(spark, documents_of(docs, id_col, text_col), min_words)
+    cut = runs.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    keyed = docs.select(F.struct("*").alias("row"), _code(F.col(text_col)).alias("code"), F.col(id_col).alias("doc_id"))
+    text, gone, units = F.col("row")[text_col], F.col("runs"), F.col("units")
+
+    def piece(run: Column, i: Column) -> Column:
+        """What stands between the run before and this one; a line that the run ends also ends here."""
+        first = F.when(i == 0, 0).otherwise(F.get(gone, i - 1)["end"] + 1)
+        left = F.array_join(F.slice(units, first + 1, run["start"] - first), "")
+        open_line = (left != "") & ~F.endswith(left, F.lit("\n")) & F.endswith(F.get(units, run["end"]), F.lit("\n"))
+        return F.when(open_line, F.concat(F.rtrim(left), F.lit("\n"))).otherwise(left)
+
+    last = F.element_at(gone, -1)["end"] + 1
+    rest = F.array_join(F.slice(units, last + 1, F.size(units) - last), "")
+    kept = F.concat(F.array_join(F.transform(gone, piece), ""), rest)
+    kept = F.when(rest == "", F.rtrim(kept, F.lit(" \n"))).otherwise(kept)
+    line = F.transform(gone, lambda r: F.sequence(_line(units, r["start"]), _line(units, r["end"])))
+    new = F.when(gone.isNull(), text).otherwise(kept)
+    out = [new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    split = keyed.join(cut, _same_document(keyed, cut), "left").withColumn("units", F.when(gone.isNotNull(), _cut(text)))
+    return split.select(*out, F.coalesce(F.array_distinct(F.flatten(line)), F.array().cast("array<int>")).alias("removed_lines"))
+
+
+def _line(units: Column, unit: Column) -> Column:
+    """The number of the line that a unit stands in."""
+    return F.size(F.filter(F.slice(units, 1, unit), lambda x: F.endswith(x, F.lit("\n"))))

@@ -31,5 +31,6 @@ def text_key(text: Column) -> Column:
 
 def document_key(doc_id: Column, text: Column) -> Column:
     """128 bits that stand for an (ID, text): rows equal in both count as one document."""
-    ident = F.coalesce(doc_id.cast("string"), F.lit("null"))
-    return F.unhex(F.md5(F.concat(ident, F.when(text.isNull(), "!").otherwise(":"), F.coalesce(text, F.lit("")))))
+    ident = doc_id.cast("string")
+    sized = F.coalesce(F.concat(F.length(ident).cast("string"), F.lit(":"), ident), F.lit("null"))
+    return F.unhex(F.md5(F.concat(sized, F.when(text.isNull(), "!").otherwise(":"), F.coalesce(text, F.lit("")))))

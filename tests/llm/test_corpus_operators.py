@@ -68,7 +68,7 @@ def test_line_dedup_agrees_with_a_search_of_all_passages(spark):
                     if passage in seen:
                         gone.setdefault(i, set()).update(range(start, stop))
                     seen.add(passage)
-    got = line_dedup.without_repeated_passages(spark, docs(spark, rows), min_words=15, gram_words=6).collect()
+    got = line_dedup.without_repeated_passages(spark, docs(spark, rows), min_words=15).collect()
     assert {r.doc_id: set(r.removed_lines) for r in got if r.removed_lines} == gone
     assert len(got) == 60 and got[0].key == "own"
 
