@@ -254,22 +254,36 @@ def add_ema_blocks(
 
 
 def ema_value(
-    name: str, span: float, value: str, spans: dict[str, float], symbol: str = "stock_symbol", row: str = ROW
+    name: str,
+    span: float,
+    value: str,
+    spans: dict[str, float],
+    symbol: str = "stock_symbol",
+    row: str = ROW,
+    resumed: bool = False,
 ) -> Column:
     """The EMA of ``value`` with ``span`` from :func:`add_ema_blocks`, NULL from the first
-    NULL value of the symbol onward (the recursion is broken there)."""
+    NULL value of the symbol onward (the recursion is broken there).
+
+    With ``resumed`` the rows start in mid-history: the average is carried over from the stored
+    state of :func:`ema_states` into the block that begins at row ``block_row``."""
     back = Window.partitionBy(symbol).orderBy(row)
-    gaps = F.sum(F.when(F.col(value).isNull(), 1).otherwise(0)).over(
+    counted = F.col(row) >= F.col("block_row") if resumed else F.lit(True)
+    gaps = F.sum(F.when(F.col(value).isNull() & counted, 1).otherwise(0)).over(
         back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    if resumed:
+        gaps = gaps + F.col("broken").cast("int")
     if span == 1:
         return F.when(gaps == 0, F.col(value))
     size = _ema_sizes(spans)[name]
     _, r = _decay(span)
     head, _ = _ema_columns(name)
     j = (F.col(row) % F.lit(size)).cast("double")
-    block_end = F.when(F.col(row) % F.lit(size) == size - 1, F.col(head))
+    block_end = F.when((F.col(row) % F.lit(size) == size - 1) & counted, F.col(head))
     carry = F.last(block_end, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
+    if resumed:
+        carry = F.coalesce(carry, F.col(name.strip("_")))
     return F.when(gaps == 0, F.col(head) + F.pow(F.lit(r), j + 1) * F.coalesce(carry, F.lit(0.0)))
 
 
@@ -302,9 +316,12 @@ def with_indicators(
     value: str = "close_price",
     symbol: str = "stock_symbol",
     order: str = "date",
+    resumed: bool = False,
 ) -> DataFrame:
     """Silver rows with the six gold indicators, computed over the whole history, untrimmed.
 
+    With ``resumed`` the rows are those of :func:`rows_to_resume`; their first ones only lead in.
+
     The plan has one exchange (by symbol) and three phases of windows: the row position and
     the close-to-close changes in date order; the block sums of the long means and the EMA,
     one sort per block length; then every trailing window and look-back, all in the same
@@ -312,9 +329,10 @@ def with_indicators(
     """
     w = series_window(symbol, order)
     x = F.col(value)
-    df = silver.select(order, symbol, value).withColumns(
+    state = STATE_COLUMNS if resumed else []
+    df = silver.select(order, symbol, value, *state).withColumns(
         {
-            ROW: F.row_number().over(w) - 1,
+            ROW: F.row_number().over(w) - 1 + (F.col("context_row") if resumed else F.lit(0)),
             "daily_return": daily_return(x, w),
             "__delta": price_delta(x, w),
         }
@@ -335,7 +353,8 @@ def with_indicators(
             simple_mean(F.col("__gain"), back, params.rsi_n), simple_mean(F.col("__loss"), back, params.rsi_n)
         ).alias("rsi"),
         (
-            ema_value("__fast", params.fast, value, spans, symbol) - ema_value("__slow", params.slow, value, spans, symbol)
+            ema_value("__fast", params.fast, value, spans, symbol, resumed=resumed)
+            - ema_value("__slow", params.slow, value, spans, symbol, resumed=resumed)
         ).alias("macd"),
     ).select(*GOLD_COLUMNS)
 
@@ -352,3 +371,64 @@ def gold_rows(silver: DataFrame, params: IndicatorParams = DEFAULT_PARAMS) -> Da
     earlier row; a date filter before them would change the results.
     """
     return trim_warmup(with_indicators(silver, params))
+
+
+# ----------------------------------------------------------------------------------------
+# Going on from a stored state.
+#
+# The averages of a block of rows depend on earlier rows only through the value carried into the
+# block. That value is stored per symbol and block, with the place of the rows that the longest
+# mean looks back on. A later run starts at the last block that no change has reached, adds the
+# same numbers in the same order as a run over the whole history, and so gives the same bits.
+# ----------------------------------------------------------------------------------------
+
+STATE_COLUMNS = ["context_row", "block_row", "fast", "slow", "broken"]
+
+
+def can_resume(params: IndicatorParams) -> bool:
+    """Whether both averages use blocks of one size, which the stored state needs."""
+    return params.fast != 1 and params.slow != 1 and _shared_block_size([params.fast, params.slow]) is not None
+
+
+def ema_states(silver: DataFrame, params: IndicatorParams = DEFAULT_PARAMS, resumed: bool = False) -> DataFrame:
+    """One row per symbol and complete block of rows: what the next block takes over.
+
+    stock_symbol; last_date, of the block; context_date and context_row, the first row that later means
+    look back on; block_row, the next block's first; fast and slow, the averages; broken, whether a
+    NULL close came before.
+    """
+    spans = {"__fast": params.fast, "__slow": params.slow}
+    size = _shared_block_size([params.fast, params.slow])
+    w, x = series_window("stock_symbol", "date"), F.col("close_price")
+    before = STATE_COLUMNS if resumed else []
+    first = F.col("context_row") if resumed else F.lit(0)
+    rows = silver.select("date", "stock_symbol", "close_price", *before).withColumn(ROW, F.row_number().over(w) - 1 + first)
+    back = 2 * max(params.long, params.short, params.vol_n, params.rsi_n)
+    counted = F.col(ROW) >= F.col("block_row") if resumed else F.lit(True)
+    gaps = F.count_if(x.isNull() & counted).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumns(
+        {"__gaps": gaps + (F.col("broken").cast("int") if resumed else F.lit(0)), "__context": F.lag("date", back - 1).over(w)}
+    )
+    ends = add_ema_blocks(rows, "close_price", spans).where((F.col(ROW) % size == size - 1) & counted)
+    heads = [F.col(_ema_columns(name)[0]).alias(name.strip("_")) for name in spans]
+    return ends.select(
+        "stock_symbol", F.col("date").alias("last_date"), F.col("__context").alias("context_date"),
+        F.greatest(F.col(ROW) + 1 - back, F.lit(0)).cast("long").alias("context_row"), (F.col(ROW) + 1).cast("long").alias("block_row"),
+        *heads, (F.col("__gaps") > 0).alias("broken"),
+    )
+
+
+def rows_to_resume(silver: DataFrame, changed: DataFrame, states: DataFrame) -> DataFrame:
+    """The silver rows that indicators from each symbol's ``first_date`` on need, with their state.
+
+    ``changed`` has stock_symbol and first_date; a symbol without a state before that date starts
+    from its first row.
+    """
+    known = changed.join(states, "stock_symbol").where("last_date < first_date")
+    latest = known.groupBy("stock_symbol").agg(F.max_by(F.struct("context_date", *STATE_COLUMNS), "block_row").alias("s"))
+    start = changed.join(latest, "stock_symbol", "left").select(
+        "stock_symbol", "first_date", "s.context_date",
+        F.coalesce("s.context_row", F.lit(0)).alias("context_row"), F.coalesce("s.block_row", F.lit(0)).alias("block_row"),
+        "s.fast", "s.slow", F.coalesce("s.broken", F.lit(False)).alias("broken"),
+    )
+    return silver.join(start, "stock_symbol").where("context_date is null or date >= context_date")

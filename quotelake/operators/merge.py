@@ -1,14 +1,15 @@
 """Merging an update set into a keyed table.
 
 Parquet tables have no ``MERGE INTO``: the merged table is computed as a frame (rows whose
-key has no update, plus the updates) and written as a new version.  The anti-join is the
-only shuffle; when the update set is small, adaptive execution turns it into a broadcast
-join at run time from the measured size, and it stays a sort-merge join when it is not.
+key has no update, plus the updates) and written as a new version.  For an update set that is
+already written, an anti-join is the only shuffle; when the set is small, adaptive execution turns it
+into a broadcast join at run time from the measured size, and it stays a sort-merge join when it is
+not.  An update set that is still to be computed is merged in one pass, so it is computed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.schemas import KEY
@@ -24,6 +25,17 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, key: list[str] = KEY) -
     return kept.unionByName(updates.select(*target.columns))
 
 
+def upsert_computed(target: DataFrame, updates: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """The result of :func:`upsert_by_key` for updates that the same plan computes.
+
+    Both sets pass through one window per key, so the updates are neither computed twice nor
+    written before the merge.
+    """
+    old, new = target.withColumn("__new", F.lit(0)), updates.select(*target.columns).withColumn("__new", F.lit(1))
+    newest = F.max("__new").over(Window.partitionBy(*key))
+    return old.unionByName(new).withColumn("__newest", newest).where("__new = __newest").select(*target.columns)
+
+
 def first_registered_names(registry: DataFrame) -> DataFrame:
     """Each registered symbol with the name of its earliest entry, exactly as typed."""
     return registry.groupBy("stock_symbol").agg(

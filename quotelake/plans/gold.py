@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotelake.operators.indicators import DEFAULT_PARAMS, IndicatorParams, gold_rows
-from quotelake.operators.merge import upsert_by_key
+from quotelake.operators.merge import upsert_computed
 from quotelake.schemas import GOLD_SCHEMA, KEY, SILVER_SCHEMA
 from quotelake.sources.store import Commit, TableStore
 
@@ -31,7 +31,7 @@ def refresh_gold_frame(
     params: IndicatorParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """New gold: current rows whose key is not recomputed, plus the recomputed rows."""
-    return upsert_by_key(gold, gold_updates(silver, registry, params), KEY)
+    return upsert_computed(gold, gold_updates(silver, registry, params), KEY)
 
 
 def refresh_gold(
@@ -43,6 +43,5 @@ def refresh_gold(
 ) -> Commit:
     silver = store.read("processed_stock_prices", SILVER_SCHEMA)
     gold = store.read(GOLD, GOLD_SCHEMA)
-    updates = store.staged(f"{GOLD}__updates", gold_updates(silver, registry, params), run_id=run_id, step="gold")
-    new = upsert_by_key(gold, updates, KEY)
+    new = refresh_gold_frame(silver, registry, gold, params)
     return store.write(GOLD, new, run_id=run_id, step="gold", cluster_by=["stock_symbol"], sort_by=KEY[::-1])

@@ -1,35 +1,42 @@
 """Incremental silver and gold refreshes that match a full refresh exactly.
 
-A symbol's silver rows depend on all of its bronze rows (gap filling looks both ways), and
-its gold rows on all of its silver rows (the averages and the EMA look back to the first
-row).  So the unit of recomputation is the symbol: a symbol whose input changed anywhere is
-recomputed over its whole history, and a symbol whose input is unchanged keeps its rows.
-
 Change is found without reading the whole input.  Input tables are stored in parts (bronze
 by calendar year, silver by symbol bucket) and every commit lists the folders of its parts,
-so the parts rewritten since the last refresh are known from metadata alone.  Each refresh
-keeps a fingerprint per symbol and part (row count and an order-independent sum of row
-hashes) of the input it consumed; the next one fingerprints only the rewritten parts and
-recomputes the symbols whose fingerprint there differs, plus symbols newly registered.
-Without a previous refresh every registered symbol counts as changed: the full refresh.
-
-The outputs are stored in symbol buckets, so a refresh that touches a few symbols rewrites
-only their buckets and leaves the other files in place.  The fingerprints leave out the
-ingestion time, so a load that only fetched the same bars again changes nothing here.  Gold
-also remembers its indicator parameters: other parameters recompute every symbol.
+so the parts rewritten since the last refresh are known from metadata alone.  The outputs are
+stored in symbol buckets, so a refresh that touches a few symbols rewrites only their buckets and
+leaves the other files in place.
+
+*Silver.*  A symbol's silver rows depend on all of its bronze rows (gap filling looks both ways), so a
+symbol whose bronze changed is cleaned over its whole history.  Each refresh keeps a fingerprint
+per symbol and part (row count and an order-independent sum of row hashes) of the bronze it
+consumed; the next one fingerprints only the rewritten parts and recomputes the symbols whose
+fingerprint there differs, plus symbols newly registered.  The fingerprints leave out the
+ingestion time, so a load that only fetched the same bars again changes nothing here.
+
+*Gold.*  Indicators look back only.  The rewritten parts of silver are compared with what the last
+refresh read, which gives the first date on which a symbol has a new or another close.  Gold is
+recomputed from that date on: the averages behind MACD are carried over from the state stored at the
+last refresh, and the other windows need a few hundred rows before it.  Other indicator
+parameters recompute every symbol from its first row, as does a first refresh.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators.clean import clean_bronze, dedupe_keep_last
-from quotelake.operators.indicators import DEFAULT_PARAMS, IndicatorParams, gold_rows
-from quotelake.operators.merge import upsert_by_key
+from quotelake.operators.indicators import (
+    DEFAULT_PARAMS,
+    IndicatorParams,
+    can_resume,
+    ema_states,
+    rows_to_resume,
+    trim_warmup,
+    with_indicators,
+)
+from quotelake.operators.merge import upsert_computed
 from quotelake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, KEY, SILVER_SCHEMA
 from quotelake.sources.store import WHOLE, Commit, TableStore, read_parts
 
@@ -45,6 +52,18 @@ FINGERPRINT_SCHEMA = T.StructType(
         T.StructField("digest", T.DecimalType(38, 0)),
     ]
 )
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("stock_symbol", T.StringType()),
+        T.StructField("last_date", T.DateType()),
+        T.StructField("context_date", T.DateType()),
+        T.StructField("context_row", T.LongType()),
+        T.StructField("block_row", T.LongType()),
+        T.StructField("fast", T.DoubleType()),
+        T.StructField("slow", T.DoubleType()),
+        T.StructField("broken", T.BooleanType()),
+    ]
+)
 SYMBOLS_SCHEMA = T.StructType([T.StructField("stock_symbol", T.StringType())])
 PARTS_SCHEMA = T.StructType([T.StructField("part", T.StringType())])
 
@@ -80,49 +99,47 @@ def fingerprints(df: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _refresh_by_symbol(
-    store: TableStore,
-    table: str,
-    schema: T.StructType,
-    source: str,
-    source_schema: T.StructType,
-    registry: DataFrame,
-    recompute: Callable[[DataFrame], DataFrame],
-    compared: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    settings: str = "",
-    *,
-    run_id: str | None,
-    step: str,
-) -> Commit:
-    """Recomputes ``table`` for the registered symbols whose ``source`` rows changed.
+def _write_buckets(store: TableStore, table: str, schema: T.StructType, updates: DataFrame, touched: list[str], **commit) -> Commit:
+    """Merges ``updates`` into the touched buckets; a table stored whole is laid out in buckets."""
+    prev = store.current(table)
+    whole = prev is None or WHOLE in prev.parts
+    old = store.read(table, schema) if whole else store.read_parts_of(table, touched, schema)
+    merged = upsert_computed(old, updates, KEY).withColumn(BUCKET, bucket_of())
+    return store.write_parts(
+        table, merged, BUCKET, all_buckets() if whole else touched, sort_by=BY_SYMBOL, replace_all=whole, **commit
+    )
+
+
+def _buckets_of(symbols: DataFrame) -> list[str]:
+    return sorted(r[0] for r in symbols.select(bucket_of()).distinct().collect())
+
+
+def _rewritten(now: dict[str, str], seen: dict[str, str]) -> list[str]:
+    """The parts that differ between two versions of a table."""
+    return sorted(k for k in set(now) | set(seen) if now.get(k) != seen.get(k))
 
-    ``compared`` gives the part of the source that matters; with other ``settings`` than those
-    of the last refresh every registered symbol is recomputed.
-    """
-    spark = store.spark
+
+def _parts(spark, parts: dict[str, str], chosen: list[str], schema: T.StructType) -> DataFrame:
+    return read_parts(spark, {k: parts[k] for k in chosen if k in parts}, schema)
+
+
+def refresh_silver_incremental(store: TableStore, registry: DataFrame, *, run_id: str | None = None) -> Commit:
+    """Silver refresh that recomputes only registered symbols whose bronze changed."""
+    spark, table, source, step = store.spark, "processed_stock_prices", "raw_stock_data", "silver"
     state, registered_state = f"{table}__sources", f"{table}__registered"
     src = store.current(source)
     src_parts = dict(src.parts) if src is not None else {}
     seen = store.current(state)
-    if seen is not None and (seen.extra or {}).get("settings", "") != settings:
-        seen = None
-    seen_parts = (seen.extra or {}).get("source_parts") if seen is not None else None
-    if seen_parts is None:
-        rewritten = sorted(src_parts)
-    else:
-        rewritten = sorted(k for k in set(src_parts) | set(seen_parts) if src_parts.get(k) != seen_parts.get(k))
+    rewritten = _rewritten(src_parts, seen.extra["source_parts"] if seen is not None else {})
 
     registered = registry.select("stock_symbol").distinct()
-    present = {k: src_parts[k] for k in rewritten if k in src_parts}
-    fresh_rows = read_parts(spark, present, source_schema) if present else spark.createDataFrame([], source_schema)
-    fresh = fingerprints(
-        compared(fresh_rows.join(registered, "stock_symbol", "left_semi")).withColumn("part", part_of(src)),
-        ["stock_symbol", "part"],
-    )
-    fresh = store.staged(f"{table}__fresh", fresh.select(*FINGERPRINT_SCHEMA.fieldNames()), step=step)
+    rows = _parts(spark, src_parts, rewritten, BRONZE_SCHEMA).join(registered, "stock_symbol", "left_semi")
+    compared = dedupe_keep_last(rows).drop("data_ingestion_timestamp").withColumn("part", part_of(src))
+    fresh = fingerprints(compared, ["stock_symbol", "part"]).select(*FINGERPRINT_SCHEMA.fieldNames())
+    fresh = store.staged(f"{table}__fresh", fresh, step=step)
     if seen is None:
         # No earlier refresh: every registered symbol is recomputed.
-        changed = registered.withColumn(BUCKET, bucket_of())
+        changed = registered
         pending = f"{table}__fresh"
         touched = all_buckets()
     else:
@@ -137,53 +154,26 @@ def _refresh_by_symbol(
             .unionByName(registered.join(store.read(registered_state, SYMBOLS_SCHEMA), "stock_symbol", "left_anti"))
             .join(registered, "stock_symbol", "left_semi")
             .distinct()
-            .withColumn(BUCKET, bucket_of())
         )
         changed = store.staged(f"{table}__changed", changed, step=step)
         pending = f"{table}__pending"
         store.write(pending, stored.join(rewritten_parts, "part", "left_anti").unionByName(fresh), step=step)
-        touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
+        touched = _buckets_of(changed)
 
-    inputs = store.read(source, source_schema).join(changed.select("stock_symbol"), "stock_symbol", "left_semi")
-    updates = store.staged(f"{table}__updates", recompute(inputs), step=step)
-
-    prev = store.current(table)
-    if prev is None or WHOLE in prev.parts:
-        # First incremental run over a table stored whole: lay every bucket out.
-        merged = upsert_by_key(store.read(table, schema), updates, KEY).withColumn(BUCKET, bucket_of())
-        commit = store.write_parts(
-            table, merged, BUCKET, all_buckets(), run_id=run_id, step=step, sort_by=BY_SYMBOL, replace_all=True
-        )
-    else:
-        old = store.read_parts_of(table, touched, schema)
-        merged = upsert_by_key(old, updates, KEY).withColumn(BUCKET, bucket_of())
-        commit = store.write_parts(table, merged, BUCKET, touched, run_id=run_id, step=step, sort_by=BY_SYMBOL)
+    inputs = store.read(source, BRONZE_SCHEMA).join(changed, "stock_symbol", "left_semi")
+    commit = _write_buckets(store, table, SILVER_SCHEMA, clean_bronze(inputs), touched, run_id=run_id, step=step)
     # The state is committed after the table: a stop in between only repeats work.
     store.write(registered_state, registered, run_id=run_id, step=step)
-    store.adopt(
-        state,
-        store.current(pending).parts[WHOLE],
-        run_id=run_id,
-        step=step,
-        extra={"source_parts": src_parts, "settings": settings},
-    )
+    pending_path = store.current(pending).parts[WHOLE]
+    store.adopt(state, pending_path, run_id=run_id, step=step, extra={"source_parts": src_parts})
     return commit
 
 
-def refresh_silver_incremental(store: TableStore, registry: DataFrame, *, run_id: str | None = None) -> Commit:
-    """Silver refresh that recomputes only registered symbols whose bronze changed."""
-    return _refresh_by_symbol(
-        store,
-        "processed_stock_prices",
-        SILVER_SCHEMA,
-        "raw_stock_data",
-        BRONZE_SCHEMA,
-        registry,
-        clean_bronze,
-        lambda bronze: dedupe_keep_last(bronze).drop("data_ingestion_timestamp"),
-        run_id=run_id,
-        step="silver",
-    )
+def first_changed_dates(silver: DataFrame, before: DataFrame) -> DataFrame:
+    """Per symbol (stock_symbol, first_date) the earliest date that is new or has another close."""
+    old = before.select("date", "stock_symbol", F.struct("close_price").alias("old"))
+    differs = F.col("old").isNull() | ~F.col("close_price").eqNullSafe(F.col("old.close_price"))
+    return silver.join(old, KEY, "left").where(differs).groupBy("stock_symbol").agg(F.min("date").alias("first_date"))
 
 
 def refresh_gold_incremental(
@@ -193,16 +183,39 @@ def refresh_gold_incremental(
     *,
     run_id: str | None = None,
 ) -> Commit:
-    """Gold refresh that recomputes only registered symbols whose silver changed."""
-    return _refresh_by_symbol(
-        store,
-        "stock_analytics",
-        GOLD_SCHEMA,
-        "processed_stock_prices",
-        SILVER_SCHEMA,
-        registry,
-        lambda s: gold_rows(s, params),
-        settings=repr(params),
-        run_id=run_id,
-        step="gold",
-    )
+    """Gold refresh that recomputes each registered symbol from its first changed date on."""
+    spark, table, source, step = store.spark, "stock_analytics", "processed_stock_prices", "gold"
+    state, registered_state = f"{table}__averages", f"{table}__registered"
+    src = store.current(source)
+    src_parts = dict(src.parts) if src is not None else {}
+    seen = store.current(state)
+    if seen is not None and seen.extra["settings"] != repr(params):
+        seen = None
+    registered = registry.select("stock_symbol").distinct()
+    silver = store.read(source, SILVER_SCHEMA)
+    start = F.lit("0001-01-01").cast("date").alias("first_date")
+    if seen is None:
+        changed, states, touched = registered.select("stock_symbol", start), spark.createDataFrame([], STATE_SCHEMA), all_buckets()
+    else:
+        seen_parts, states = seen.extra["source_parts"], store.read(state, STATE_SCHEMA)
+        rewritten = _rewritten(src_parts, seen_parts)
+        now, before = (_parts(spark, parts, rewritten, SILVER_SCHEMA) for parts in (src_parts, seen_parts))
+        new = registered.join(store.read(registered_state, SYMBOLS_SCHEMA), "stock_symbol", "left_anti")
+        dates = first_changed_dates(now, before).join(registered, "stock_symbol", "left_semi").unionByName(new.select("stock_symbol", start))
+        changed = store.staged(f"{table}__changed", dates.groupBy("stock_symbol").agg(F.min("first_date").alias("first_date")), step=step)
+        touched = _buckets_of(changed)
+        if WHOLE not in src_parts:
+            silver = _parts(spark, src_parts, touched, SILVER_SCHEMA)
+
+    rows = rows_to_resume(silver, changed, states if can_resume(params) else states.limit(0))
+    gold = trim_warmup(with_indicators(rows, params, resumed=True)).join(changed, "stock_symbol").where("date >= first_date")
+    commit = _write_buckets(store, table, GOLD_SCHEMA, gold.drop("first_date"), touched, run_id=run_id, step=step)
+    # The state is committed after the table: a stop in between only repeats work.
+    kept = states.join(changed, "stock_symbol", "left").where("first_date is null or last_date < first_date").select(*states.columns)
+    later = ema_states(rows, params, resumed=True) if can_resume(params) else states.limit(0)
+    made = kept.unionByName(later).dropDuplicates(["stock_symbol", "block_row"])
+    store.write(f"{state}__pending", made.select(*STATE_SCHEMA.fieldNames()), step=step)
+    store.write(registered_state, registered, run_id=run_id, step=step)
+    pending_path = store.current(f"{state}__pending").parts[WHOLE]
+    store.adopt(state, pending_path, run_id=run_id, step=step, extra={"source_parts": src_parts, "settings": repr(params)})
+    return commit

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotelake.operators.clean import clean_bronze
-from quotelake.operators.merge import upsert_by_key
+from quotelake.operators.merge import upsert_computed
 from quotelake.schemas import BRONZE_SCHEMA, KEY, SILVER_SCHEMA
 from quotelake.sources.store import Commit, TableStore
 
@@ -25,15 +25,13 @@ def silver_updates(bronze: DataFrame, registry: DataFrame) -> DataFrame:
 def refresh_silver_frame(bronze: DataFrame, registry: DataFrame, silver: DataFrame) -> DataFrame:
     """New silver: current rows whose key is not recomputed, plus the recomputed rows.
     Dropped symbols keep their rows."""
-    return upsert_by_key(silver, silver_updates(bronze, registry), KEY)
+    return upsert_computed(silver, silver_updates(bronze, registry), KEY)
 
 
 def refresh_silver(store: TableStore, registry: DataFrame, *, run_id: str | None = None) -> Commit:
     """Writes the refreshed silver as a new version, clustered by symbol, sorted by date."""
     bronze = store.read("raw_stock_data", BRONZE_SCHEMA)
     silver = store.read(SILVER, SILVER_SCHEMA)
-    updates = store.staged(f"{SILVER}__updates", silver_updates(bronze, registry), run_id=run_id, step="silver")
-    new = upsert_by_key(silver, updates, KEY)
     return store.write(
-        SILVER, new, run_id=run_id, step="silver", cluster_by=["stock_symbol"], sort_by=KEY[::-1]
+        SILVER, refresh_silver_frame(bronze, registry, silver), run_id=run_id, step="silver", cluster_by=["stock_symbol"], sort_by=KEY[::-1]
     )
