@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.jobs.common import LAYER_INPUTS, seeded_store, table
-from quotelake.operators import analysis
+from quotelake.operators import analysis, studies
+from quotelake.operators.quality import corporate_action_days
 from quotelake.operators.vendor_files import landed_rows
 from quotelake.plans.bronze import BRONZE, load_bronze
 from quotelake.schemas import BRONZE_SCHEMA
@@ -38,6 +39,23 @@ def risk_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.risk_report(table(spark, folder, "processed_stock_prices"))
 
 
+def trend_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """What each golden cross earned until the next death cross."""
+    return studies.signal_backtest(table(spark, folder, "processed_stock_prices"))
+
+
+def country_indexes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily price index and breadth of each country's banks."""
+    splits = corporate_action_days(table(spark, folder, "vendor_bars"))
+    returns = studies.split_free_returns(table(spark, folder, "processed_stock_prices"), splits)
+    return studies.sector_index(returns, table(spark, folder, "stocks"))
+
+
+def faulty_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Single prices in bronze that are far from their neighbours."""
+    return studies.suspect_prices(table(spark, folder, "raw_stock_data"))
+
+
 def bronze_after_vendor_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after loading files in the vendor's own text form."""
     store = seeded_store(spark, folder, "vendor-files", [BRONZE])

@@ -20,6 +20,7 @@ from quotelake.operators.clean import (
 )
 from quotelake.operators.indicators import DEFAULT_PARAMS, IndicatorParams
 from quotelake.operators.merge import upsert_by_key
+from quotelake.plans.bronze import load_bronze, load_bronze_by_year
 from quotelake.plans.dimension import (
     STOCKS,
     dimension_attributes,
@@ -108,20 +109,47 @@ def silver_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_after_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver after a first incremental refresh, which has no earlier state to go on from."""
     store = seeded_store(spark, folder, "silver-incremental", ["raw_stock_data", SILVER])
     refresh_silver_incremental(store, table(spark, folder, "ticker_registry"))
     return store.read(SILVER, SILVER_SCHEMA)
 
 
+def gold_after_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after a first incremental refresh, which has no earlier state to go on from."""
+    store = seeded_store(spark, folder, "gold-incremental", [SILVER, GOLD])
+    refresh_gold_incremental(store, table(spark, folder, "ticker_registry"))
+    return store.read(GOLD, GOLD_SCHEMA)
+
+
 def gold_after_refresh(spark: SparkSession, folder: str, params: IndicatorParams = DEFAULT_PARAMS) -> DataFrame:
     store = seeded_store(spark, folder, "gold", [SILVER, GOLD])
     refresh_gold(store, table(spark, folder, "ticker_registry"), params)
     return store.read(GOLD, GOLD_SCHEMA)
 
 
-def gold_after_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    store = seeded_store(spark, folder, "gold-incremental", [SILVER, GOLD])
-    refresh_gold_incremental(store, table(spark, folder, "ticker_registry"))
+def gold_after_second_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after two days: a first refresh of silver and gold, then a day with newly landed bars,
+    on which gold is recomputed from each symbol's first changed date only."""
+    store = seeded_store(spark, folder, "second-day", ["raw_stock_data", SILVER, GOLD])
+    registry = table(spark, folder, "ticker_registry")
+    refresh_silver_incremental(store, registry)
+    refresh_gold_incremental(store, registry)
+    load_bronze_by_year(store, table(spark, folder, "vendor_bars"), registry, RUN_TS)
+    refresh_silver_incremental(store, registry)
+    refresh_gold_incremental(store, registry)
+    return store.read(GOLD, GOLD_SCHEMA)
+
+
+def gold_after_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after late corrections and missed deliveries were brought into bronze and silver.
+
+    Rejected symbols are reported in the store's ``quarantine`` table."""
+    store = seeded_store(spark, folder, "late-corrections", ["raw_stock_data", SILVER, GOLD])
+    registry = table(spark, folder, "ticker_registry")
+    load_bronze(store, table(spark, folder, "vendor_bars"), registry, RUN_TS, late_rows=True)
+    refresh_silver(store, registry)
+    refresh_gold(store, registry)
     return store.read(GOLD, GOLD_SCHEMA)
 
 
@@ -311,6 +339,22 @@ def publish_status_sql(relations: dict[str, str]) -> str:
     return "\nUNION ALL ".join(rows)
 
 
+GOLD_SECOND_DAY_SQL = (
+    "WITH s0 AS ("
+    + silver_refresh_sql()
+    + "),\ng0 AS ("
+    + gold_refresh_sql("s0")
+    + "),\nnb AS (WITH "
+    + bronze_batch_sql()
+    + "\n"
+    + upsert_sql("raw_stock_data", "batch")
+    + "),\ns1 AS ("
+    + silver_refresh_sql("nb", "s0")
+    + ")\n"
+    + gold_refresh_sql("s1", "g0").replace("WITH gu AS", "SELECT * FROM (WITH gu AS", 1)
+    + ")"
+)
+
 PUBLISH_LAKE_SQL = publish_status_sql({n: n for n in _FOLDERS})
 
 REFRESH_ALL_SQL = (

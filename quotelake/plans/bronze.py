@@ -109,10 +109,15 @@ def load_bronze(
     *,
     run_id: str | None = None,
     full_reload: bool = False,
+    late_rows: bool = False,
 ) -> BronzeLoad:
-    """Incremental (or, with ``full_reload``, first) load of bronze; writes a new version."""
+    """Incremental (or, with ``full_reload``, first) load of bronze; writes a new version.
+
+    With ``late_rows`` every symbol is loaded from ``default_start``, not from its latest stored date,
+    so late corrections and missed deliveries replace or complete the stored rows.
+    """
     current = None if full_reload else store.read(BRONZE, BRONZE_SCHEMA)
-    batch = plan_batch(vendor, registry, current, run_ts, default_start)
+    batch = plan_batch(vendor, registry, None if late_rows else current, run_ts, default_start)
     rows, quarantined = _stage_batch(store, batch, run_id)
     new_bronze = rows if full_reload else upsert_by_key(current, rows, KEY)
     commit = store.write(BRONZE, new_bronze, run_id=run_id, step="bronze")

@@ -65,6 +65,34 @@ def test_incremental_gold_matches_full(spark, sf001):
     assert rows(inc.read("stock_analytics", GOLD_SCHEMA)) == rows(full.read("stock_analytics", GOLD_SCHEMA))
 
 
+def test_gold_goes_on_from_the_first_changed_date(spark, sf0001):
+    """Stored averages are used, earlier rows stay, and the result is that of a full refresh to the last bit."""
+    from quotelake.plans.gold import refresh_gold
+
+    registry = read_table(spark, sf0001, "ticker_registry")
+    silver = read_table(spark, sf0001, "processed_stock_prices").join(registry.select("stock_symbol"), "stock_symbol", "left_semi")
+    symbol = silver.groupBy("stock_symbol").count().orderBy(F.desc("count"), "stock_symbol").first().stock_symbol
+    days = [r.date for r in silver.where(F.col("stock_symbol") == symbol).orderBy("date").collect()]
+    assert len(days) > 1200  # several blocks of stored averages
+    own = F.col("stock_symbol") == symbol
+    first = silver.where(~own | (F.col("date") < days[-3])).select(*SILVER_SCHEMA.fieldNames())
+    corrected = F.when(own & (F.col("date") == days[-40]), F.col("close_price") + 1).otherwise(F.col("close_price"))
+    stores = [seeded_store(spark, sf0001, f"tail-{i}", ["stock_analytics"]) for i in range(2)]
+    for day, table in enumerate((first, silver.select(*SILVER_SCHEMA.fieldNames()), silver.select(*SILVER_SCHEMA.fieldNames()).withColumn("close_price", corrected))):
+        for store in stores:
+            store.write("processed_stock_prices", table)
+        refresh_gold_incremental(stores[0], registry)
+        refresh_gold(stores[1], registry)
+        one, two = (rows(s.read("stock_analytics", GOLD_SCHEMA)) for s in stores)
+        assert one == two
+        if day:
+            changed = stores[0].read("stock_analytics__changed").collect()
+            assert [tuple(r) for r in changed] == [(symbol, days[-3] if day == 1 else days[-40])]
+    parts = stores[0].current("stock_analytics").parts
+    refresh_gold_incremental(stores[0], registry)  # nothing new: no part is rewritten
+    assert stores[0].current("stock_analytics").parts == parts
+
+
 def test_initialize_creates_missing_tables_only(spark, sf001):
     store = seeded_store(spark, sf001, "init", ["stocks"])
     out = {r.table_name: (r.column_names, r.row_count) for r in initialize_layers(store).collect()}
