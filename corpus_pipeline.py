@@ -20,45 +20,55 @@ from quotelake.sources.tables import read_table
 TOXIC_SCORE = 0.5
 
 
+def _found(docs: DataFrame, result: DataFrame, names: list[str]) -> DataFrame:
+    """The rows of ``docs``, as the struct ``row``, with the columns ``names`` that an operator gave
+    their document. Operators get the ID and the text alone, so no column of ``docs`` can clash."""
+    keyed = docs.select(F.struct("*").alias("row"), document_key(F.col("doc_id"), F.col("text")).alias("key"))
+    return keyed.join(result.select("key", *names), "key", "left")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, does not reject."""
     model = toxicity.fit_on_labels(spark, docs, read_table(spark, folder, "labels"))
-    return toxicity.with_toxicity(docs, model).where(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    judged = toxicity.with_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
+    return judged.where(F.col("score") < TOXIC_SCORE).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages that an earlier one holds; n_chars follows the text."""
-    kept = line_dedup.without_repeated_passages(spark, docs)
-    changed = F.when(F.size("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", changed).select(*docs.columns)
+    """All documents, without passages that an earlier one holds; n_chars, if there, follows the text."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    kept = line_dedup.without_repeated_passages(spark, rows)
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.size("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest ID of each class of near-duplicates."""
-    classes = near_duplicates.near_duplicate_classes(spark, docs)
-    kept = classes.where("first").select("key")
-    keyed = docs.withColumn("key", document_key(F.col("doc_id"), F.col("text")))
-    return keyed.join(kept, "key").dropDuplicates(["key"]).select(*docs.columns)
+    classes = near_duplicates.near_duplicate_classes(spark, docs.select("doc_id", "text"))
+    kept = _found(docs, classes.where("first"), ["first"]).where("first")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark passage of a whole window; shorter items prove nothing."""
-    found = decontaminate.contamination(spark, docs, read_table(spark, folder, "benchmark"))
+    found = decontaminate.contamination(spark, docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
     whole = F.exists("passages", lambda p: p["size"] >= decontaminate.WINDOW_WORDS)
-    hit = found.where(whole).select("key").distinct()
-    keyed = docs.withColumn("key", document_key(F.col("doc_id"), F.col("text")))
-    return keyed.join(hit, "key", "left_anti").select(*docs.columns)
+    hit = found.groupBy("key").agg(F.max(whole).alias("hit"))
+    return _found(docs, hit, ["hit"]).where(~F.coalesce("hit", F.lit(False))).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's SentencePiece IDs and the text they decode to.
+    """All documents with their SentencePiece IDs (``tokens``), how many these are, and the text they
+    decode to; columns of the input with these three names are replaced.
 
     The model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = sentencepiece_codec.load_model(file.read())
-    made = sentencepiece_codec.with_tokens(docs, model, keep=["doc_id", "lang", "source"])
-    return made.withColumn("n_tokens", F.size("tokens").cast("long"))
+    kept = [c for c in docs.columns if c != "text"]
+    return sentencepiece_codec.with_tokens(docs, model, keep=kept).withColumn("n_tokens", F.size("tokens").cast("long"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
