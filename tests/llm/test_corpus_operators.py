@@ -237,3 +237,19 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     out = corpus_pipeline.run(spark, sf0001)
     assert 0 < out.count() < docs_in.count()
     assert out.where("n_tokens is null").count() == 0
+
+
+def test_pipeline_stages_keep_clashing_columns(spark, tmp_path):
+    rng = np.random.default_rng(10)
+    names = ["score", "key", "removed_lines", "toxic_sentences", "row", "hit", "first", "runs", "code"]
+    texts = [" ".join(sentence(rng, 12) + "." for _ in range(6)) for _ in range(8)] + [None, ""]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    spark.createDataFrame([(1, "w " * 12)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(8)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    want = list(map(tuple, table.collect()))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, table, str(tmp_path))
+        assert out.columns == table.columns, name
+        assert sorted(map(tuple, out.collect()), key=lambda r: r[0]) == sorted(want, key=lambda r: r[0]), name
+    last = corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path))
+    assert sorted(r.runs for r in last.collect()) == sorted(f"runs{i}" for i in range(10))
