@@ -57,10 +57,12 @@ def faulty_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_after_vendor_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after loading files in the vendor's own text form."""
+    """Bronze after loading files in the vendor's own text form.
+
+    Refused symbols are reported by file in the store's ``quarantine`` table, with the columns they lack."""
     store = seeded_store(spark, folder, "vendor-files", [BRONZE])
     parsed = new_run_folder(spark, "parsed-files")  # the load reads the rows several times
-    landed_rows(table(spark, folder, "vendor_files")).drop("lacks").write.parquet(parsed)
+    landed_rows(table(spark, folder, "vendor_files")).write.parquet(parsed)
     load_bronze(store, spark.read.parquet(parsed), table(spark, folder, "ticker_registry"), FILES_RUN_TS)
     return store.read(BRONZE, BRONZE_SCHEMA)
 

@@ -80,7 +80,8 @@ def isolate_bad_symbols(dated: DataFrame, symbol: str = "symbol") -> Isolation:
     """One unreadable date rejects the symbol's whole batch.
 
     ``dated`` carries ``trading_date`` (see :func:`with_trading_date`).  The rejected set is
-    a per-symbol aggregate, so a heavily redelivered symbol never lands in one task.
+    a per-symbol aggregate, so a heavily redelivered symbol never lands in one task.  Where the
+    column ``lacks`` lists columns that a row's file should have but has not, the reason names them.
     """
     bad = F.col("trading_date").isNull()
     summary = dated.groupBy(symbol).agg(
@@ -90,9 +91,10 @@ def isolate_bad_symbols(dated: DataFrame, symbol: str = "symbol") -> Isolation:
     summary = summary.withColumn("accepted", F.col("bad_rows") == 0)
     rejected = dated.where(bad).select(symbol).distinct()
     accepted = dated.join(rejected, symbol, "left_anti")
-    quarantined = dated.join(rejected, symbol, "left_semi").withColumn(
-        "reason", F.when(bad, "unreadable_date").otherwise("symbol_rejected")
-    )
+    reason = F.when(bad, "unreadable_date").otherwise("symbol_rejected")
+    if "lacks" in dated.columns:
+        reason = F.when(F.size("lacks") > 0, F.concat(F.lit("missing_column: "), F.array_join("lacks", ", "))).otherwise(reason)
+    quarantined = dated.join(rejected, symbol, "left_semi").withColumn("reason", reason)
     return Isolation(accepted, quarantined, summary)
 
 

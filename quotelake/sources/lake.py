@@ -6,7 +6,8 @@ it. The root is any URI Spark writes (``file://``, ``hdfs://``, ``s3a://``).
 
 A new copy is finished beside the table under a hidden name and then takes its place by two
 renames; an empty table never replaces an earlier copy. If a run stops between the renames,
-the next export or :func:`read_lake` completes the swap. Replaced copies stay, hidden.
+the next export completes the swap; until then :func:`read_lake` reads the finished copy where it
+stands. Readers never move anything. Replaced copies stay, hidden.
 
 Dashboards that open one ``data.parquet`` per table with text dates get that layout from
 :func:`export_compatible`, or for all tables from ``publish_lake(..., single_files=True)``.
@@ -62,14 +63,21 @@ def _swap_in(spark: SparkSession, root: str, folder: str, table: str, fresh: str
         raise RuntimeError(f"could not move the new copy to {target}")
 
 
+def _finished_copy(spark: SparkSession, root: str, folder: str, table: str) -> str | None:
+    """The newest complete copy that waits beside the table."""
+    names = [n for n in fs.list_names(spark, f"{root.rstrip('/')}/{folder}") if n.startswith(f"_new-{table}-")]
+    paths = [lake_table_dir(root, folder, n) for n in sorted(names)]
+    complete = [p for p in paths if fs.exists(spark, f"{p}/{RECORD}")]
+    return complete[-1] if complete else None
+
+
 def finish_swap(spark: SparkSession, root: str, folder: str, table: str) -> None:
     """Puts a complete new copy in place where a run stopped after moving the old one away."""
     if fs.exists(spark, lake_table_dir(root, folder, table)):
         return
-    names = [n for n in fs.list_names(spark, f"{root.rstrip('/')}/{folder}") if n.startswith(f"_new-{table}-")]
-    complete = [n for n in names if fs.exists(spark, f"{lake_table_dir(root, folder, n)}/{RECORD}")]
-    if complete:
-        _swap_in(spark, root, folder, table, lake_table_dir(root, folder, max(complete)))
+    fresh = _finished_copy(spark, root, folder, table)
+    if fresh is not None:
+        _swap_in(spark, root, folder, table, fresh)
 
 
 def _replace(df: DataFrame, root: str, folder: str, table: str, run_id: str | None, single_file: bool) -> ExportResult:
@@ -196,8 +204,9 @@ def read_lake(
 ) -> DataFrame:
     """Reads a published table back, with typed dates whether they were written typed or as text."""
     folder = folder or LAKE_FOLDERS.get(table, "curated_data")
-    finish_swap(spark, root, folder, table)
     path = lake_table_dir(root, folder, table)
+    if not fs.exists(spark, path):  # a swap is under way, or stopped half-way
+        path = _finished_copy(spark, root, folder, table) or path
     if not fs.exists(spark, path):
         raise FileNotFoundError(f"no published copy of {table!r} under {root}")
     df = spark.read.parquet(path)

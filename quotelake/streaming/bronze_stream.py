@@ -39,7 +39,7 @@ from quotelake.operators.ingest import (
 from quotelake.functions.dates import wall_clock
 from quotelake.operators.merge import upsert_by_key
 from quotelake.plans.bronze import store_by_year
-from quotelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, KEY, LANDING_ORDER, VENDOR_SCHEMA
+from quotelake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, KEY, LANDING_ORDER, REQUIRED_VENDOR_COLUMNS, VENDOR_SCHEMA
 from quotelake.sources import fs
 from quotelake.sources.store import TableStore
 
@@ -48,6 +48,7 @@ BASE = "stream_base"  # bronze as it was when the stream started
 MARKS = "stream_marks"
 ARRIVALS = "stream_arrivals"  # winning landed row per arrived key, with its batch time
 REJECTED = "stream_rejected"
+REFUSED = "refused_files"  # landed files without a needed column
 STAGED = "stream_batch_rows"  # rows a micro-batch changes
 STAGED_REJECTED = "stream_batch_rejected"  # symbols a micro-batch newly rejects
 
@@ -184,6 +185,27 @@ def _years(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(F.year("date")).distinct().collect())
 
 
+def with_own_columns(store: TableStore, batch: DataFrame, fmt: str, tag: str) -> DataFrame:
+    """The rows of a micro-batch (with ``file_path``) whose file has every needed column.
+
+    The stream's declared schema reads an absent column as NULL, so each file's own columns are looked
+    at. Files that lack a needed one are recorded in the table ``refused_files``; where the adjusted close
+    is absent, the close takes its place.
+    """
+    spark, found = store.spark, []
+    for (path,) in batch.select("file_path").distinct().collect():  # the few files of a micro-batch
+        own = spark.read.format(fmt).load(path).columns
+        found.append((path, [c for c in REQUIRED_VENDOR_COLUMNS if c not in own], "vendor_adj_close" in own))
+    files = spark.createDataFrame(found, "file_path string, lacks array<string>, adjusted boolean")
+    if any(lacks for _, lacks, _ in found):
+        refused = files.where(F.size("lacks") > 0).select("file_path", "lacks")
+        before = store.read(REFUSED, refused.schema)
+        store.write(REFUSED, before.unionByName(refused).distinct(), step=tag)
+    close = F.when(F.col("adjusted"), F.col("vendor_adj_close")).otherwise(F.col("vendor_close"))
+    kept = batch.join(F.broadcast(files), "file_path").where(F.size("lacks") == 0)
+    return kept.withColumn("vendor_adj_close", close).select(*[c for c in batch.columns if c != "file_path"])
+
+
 def start_bronze_stream(
     spark: SparkSession,
     store: TableStore,
@@ -201,11 +223,12 @@ def start_bronze_stream(
     reader = spark.readStream.schema(VENDOR_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    landed = reader.load(landing)
+    landed = reader.load(landing).select("*", F.col("_metadata.file_path").alias("file_path"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # Spark writes the stream's id to the checkpoint before the first batch.
         stream = json.loads(fs.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        batch = with_own_columns(store, batch, fmt, f"files-{stream}-{batch_id}")
         apply_batch(store, batch, batch_id, registry, clock().replace(microsecond=0), default_start, stream)
 
     writer = landed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

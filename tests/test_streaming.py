@@ -141,3 +141,19 @@ def test_alert_stream_across_restarts(spark):
         (date(2024, 1, 9), "death"),
         (date(2024, 1, 11), "golden"),
     ]
+
+
+def test_stream_looks_at_each_file_s_own_columns(spark):
+    root = tempfile.mkdtemp(prefix="quotelake-columns-")
+    registry = spark.createDataFrame([(1, "A Bank", "A")], REGISTRY_DDL)
+    store = TableStore(spark, os.path.join(root, "store"))
+    bronze_stream.prepare(store, bronze_rows(spark, [(date(2024, 1, 1), "A", 2.0)]))
+    landing = os.path.join(root, "landing")
+    whole = landed(spark, [("A", f"2024-01-0{d} 00:00:00+05:30", float(d), "f", d, datetime(2024, 1, 9)) for d in (2, 3)])
+    whole.where("line_no = 2").drop("vendor_adj_close").coalesce(1).write.parquet(landing)
+    whole.where("line_no = 3").drop("vendor_open").coalesce(1).write.mode("append").parquet(landing)
+    q = bronze_stream.start_bronze_stream(spark, store, registry, landing, os.path.join(root, "checkpoint"), clock=lambda: RUN)
+    q.awaitTermination(300)
+    got = {r.date.day: r for r in store.read(bronze_stream.BRONZE, BRONZE_SCHEMA).collect()}
+    assert set(got) == {1, 2} and got[2].adjusted_close == got[2].close_price == 2.0
+    assert [r.lacks for r in store.read(bronze_stream.REFUSED).collect()] == [["vendor_open"]]
