@@ -186,10 +186,11 @@ def with_language(
     letters = F.coalesce(docs[text_col].rlike(r"\p{L}"), F.lit(False)).alias("__letters")
     columns = docs.columns if keep is None else keep
     made = with_text_columns(docs.select("*", letters), text_col, fields, partial(_identified, model), [*columns, "__letters"])
+    known = F.col("__letters") & F.lit(model.languages != [UNDETERMINED])
     return made.withColumns(
         {
-            "lang_pred": F.when(F.col("__letters"), F.col("lang_pred")).otherwise(UNDETERMINED),
-            "score": F.when(F.col("__letters"), F.least("score", F.lit(1.0))).otherwise(0.0),
+            "lang_pred": F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED),
+            "score": F.when(known, F.least("score", F.lit(1.0))).otherwise(0.0),
         }
     ).drop("__letters")
 
@@ -198,16 +199,25 @@ def fit_on_labels(docs: DataFrame, documents: int = TRAIN_DOCUMENTS, pieces: int
     """Trains on ``docs`` (doc_id, text, lang) with a known language.
 
     The driver gets at most ``pieces`` pieces of 64 characters from each of at most
-    ``documents`` documents, chosen, as the places in the text are, by a hash of the ID.
+    ``documents`` documents, chosen, as the places in the text are, by a hash of the ID. A bound on
+    the hash, taken from the number of documents, keeps all others from leaving their tasks. Without
+    any text to learn from, the model calls every text ``und``.
     """
+    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    count, order = known.count(), F.xxhash64("doc_id")
+    if count > 2 * documents:
+        known = known.where(order < -(1 << 63) + (2 * documents << 64) // count)
     room = F.greatest(F.length("text") - PIECE_CHARACTERS, F.lit(0)) + 1
     starts = [F.pmod(F.xxhash64("doc_id", F.lit(k)), room).cast("int") + 1 for k in range(pieces)]
     rows = (
-        docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        known.where(F.col("text").rlike(r"\p{L}"))
         .select(
-            F.xxhash64("doc_id").alias("order"), "doc_id", "lang",
+            order.alias("order"), "doc_id", "lang",
             F.array(*[F.substring("text", s, F.lit(PIECE_CHARACTERS)) for s in starts]).alias("pieces"),
         )
         .orderBy("order", "doc_id", "pieces").limit(documents).collect()
     )
+    if not rows:
+        nothing = Direction(np.zeros((256, 3 * HIDDEN), np.float32), np.zeros((HIDDEN, 3 * HIDDEN), np.float32), np.zeros((HIDDEN, 1), np.float32))
+        return LanguageModel([UNDETERMINED], nothing, nothing, np.zeros(1, np.float32))
     return fit([p for r in rows for p in r.pieces], [r.lang for r in rows for _ in r.pieces])

@@ -141,3 +141,22 @@ def test_urls_follow_the_longest_rule_then_the_vocabulary(spark):
     rules = {"org/": "allow", "example.org/es/": "block"}
     got = url_filter.with_url_verdicts(pages, rules).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == list(urls.values())
+
+
+def test_language_without_anything_to_learn_from(spark):
+    schema = "doc_id long, text string, lang string"
+    for rows in ([], [(1, "some words", None), (2, None, "en"), (None, "a b", "en")]):
+        table = spark.createDataFrame(rows, schema)
+        got = language.with_language(table, language.fit_on_labels(table)).collect()
+        assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)] * len(rows)
+
+
+def test_language_learns_from_the_documents_with_the_smallest_hashes(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    table = spark.range(5_000).select(F.col("id").alias("doc_id"), F.format_string("text %d", "id").alias("text"), F.lit("en").alias("lang"))
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda pieces, languages: seen.extend(pieces))
+    language.fit_on_labels(table, documents=50, pieces=1)
+    wanted = table.orderBy(F.xxhash64("doc_id")).limit(50).collect()
+    assert sorted(seen) == sorted(r.text for r in wanted)
