@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,9 +82,14 @@ def sector_index(returns: DataFrame, stocks: DataFrame) -> DataFrame:
     return days.withColumn("index_level", 100 * F.product(1 + F.col("index_return")).over(so_far))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once per row, however often ``use`` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _median(values: Column) -> Column:
-    in_order, n = F.array_sort(values), F.size(values)
-    return (F.get(in_order, F.floor((n - 1) / 2).cast("int")) + F.get(in_order, F.floor(n / 2).cast("int"))) / 2
+    low, high = (F.floor((F.size(values) - k) / 2).cast("int") for k in (1, 0))
+    return _once(F.array_sort(values), lambda in_order: (F.get(in_order, low) + F.get(in_order, high)) / 2)
 
 
 def suspect_prices(bronze: DataFrame, around: int = 5, spread: float = 3 * 1.4826, share: float = 0.1) -> DataFrame:
@@ -100,7 +107,8 @@ def suspect_prices(bronze: DataFrame, around: int = 5, spread: float = 3 * 1.482
     both = F.lag("price", around).over(series).isNotNull() & F.lead("price", around).over(series).isNotNull()
     judged = known.withColumns({"near": near, "confirmed": both}).withColumn("expected_price", _median(F.col("near")))
     middle = F.col("expected_price")
-    deviations = judged.withColumn("deviation", _median(F.transform("near", lambda x: F.abs(x - middle))))
+    deviation = _once(middle, lambda m: _median(F.transform("near", lambda x: F.abs(x - m))))
+    deviations = judged.withColumn("deviation", deviation)
     off = F.abs(F.col("price") - middle)
     return deviations.where((off > spread * F.col("deviation")) & (off > share * middle)).select(
         "stock_symbol", "date", "column_name", "price", "expected_price", "confirmed"
