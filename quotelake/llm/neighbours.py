@@ -1,19 +1,20 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph and greedy search on it.
 
-*Start.* Random hyperplanes cut the vectors into cells of some hundred; within a cell every vector
+*Start.* Random hyperplanes cut the vectors into cells of some thousand; within a cell every vector
 finds its best partners. Several such cuts give each vector a first list of neighbours.
 
 *Descent.* Neighbours of neighbours are likely neighbours. In each round every vector brings its
 neighbours, and those that list it, together by a join; they are compared with each other, and
-lists that find better partners take them. Vectors travel in one byte per component here.
+lists that find better partners take them.
 
-*Search.* A query starts from its own place in the graph and keeps the best ``beam`` vectors seen.
-It expands those not expanded yet into their neighbours until none is left. Scores here are
-exact, in double precision.
+*Search.* A query starts from its own place in the graph and keeps the best ``beam`` vectors found.
+It expands those not expanded yet into their neighbours until none is left. Vectors travel in one
+byte per component up to here; the beam is then scored again, exactly and in double precision.
 
-*Recall.* The more vectors there are, the wider the beam must be. For a fixed number of queries
-the true neighbours are found by comparing them with every vector. While the search misses too
-many of these, the beam doubles and the search goes on from where it stands.
+*Recall.* The more vectors there are, the wider the beam must be. For some of the queries the true
+neighbours are found by comparing them with every vector. While the search misses too many of
+these, the beam doubles, and the search goes on from all it holds and from as many new places. A
+beam as wide as the table holds every vector, so the wanted recall is always reached.
 
 Equal vectors are one node, so a vector that occurs very often costs no more than any other. All
 lists have a fixed length and all joins are on single vectors; only the queries that measure
@@ -32,21 +33,23 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.shared import written
 
-NEIGHBOURS = 24
-ROUNDS = 3
-CUTS = 6
-CELL = 400
-BEAM = 60  # to begin with
-RECALL = 0.95
-SAMPLE = 200
-OFFERS = 6
-_EDGES = "node bigint, other bigint, score double"
+NEIGHBOURS = 32
+ROUNDS = 2
+CUTS = 16
+CELL = 1600
+PARTNERS = 12  # that a vector takes from each cell
+OFFERS = 8  # that it takes from each neighbourhood
+BEAM = 120  # to begin with
+RECALL = 0.93
+SAMPLE = 200  # queries that measure recall, about
+BLOCK = 256
+_EDGES = "node bigint, other bigint, score float"
 
 
 def _packed(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Components as whole numbers up to 127, and the scale of each vector."""
     scale = np.abs(vectors).max(axis=1) / 127
-    return np.rint(vectors / scale[:, None]).astype(np.int8), scale
+    return np.rint(vectors / scale[:, None]).astype(np.int8), scale.astype(np.float32)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -73,17 +76,20 @@ def _best_partners(
     nodes: np.ndarray, packed: list[bytes], scale: np.ndarray, worst: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each member of a group its ``most`` best partners that beat its worst neighbour."""
-    # Whole numbers this small multiply and add exactly, so a pair's score is always the same.
-    components = np.frombuffer(b"".join(packed), np.int8).reshape(len(nodes), -1).astype(np.float32)
-    scores = (components @ components.T).astype(np.float64) * (scale[:, None] * scale)
-    scores[nodes[:, None] == nodes] = -np.inf
     take = min(most, len(nodes) - 1)
     if take < 1:
-        return nodes[:0], nodes[:0], scale[:0]
-    best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-    found = np.take_along_axis(scores, best, axis=1)
-    row, column = np.nonzero(found > np.maximum(worst, -1e300)[:, None])
-    return nodes[row], nodes[best[row, column]], found[row, column]
+        return nodes[:0], nodes[:0], worst[:0]
+    components = np.frombuffer(b"".join(packed), np.int8).reshape(len(nodes), -1).astype(np.float32)
+    found = []
+    for start in range(0, len(nodes), BLOCK):
+        own = slice(start, start + BLOCK)
+        scores = (components[own] @ components.T) * (scale[own, None] * scale)
+        scores[nodes[own, None] == nodes] = -np.inf
+        best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+        values = np.take_along_axis(scores, best, axis=1)
+        row, column = np.nonzero(values > worst[own, None])
+        found.append((nodes[own][row], nodes[best[row, column]], values[row, column]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _compared(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,24 +117,27 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def neighbour_graph(spark: SparkSession, nodes: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
-    """The graph of distinct ``nodes`` (node, vector): node, other, score; ``neighbours`` per node."""
-    bits = max(0, int(np.ceil(np.log2(max(1, nodes.count()) / CELL))))
-    packed = written(
-        spark, nodes.mapInArrow(partial(_pack, CUTS, bits), "node bigint, packed binary, scale double, cells array<bigint>"), "packed"
-    )
+def packed_nodes(spark: SparkSession, nodes: DataFrame, count: int) -> DataFrame:
+    """Distinct ``nodes`` (node, vector) in one byte per component, with the cells they lie in."""
+    bits = max(0, int(np.ceil(np.log2(max(1, count) / CELL))))
+    columns = "node bigint, packed binary, scale float, cells array<bigint>"
+    return written(spark, nodes.mapInArrow(partial(_pack, CUTS, bits), columns), "packed")
+
+
+def neighbour_graph(spark: SparkSession, packed: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
+    """The graph of packed nodes: node, other, score; ``neighbours`` per node."""
     member = F.struct("node", "packed", "scale", "worst")
-    placed = packed.select("node", "packed", "scale", F.lit(float("-inf")).alias("worst"), F.explode("cells").alias("cell"))
+    placed = packed.select("node", "packed", "scale", F.lit(float("-inf")).cast("float").alias("worst"), F.explode("cells").alias("cell"))
     crowds = placed.groupBy("cell").agg(F.count("*").alias("n"))  # crowded cells are split at random
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / (2 * CELL)))
     cells = placed.join(crowds, "cell").groupBy("cell", part.alias("part")).agg(F.collect_list(member).alias("members"))
-    graph = written(spark, _top(cells.select("members").mapInArrow(partial(_compared, neighbours), _EDGES), neighbours), "graph")
+    graph = written(spark, _top(cells.select("members").mapInArrow(partial(_compared, PARTNERS), _EDGES), neighbours), "graph")
     for _ in range(rounds):
         lists = graph.groupBy("node").agg(F.min("score").alias("low"), F.count("*").alias("n"))
         known = packed.drop("cells").join(lists, "node", "left").select(
-            "node", "packed", "scale", F.when(F.col("n") >= neighbours, F.col("low")).otherwise(float("-inf")).alias("worst")
+            "node", "packed", "scale", F.when(F.col("n") >= neighbours, F.col("low")).otherwise(float("-inf")).cast("float").alias("worst")
         )
-        back = _top(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"), neighbours)
+        back = _top(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"), neighbours // 2)
         near = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(
             back.select(F.col("node").alias("centre"), F.col("other").alias("node"))
         ).union(packed.select(F.col("node").alias("centre"), "node")).distinct()
@@ -155,21 +164,76 @@ def _best_scores(queries: np.ndarray, wanted: np.ndarray, most: int, batches: It
 
 
 def _true_bounds(spark: SparkSession, nodes: DataFrame, own: DataFrame, most: int) -> DataFrame:
-    """For SAMPLE of the queries: query, the score of its true neighbour number ``most``, and how many there are."""
-    sample = own.orderBy(F.xxhash64("query"), "query").limit(SAMPLE).collect()
+    """For some of the queries: query, the score of its true neighbour number ``most``, and how many there are."""
+    every = max(1, own.count() // SAMPLE)
+    sample = own.where(F.pmod(F.xxhash64("query"), F.lit(every)) == 0).join(nodes, F.col("query") == F.col("node")).collect()
     if not sample:
         return spark.createDataFrame([], "query bigint, least double, n bigint")
-    queries, wanted = np.array([r.query for r in sample], np.int64), np.array([r.wanted for r in sample], np.float64)
+    queries, wanted = np.array([r.query for r in sample], np.int64), np.array([r.vector for r in sample], np.float64)
     scores = nodes.select("vector").mapInArrow(partial(_best_scores, queries, wanted, most), "query bigint, score double")
     best = scores.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"))))
     return written(spark, best.where(F.col("rank") <= most).groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n")), "bounds")
 
 
-def _recall(seen: DataFrame, bounds: DataFrame) -> float:
-    """The share of the sampled queries' true neighbours that the search has seen."""
+def _recall(found: DataFrame, bounds: DataFrame) -> float:
+    """The share of the sampled queries' true neighbours that the search has found; 1 without queries."""
     close = F.col("score") >= F.col("least") - 1e-9 * F.abs("least")  # sums may differ in their last digits
-    hits = seen.join(F.broadcast(bounds), "query").groupBy("query", "n").agg(F.count_if(close).alias("hits"))
-    return hits.agg(F.sum(F.least("hits", "n")) / F.sum("n")).first()[0] or 0.0
+    hits = found.join(F.broadcast(bounds), "query").groupBy("query", "n").agg(F.count_if(close).alias("hits"))
+    share = hits.agg(F.sum(F.least("hits", "n")) / F.sum("n")).first()[0]
+    return 1.0 if share is None else share
+
+
+def _pair_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int8).reshape(batch.num_rows, -1) for c in ("packed", "wanted"))
+        scores = np.einsum("nd,nd->n", a.astype(np.float32), b.astype(np.float32)) * batch.column("scale").to_numpy()
+        yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("node"), pa.array(scores)], names=["query", "node", "score"])
+
+
+def _searched(spark: SparkSession, held: DataFrame, fresh: DataFrame, packed: DataFrame, beam: int) -> DataFrame:
+    """The best ``beam`` nodes of each query among those ``held`` and the ``fresh`` ones (query, node), which are open."""
+    vectors = packed.select("node", "packed", "scale")
+    wanted = packed.select(F.col("node").alias("query"), F.col("packed").alias("wanted"), F.col("scale").alias("size"))
+    pairs = fresh.distinct().join(held, ["query", "node"], "left_anti").join(vectors, "node").join(wanted, "query")
+    scored = pairs.select("query", "node", "packed", "wanted", (F.col("scale") * F.col("size")).alias("scale"))
+    new = scored.mapInArrow(_pair_scores, "query bigint, node bigint, score float").withColumn("open", F.lit(True))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    return written(spark, held.union(new).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= beam).drop("rank"), "beam")
+
+
+def search(
+    spark: SparkSession, nodes: DataFrame, own: DataFrame, top: int, beam: int = BEAM, recall: float = RECALL
+) -> DataFrame:
+    """Likely nearest ``nodes`` (node, vector) of the nodes in ``own`` (query): query, node and exact score.
+
+    Each query gets at least its ``top`` nearest found, itself included.
+    """
+    count = nodes.count()
+    packed = packed_nodes(spark, nodes, count)
+    graph = neighbour_graph(spark, packed).select("node", "other")
+    bounds = _true_bounds(spark, nodes, own, top)
+    beam = max(beam, top)
+    held = spark.createDataFrame([], "query bigint, node bigint, score float, open boolean")
+    fresh = own.select("query", F.col("query").alias("node"))
+    while True:
+        held = _searched(spark, held, fresh, packed, beam)
+        ahead = held.where("open")
+        if not ahead.isEmpty():
+            fresh = ahead.join(graph, "node").select("query", F.col("other").alias("node"))
+            held = held.withColumn("open", F.lit(False))
+            continue
+        ends = own.join(nodes.select(F.col("node").alias("query"), F.col("vector").alias("wanted")), "query")
+        exact = held.join(nodes, "node").join(ends, "query").select("query", "node", _product("vector", "wanted").alias("score"))
+        found = written(spark, exact, "found")
+        if _recall(found, bounds) >= recall:
+            return found
+        beam *= 2
+        parts = F.lit(max(1, count // beam))
+        places = packed.select("node", F.pmod(F.xxhash64("node"), parts).alias("part"))
+        fresh = own.withColumn("part", F.pmod(F.xxhash64("query", F.lit(beam)), parts)).join(places, "part").select("query", "node")
+        held = held.withColumn("open", F.lit(True))
 
 
 def nearest(
@@ -179,43 +243,19 @@ def nearest(
 
     Returns query_id, rank (from 1), vec_id and score, the exact inner product. A row is never its
     own neighbour, ties go to the smaller ID. Vectors that are null, zero, or hold null or
-    non-finite components take no part, also as queries. IDs are expected to be unique.
-    ``beam`` is the width the search begins with; it grows until ``recall`` of the true neighbours
-    of a sample of the queries are found.
+    non-finite components take no part, also as queries; an empty table gives no row. IDs are
+    expected to be unique. ``beam`` is the width the search begins with; it grows until ``recall``
+    of the true neighbours of a sample of the queries are found.
     """
     good = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding")
     nodes = written(
         spark, good.groupBy("embedding").agg(F.min("vec_id").alias("node")).select("node", F.col("embedding").alias("vector")), "nodes"
     )
     owned = written(spark, good.join(nodes.withColumnRenamed("vector", "embedding"), "embedding").select("vec_id", "node"), "owners")
-    graph = neighbour_graph(spark, nodes)
     asked = written(spark, owned.join(queries.select("vec_id").distinct(), "vec_id"), "queries")
-    own = asked.select("node").distinct().join(nodes, "node").select(F.col("node").alias("query"), F.col("vector").alias("wanted"))
+    found = search(spark, nodes, asked.select(F.col("node").alias("query")).distinct(), top + 1, beam, recall)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    seen = written(
-        spark,
-        own.select("query", F.col("query").alias("node"), _product("wanted", "wanted").alias("score"), F.lit(False).alias("open"), F.lit(True).alias("next")),
-        "seen",
-    )
-    bounds = _true_bounds(spark, nodes, own, top + 1)
-    while True:
-        if seen.where("next").isEmpty():
-            if seen.where("open").isEmpty() or _recall(seen, bounds) >= recall:
-                break
-            beam *= 2
-            seen = written(spark, seen.withColumn("next", F.col("open") & (F.row_number().over(best) <= beam)), "seen")
-            continue
-        ahead = seen.where("next").select("query", "node").join(graph.select("node", "other"), "node")
-        fresh = (
-            ahead.select("query", F.col("other").alias("node")).distinct()
-            .join(seen.select("query", "node"), ["query", "node"], "left_anti")
-            .join(nodes, "node").join(own, "query")
-            .select("query", "node", _product("vector", "wanted").alias("score"), F.lit(True).alias("open"))
-        )
-        known = seen.select("query", "node", "score", (F.col("open") & ~F.col("next")).alias("open"))
-        ranked = known.union(fresh).withColumn("next", F.col("open") & (F.row_number().over(best) <= beam))
-        seen = written(spark, ranked, "seen")
-    shortlist = seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top + 1).drop("rank")
+    shortlist = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top + 1).drop("rank")
     by_id = Window.partitionBy("node").orderBy("vec_id")  # of equal vectors the smallest IDs suffice
     copies = owned.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= top + 1).drop("rank")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
