@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.jobs.common import LAYER_INPUTS, seeded_store, table
-from quotelake.operators import analysis, studies
+from quotelake.operators import analysis, risk, studies
 from quotelake.operators.quality import corporate_action_days
 from quotelake.operators.vendor_files import landed_rows
 from quotelake.plans.bronze import BRONZE, load_bronze
@@ -51,6 +51,24 @@ def country_indexes(spark: SparkSession, folder: str) -> DataFrame:
     return studies.sector_index(returns, table(spark, folder, "stocks"))
 
 
+def silver_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silver symbol's daily returns with splits undone."""
+    splits = corporate_action_days(table(spark, folder, "vendor_bars"))
+    return studies.split_free_returns(table(spark, folder, "processed_stock_prices"), splits)
+
+
+def losses_rarely_exceeded(spark: SparkSession, folder: str) -> DataFrame:
+    """Value at risk per year and overall, from stored monthly summaries."""
+    summaries = new_run_folder(spark, "monthly-losses")
+    risk.monthly_losses(silver_returns(spark, folder)).write.parquet(summaries)
+    return risk.value_at_risk(spark.read.parquet(summaries))
+
+
+def volatility_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Calm and turbulent periods of every symbol."""
+    return risk.volatility_breaks(silver_returns(spark, folder))
+
+
 def faulty_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Single prices in bronze that are far from their neighbours."""
     return studies.suspect_prices(table(spark, folder, "raw_stock_data"))
