@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.jobs.common import LAYER_INPUTS, seeded_store, table
-from quotelake.operators import analysis, risk, studies
+from quotelake.operators import analysis, as_known, forecast, peers, risk, studies
 from quotelake.operators.quality import corporate_action_days
 from quotelake.operators.vendor_files import landed_rows
 from quotelake.plans.bronze import BRONZE, load_bronze
@@ -69,6 +69,23 @@ def volatility_periods(spark: SparkSession, folder: str) -> DataFrame:
     return risk.volatility_breaks(silver_returns(spark, folder))
 
 
+def volatility_ahead(spark: SparkSession, folder: str) -> DataFrame:
+    """Every symbol's volatility over its next 20 trading days, forecast and actual."""
+    return forecast.volatility_forecast(silver_returns(spark, folder))
+
+
+def most_similar_banks(spark: SparkSession, folder: str) -> DataFrame:
+    """The five symbols whose returns move most like each symbol's."""
+    stored = new_run_folder(spark, "returns")  # read once to count symbols, once to compare them
+    silver_returns(spark, folder).write.parquet(stored)
+    return peers.closest_peers(spark.read.parquet(stored))
+
+
+def indicators_at_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicators of every delivery as they stood when it landed."""
+    return as_known.signals_as_known(table(spark, folder, "vendor_bars"))
+
+
 def faulty_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Single prices in bronze that are far from their neighbours."""
     return studies.suspect_prices(table(spark, folder, "raw_stock_data"))
