@@ -4,12 +4,13 @@ A text is first rewritten as the model's pieces see it (spaces become U+2581, on
 cut before every run of spaces: no piece holds a space after another character, so merges never
 cross a cut. Each distinct part is then encoded once per batch, all parts together:
 
-1. Flat arrays hold one number per symbol (a character at first) and its part.
+1. Flat arrays hold one number per symbol (a character at first) and its part. Parts are also cut
+   between characters that stand together in no piece, which keeps long texts without spaces short.
 2. A round looks up the rank of every neighbouring pair's merged piece and takes the smallest
    rank of each part.
 3. The leftmost pairs of that rank merge at once. Where a merged piece could at once join
-   into a better ranked one, only the first pair of the part merges, so the order is exactly
-   that of merging one best pair at a time.
+   into a better ranked one, only pairs merge that have no other one to the left within the reach
+   of two pieces, so the result is exactly that of merging one best pair at a time.
 4. The arrays are compacted, and the rounds end when no pair is left.
 
 Characters without a piece become their UTF-8 bytes' pieces.
@@ -44,6 +45,8 @@ class PieceModel:
     careful: np.ndarray  # by ID: whether the piece may at once join into a better ranked one
     byte_ids: np.ndarray
     characters: np.ndarray  # IDs of one-character pieces by code point, -1 - code point without one
+    together: np.ndarray  # characters side by side in some piece, first * 2**32 + second, ascending
+    reach: int  # two merges this many symbols apart can't end in pieces that touch
     surfaces: list[bytes]  # what each ID decodes to
     prefix: bool
 
@@ -92,12 +95,13 @@ def load_model(content: bytes) -> PieceModel:
     for p, i in ids.items():
         if len(p) == 1:
             characters[ord(p)] = i
+    together = np.array(sorted({ord(a) << 32 | ord(b) for p in ids for a, b in zip(p, p[1:])}), dtype=np.int64)
     surfaces = [p.encode() for p in pieces]
     for i in np.flatnonzero(kinds != NORMAL).tolist():
         surfaces[i] = proto.trainer_spec.unk_surface.encode() if kinds[i] == UNKNOWN else b""
     for b, i in enumerate(byte_ids.tolist()):
         surfaces[i] = bytes([b])
-    return PieceModel(pieces, kinds, pairs, merged, order, careful, byte_ids, characters, surfaces, rules.add_dummy_prefix)
+    return PieceModel(pieces, kinds, pairs, merged, order, careful, byte_ids, characters, together, 2 * max(map(len, ids)), surfaces, rules.add_dummy_prefix)
 
 
 def _parts(model: PieceModel, text: str) -> list[str]:
@@ -120,8 +124,13 @@ def _parts(model: PieceModel, text: str) -> list[str]:
 def encode_parts(model: PieceModel, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """IDs of all parts one after another, and the number of IDs of each part."""
     text = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    part = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    whole = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     symbol = model.characters[text].astype(np.int64)
+    beside = text[:-1].astype(np.int64) << 32 | text[1:]
+    at = np.minimum(np.searchsorted(model.together, beside), len(model.together) - 1)
+    apart = (model.together[at] != beside) | (whole[:-1] != whole[1:])
+    part = np.append(0, np.cumsum(apart))[: len(text)]
+    begins = np.flatnonzero(np.append(True, apart))[: len(text)]
     while len(symbol) > 1:
         key = np.where((symbol[:-1] >= 0) & (symbol[1:] >= 0) & (part[:-1] == part[1:]), symbol[:-1] << 32 | symbol[1:], -1)
         at = np.minimum(np.searchsorted(model.pairs, key), len(model.pairs) - 1)
@@ -136,7 +145,8 @@ def encode_parts(model: PieceModel, parts: list[str]) -> tuple[np.ndarray, np.nd
         pair, made, owner = pair[best], made[best], owner[best]
         first = np.append(True, owner[1:] != owner[:-1])
         alone = np.logical_or.reduceat(model.careful[made], np.flatnonzero(first))
-        keep = first | ~alone[np.cumsum(first) - 1]
+        far = np.append(True, np.diff(pair) > model.reach)
+        keep = first | far | ~alone[np.cumsum(first) - 1]
         pair, made = pair[keep], made[keep]
         # Of overlapping pairs (a a a) every second one merges, from the left.
         run = np.flatnonzero(np.append(True, np.diff(pair) != 1))
@@ -146,6 +156,7 @@ def encode_parts(model: PieceModel, parts: list[str]) -> tuple[np.ndarray, np.nd
         stays = np.ones(len(symbol), dtype=bool)
         stays[pair + 1] = False
         symbol, part = symbol[stays], part[stays]
+    part = whole[begins][part]
     unknown = np.flatnonzero(symbol < 0)
     if len(unknown):
         own = [model.byte_ids[list(chr(-1 - c).encode("utf-8", "surrogatepass"))] for c in symbol[unknown].tolist()]

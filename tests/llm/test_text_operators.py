@@ -47,7 +47,9 @@ def test_tokens_equal_the_library_and_round_trip(spark, pieces):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     rng = np.random.default_rng(4)
     drawn = ["".join(rng.choice(list("ab  the\n1é▁🙂.日"), 60)) for _ in range(300)]
-    texts = [*ODD[:4], "a" * 3_000, "  two  spaces  ", "<s> is no control piece", *drawn]
+    unspaced = ["".join(rng.choice(list(letters), n)) for letters, n in 40 * [("etaoins", 400), ("tion", 300)]]
+    long = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 200_000))
+    texts = [*ODD, long, "  two  spaces  ", "<s> is no control piece", *drawn, *unspaced]
     got = sentencepiece_codec.with_tokens(docs(spark, texts), pieces).orderBy("doc_id").collect()
     for text, row in zip(texts, got, strict=True):
         ids = library.encode(text or "")
