@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.decontaminate import words_of
 from quotelake.llm.shared import document_key, documents_of, written
 
-CONTAINMENT = 0.95
+CONTAINMENT = 0.9  # one word of ten may differ; shorter templates must be whole
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: Usual short notices and opening sentences of licenses, with the license each stands for.
 TEMPLATES = (
@@ -34,7 +34,7 @@ TEMPLATES = (
     ("gpl", "You can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("lgpl", "Licensed under the GNU Lesser General Public License"),
     ("agpl-3", "Licensed under the GNU Affero General Public License, version 3"),
-    ("mpl-2", "Subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl", "Subject to the terms of the Mozilla Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),

@@ -183,9 +183,15 @@ def test_license_blocks_agree_with_comparing_every_window(spark):
 def test_wrapped_notices_are_found_and_scattered_words_are_none(spark):
     wrapped = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated"
     apart = " ".join(f"{w} {'filler ' * 40}" for w in ("copyright", "all", "rights", "reserved"))
-    rows = [(1, wrapped), (2, apart), (3, "Copyright (c) 2001 A. Person\nAll rights reserved.")]
+    rows = [
+        (1, wrapped), (2, apart), (3, "Copyright (c) 2001 A. Person\nAll rights reserved."),
+        (4, wrapped.replace("person", "individual")), (5, wrapped.replace("person", "individual").replace("granted", "given")),
+        (6, "Licensed under the GNU General Public License, version 2"),  # short templates must be whole
+    ]
     got = license_scan.license_notices(spark, docs(spark, rows)).collect()
-    assert {r.doc_id: [b.label for b in r.blocks] for r in got} == {1: ["mit"], 2: [], 3: ["all-rights-reserved"]}
+    assert {r.doc_id: [b.label for b in r.blocks] for r in got} == {
+        1: ["mit"], 2: [], 3: ["all-rights-reserved"], 4: ["mit"], 5: [], 6: ["gpl-2"],
+    }
 
 
 def test_neighbours_reach_nine_tenths_of_the_exact_ones(spark):
