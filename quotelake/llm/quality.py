@@ -1,9 +1,10 @@
 """Text quality by a support vector machine over naive Bayes features (NB-SVM).
 
-A text is described by which n-grams it holds. They are taken from two sequences that do not
-depend on the vocabulary: the *shapes* of its characters (lower case, upper case, digit, space,
-line end, each punctuation mark) and the *repetition* of its words (new, same as the one before,
-same as two before). Each n-gram is an indicator in a hashed table.
+A text is described by which n-grams it holds, taken from three sequences: its *words*, the *shapes* of
+its characters (lower case, upper case, digit, space, line end, each punctuation mark) and the
+*repetition* of its words (new, same as the one before, same as two before). The last two also
+judge texts in words never seen. Each n-gram is an indicator in a hashed table; words have their own
+part of it, so that a long text's many words don't cover the others.
 
 Training scales every indicator by the log ratio of its frequency in good and bad texts, fits
 a linear hinge-loss model on these by dual coordinate descent, and turns margins into
@@ -23,9 +24,12 @@ from pyspark.sql import types as T
 
 from quotelake.llm.words import blocks, mix, with_text_columns, words
 
-FEATURES = 1 << 14
+FORM_FEATURES = 1 << 14  # shapes and repetition
+WORD_FEATURES = 1 << 15
+FEATURES = FORM_FEATURES + WORD_FEATURES
 CHARACTER_GRAMS = 4
-WORD_GRAMS = 4
+REPETITION_GRAMS = 4
+WORD_GRAMS = 2
 TRAIN_DOCUMENTS = 4_000
 _BYTE = np.arange(256)
 #: Every byte's shape: letters of either case, digits and bytes beyond ASCII are one shape each.
@@ -46,14 +50,14 @@ class QualityModel:
 
 
 def _mark(flags: np.ndarray, text: np.ndarray, symbols: np.ndarray, longest: int, salt: int) -> None:
-    """Sets the flags of all n-grams of ``symbols`` that lie in one text."""
+    """Sets the flags of all n-grams of ``symbols`` that lie in one text; the table's width is a power of 2."""
     key = np.zeros(len(symbols), dtype=np.uint32)
     for n in range(1, longest + 1):
         size = len(symbols) - n + 1
         if size <= 0:
             return
         key = key[:size] * np.uint32(0x01000193) + symbols[n - 1 :] + np.uint32(1)
-        feature = ((key ^ np.uint32(salt + n)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURES.bit_length() + 1)
+        feature = ((key ^ np.uint32(salt + n)) * np.uint32(0x9E3779B1)) >> np.uint32(33 - flags.shape[1].bit_length())
         inside = text[:size] == text[n - 1 :]
         flags[text[:size][inside], feature[inside]] = True
 
@@ -61,14 +65,16 @@ def _mark(flags: np.ndarray, text: np.ndarray, symbols: np.ndarray, longest: int
 def indicators(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row per text: whether it holds each hashed n-gram."""
     flags = np.zeros((len(offsets) - 1, FEATURES), dtype=bool)
-    _mark(flags, np.repeat(np.arange(len(flags), dtype=np.int32), np.diff(offsets)), SHAPE[data], CHARACTER_GRAMS, 17)
+    form, vocabulary = flags[:, :FORM_FEATURES], flags[:, FORM_FEATURES:]
+    _mark(form, np.repeat(np.arange(len(flags), dtype=np.int32), np.diff(offsets)), SHAPE[data], CHARACTER_GRAMS, 17)
     _, hashes, counts = words(data, offsets)
     text = np.repeat(np.arange(len(flags), dtype=np.int32), counts)
     again = np.zeros(len(hashes), dtype=np.uint32)
     for back in (2, 1):
         if len(hashes) > back:
             again[back:][(hashes[back:] == hashes[:-back]) & (text[back:] == text[:-back])] = back
-    _mark(flags, text, again, WORD_GRAMS, 5003)
+    _mark(form, text, again, REPETITION_GRAMS, 5003)
+    _mark(vocabulary, text, hashes.astype(np.uint32), WORD_GRAMS, 7001)
     return flags
 
 
@@ -142,13 +148,14 @@ def fit_on_labels(spark: SparkSession, docs: DataFrame, labels: DataFrame, docum
     """Trains on labelled documents: ``labels`` holds doc_id and quality (0, 1 or null).
 
     The driver gets the features, not the texts, of at most ``documents`` documents, chosen by
-    a hash of the ID; executors read those texts whole.
+    a hash of the ID; executors read those texts whole. A bound on the hash, taken from the number of
+    labelled documents, keeps all others from leaving their tasks.
     """
-    chosen = (
-        labels.where("quality is not null and doc_id is not null")
-        .groupBy("doc_id").agg(F.max("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    )
+    labelled = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    count, order = labelled.count(), F.xxhash64("doc_id")
+    if count > 2 * documents:
+        labelled = labelled.where(order < -(1 << 63) + (2 * documents << 64) // count)
+    chosen = labelled.orderBy(order, "doc_id").limit(documents)
     some = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     field = T.StructField("held", T.ArrayType(T.IntegerType()))
     rows = with_text_columns(some, "text", [field], _held_features, ["doc_id", "quality"]).collect()

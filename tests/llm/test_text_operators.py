@@ -162,3 +162,19 @@ def test_language_learns_from_the_documents_with_the_smallest_hashes(spark, monk
     language.fit_on_labels(table, documents=50, pieces=1)
     wanted = table.orderBy(F.xxhash64("doc_id")).limit(50).collect()
     assert sorted(seen) == sorted(r.text for r in wanted)
+
+
+def test_quality_tells_texts_of_one_shape_apart_by_their_words(spark):
+    rng = np.random.default_rng(12)
+
+    def text(good):  # made-up words of one length, so that only the words themselves differ
+        own = ["river", "stone", "cloud", "field"] if good else ["click", "offer", "bonus", "prize"]
+        return " ".join(rng.permutation([*own, "about", "other", "there", "which"]))
+
+    rows = [(i, text(i % 2)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    model = quality.fit_on_labels(spark, table, labels, documents=100)
+    scores = {r.doc_id: r.score for r in quality.with_quality(table, model).collect()}
+    assert all((scores[i] > 0.5) == (i % 2 == 1) for i in scores)
+    assert quality.with_quality(table.limit(0), quality.fit_on_labels(spark, table.limit(0), labels)).count() == 0
