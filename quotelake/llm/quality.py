@@ -41,7 +41,7 @@ SHAPE = np.select(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weight per feature (ratio and hinge weight multiplied), bias, and slope of the curve."""
+    """Per feature its weight (ratio and hinge weight multiplied) and squared ratio; bias; the curve's slope and shift."""
 
     weights: np.ndarray
     bias: float
@@ -85,7 +85,7 @@ def fit(held: list[np.ndarray], good: np.ndarray, cost: float = 0.1, passes: int
     """
     good = np.asarray(good, dtype=float)
     if not len(held) or good.min() == good.max():
-        return QualityModel(np.zeros(FEATURES), 0.0, 1.0, 3.0 if not len(held) or good[0] else -3.0)
+        return QualityModel(np.zeros((2, FEATURES)), 0.0, 1.0, 3.0 if not len(held) or good[0] else -3.0)
     sign = np.where(good == 1, 1.0, -1.0)
     counts = np.ones((2, FEATURES))
     for features, label in zip(held, good.astype(int)):
@@ -120,9 +120,9 @@ def _scores(model: QualityModel, column: pa.Array) -> list[pa.Array]:
     for _, _, data, offsets in blocks(column):
         for low in range(0, len(offsets) - 1, 256):
             own = offsets[low : low + 257]
-            held = indicators(data[own[0] : own[-1]], own - own[0]).astype(np.float32)
-            total = held @ model.weights.T.astype(np.float32) if model.weights.ndim == 2 else np.zeros((len(held), 2))
-            margin = total[:, 0] / np.sqrt(total[:, 1] + 1) + model.bias
+            held = np.flatnonzero(indicators(data[own[0] : own[-1]], own - own[0]))
+            weight, square = (np.bincount(held // FEATURES, w[held % FEATURES], minlength=len(own) - 1) for w in model.weights)
+            margin = weight / np.sqrt(square + 1) + model.bias
             found.append(1 / (1 + np.exp(-np.clip(model.slope * margin + model.shift, -30, 30))))
     return [pa.array(np.concatenate(found).astype(np.float64))]
 
