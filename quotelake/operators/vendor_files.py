@@ -31,14 +31,18 @@ def landed_rows(files: DataFrame) -> DataFrame:
     The symbol is the file's name without ``.csv``. Blank lines and files without data lines
     give no rows; ``lacks`` lists the columns that the row's file should have but has not.
     """
-    lines = F.split("content", "\r?\n", -1)
-    opened = files.select(
+    # Each text is cut, and its header read, once per file: beside the generator both would run for every line.
+    texts = files.repartition("file_path").select("file_path", "landed_at", F.split("content", "\r?\n", -1).alias("lines"))
+    headed = texts.select(
         F.regexp_extract("file_path", r"([^/]*?)(?:\.csv)?$", 1).alias("symbol"),
         F.col("file_path").alias("source_file"),
         "landed_at",
-        F.split(F.get(lines, F.lit(0)), ",", -1).alias("header"),
-        F.posexplode(lines).alias("at", "line"),
-    ).where((F.col("at") > 0) & (F.trim("line") != ""))
+        F.split(F.get("lines", F.lit(0)), ",", -1).alias("header"),
+        "lines",
+    )
+    opened = headed.select("symbol", "source_file", "landed_at", "header", F.posexplode("lines").alias("at", "line")).where(
+        (F.col("at") > 0) & (F.trim("line") != "")
+    )
     cells = F.split("line", ",", -1)
 
     def cell(name: str) -> Column:

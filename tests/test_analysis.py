@@ -95,3 +95,11 @@ def test_labels_at_their_limits(spark):
     got = rows.select(rsi_zone(F.col("rsi")).alias("zone"), macd_bias(F.col("macd")).alias("bias")).collect()
     assert [r.zone for r in got] == ["neutral", "overbought", "neutral", "oversold"]
     assert [r.bias for r in got][1:3] == ["bullish", "bearish"]
+
+
+def test_a_vendor_file_is_cut_once_and_not_for_every_line(spark):
+    files = spark.createDataFrame([("a/X.csv", "Date,Close\n2024-01-02,1", "t")], "file_path string, content string, landed_at string")
+    plan = landed_rows(files)._jdf.queryExecution().optimizedPlan().toString()
+    per_line, per_file = plan.split("Generate", 1)
+    assert "content" in per_file
+    assert "content" not in per_line
