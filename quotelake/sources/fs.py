@@ -67,6 +67,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller itself has made in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def data_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[str]:
     """Full paths of the visible data files directly under ``path``."""
     fs, p = _fs_and_path(spark, path)

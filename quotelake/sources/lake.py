@@ -80,6 +80,16 @@ def finish_swap(spark: SparkSession, root: str, folder: str, table: str) -> None
         _swap_in(spark, root, folder, table, fresh)
 
 
+def gathered(df: DataFrame, parts: str) -> DataFrame:
+    """The rows of ``df`` with text dates, in one partition, by way of the new folder ``parts``.
+
+    One file has one writer. The steps before it stay parallel and leave compressed columns, which
+    are fewer bytes for it to read than shuffled rows; it turns the dates into text itself.
+    """
+    df.write.option("compression", "zstd").parquet(parts)
+    return with_text_dates(df.sparkSession.read.schema(df.schema).parquet(parts).coalesce(1))
+
+
 def _replace(df: DataFrame, root: str, folder: str, table: str, run_id: str | None, single_file: bool) -> ExportResult:
     spark = df.sparkSession
     finish_swap(spark, root, folder, table)
@@ -87,10 +97,11 @@ def _replace(df: DataFrame, root: str, folder: str, table: str, run_id: str | No
         return ExportResult(table, folder, None, "skipped")
     fresh = lake_table_dir(root, folder, f"_new-{table}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     if single_file:
-        # The scan and formatting stay parallel; only the final write runs in one task.
-        df = df.repartition(1)
+        parts = lake_table_dir(root, folder, f"_parts-{table}-{uuid.uuid4().hex}")
+        df = gathered(df, parts)
     df.write.parquet(fresh)
     if single_file:
+        fs.remove_own(spark, parts)
         (file,) = fs.data_files(spark, fresh)
         fs.rename(spark, file, f"{fresh}/{COMPATIBLE_FILE}")
     rows = spark.read.schema(df.schema).parquet(fresh).count()
@@ -180,7 +191,7 @@ def export_compatible(
     An empty table writes nothing. One file means one writer task: this layout is for readers
     that cannot read a folder of part files, not for large tables.
     """
-    return _replace(with_text_dates(df), root, folder, table, run_id, single_file=True)
+    return _replace(df, root, folder, table, run_id, single_file=True)
 
 
 def _typed_dates(df: DataFrame) -> DataFrame:

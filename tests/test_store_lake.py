@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.schemas import GOLD_SCHEMA
 from quotelake.sources import fs
-from quotelake.sources.lake import export_compatible, export_parquet, publish_lake, read_lake, with_text_dates
+from quotelake.sources.lake import export_compatible, export_parquet, gathered, publish_lake, read_lake, with_text_dates
 from quotelake.sources.store import TableStore
 
 
@@ -78,6 +78,16 @@ def test_compatible_export_is_one_file_with_text_dates(spark, root):
     assert read_lake(spark, root, "stock_analytics").schema["date"].dataType.typeName() == "date"
 
 
+def test_the_writer_of_a_single_file_reads_columns_not_shuffled_rows(spark, root):
+    df = gold(spark, 5).repartition(3)
+    rows = gathered(df, f"{root}/parts")
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.rdd.getNumPartitions() == 1
+    assert sorted(rows.collect()) == sorted(with_text_dates(df).collect())
+    export_compatible(df, root, "gold_layer", "stock_analytics")
+    assert len(fs.list_names(spark, f"{root}/gold_layer")) == 1  # the parts are gone
+
+
 def test_read_lake_accepts_text_dates(spark, root):
     df = gold(spark, 3)
     export_parquet(with_text_dates(df), root, "gold_layer", "stock_analytics")
