@@ -102,6 +102,14 @@ def test_publish_isolates_a_failed_table(spark, root):
     assert status == {"stocks": "written", "stock_analytics": "failed", "raw_stock_data": "skipped"}
 
 
+def test_published_single_files_leave_no_parts_behind(spark, root):
+    tables = {"stock_analytics": gold(spark, 3), "processed_stock_prices": gold(spark, 2)}
+    assert [r.status for r in publish_lake(spark, tables, root, single_files=True)] == ["written", "written"]
+    for folder, table in (("gold_layer", "stock_analytics"), ("silver_layer", "processed_stock_prices")):
+        assert fs.list_names(spark, f"{root}/{folder}") == [table]
+        assert len(fs.data_files(spark, f"{root}/{folder}/{table}")) == 1
+
+
 def test_fs_helpers(spark, root):
     path = f"{root}/x/file.txt"
     fs.mkdirs(spark, f"{root}/x")
