@@ -11,13 +11,14 @@ lists that find better partners take them.
 It expands those not expanded yet into their neighbours until none is left. Vectors travel in one
 byte per component up to here; the beam is then scored again, exactly and in double precision.
 
-*Recall.* The more vectors there are, the wider the beam must be. For some of the queries the true
-neighbours are found by comparing them with every vector. While the search misses too many of
-these, the beam doubles, and the search goes on from all it holds and from as many new places. A
-beam as wide as the table holds every vector, so the wanted recall is always reached.
+*Recall.* The more vectors there are, the more a narrow beam misses. For some of the queries the true
+neighbours are found by comparing them with every vector. If the search missed too many of these, an
+exact check follows: blocks of queries meet blocks of vectors, and every vector comes in that scores
+at least as high as the last neighbour found so far. The search makes this check cheap: few vectors
+pass its bounds. The check then costs less than a beam that is wide enough.
 
 Equal vectors are one node, so a vector that occurs very often costs no more than any other. All
-lists have a fixed length and all joins are on single vectors; only the queries that measure
+lists have a fixed length; a list travels and is merged as one row. Only the queries that measure
 recall are collected.
 """
 
@@ -39,11 +40,13 @@ CUTS = 16
 CELL = 1600
 PARTNERS = 12  # that a vector takes from each cell
 OFFERS = 8  # that it takes from each neighbourhood
-BEAM = 120  # to begin with
+BEAM = 40
 RECALL = 0.93
 SAMPLE = 200  # queries that measure recall, about
 BLOCK = 256
-_EDGES = "node bigint, other bigint, score float"
+ASKED = 16384  # queries that an exact check compares at a time
+CHECKED = 32768  # with so many vectors
+_LISTS = "node bigint, others array<bigint>, scores array<float>"
 
 
 def _packed(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +95,14 @@ def _best_partners(
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _as_lists(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal nodes."""
+    starts = np.flatnonzero(np.diff(node, prepend=node[:1] - 1)) if len(node) else np.zeros(0, np.int64)
+    ends = pa.array(np.append(starts, len(node)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (other, score.astype(np.float32))]
+    return pa.RecordBatch.from_arrays([pa.array(node[starts]), *lists], names=["node", "others", "scores"])
+
+
 def _compared(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compares the members of each row's group: lists of node, packed, scale and worst."""
     for batch in batches:
@@ -101,14 +112,30 @@ def _compared(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         packed = members.field("packed").to_pylist()
         found = [_best_partners(nodes[a:b], packed[a:b], scale[a:b], worst[a:b], most) for a, b in zip(ends, ends[1:]) if b > a]
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["node", "other", "score"])
+            yield _as_lists(*(np.concatenate(x) for x in zip(*found)))
 
 
-def _top(edges: DataFrame, most: int) -> DataFrame:
-    """The best ``most`` different partners of each node."""
-    order = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    once = edges.groupBy("node", "other").agg(F.max("score").alias("score"))
-    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank")
+def _merged(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best ``most`` different partners in each row's lists, best first."""
+    for batch in batches:
+        lists = batch.column("lists")
+        others, scores = (lists.values.field(k) for k in ("others", "scores"))
+        rows = np.repeat(np.arange(len(lists)), np.diff(others.offsets.to_numpy()[lists.offsets.to_numpy()]))
+        other, score = others.flatten().to_numpy(), scores.flatten().to_numpy()
+        order = np.lexsort((other, rows))
+        rows, other, score = rows[order], other[order], score[order]
+        once = np.append(True, (rows[1:] != rows[:-1]) | (other[1:] != other[:-1]))[: len(rows)]
+        rows, other, score = rows[once], other[once], score[once]
+        order = np.lexsort((-score, rows))
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        order = order[rank < most]
+        yield _as_lists(batch.column("node").to_numpy()[rows[order]], other[order], score[order])
+
+
+def _best_lists(lists: DataFrame, most: int) -> DataFrame:
+    """One list per node, of its best ``most`` different partners."""
+    every = lists.groupBy("node").agg(F.collect_list(F.struct("others", "scores")).alias("lists"))
+    return every.mapInArrow(partial(_merged, most), _LISTS)
 
 
 def usable(vector: Column) -> Column:
@@ -125,25 +152,29 @@ def packed_nodes(spark: SparkSession, nodes: DataFrame, count: int) -> DataFrame
 
 
 def neighbour_graph(spark: SparkSession, packed: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
-    """The graph of packed nodes: node, other, score; ``neighbours`` per node."""
+    """The graph of packed nodes: node, others and their scores, best first; ``neighbours`` per node."""
     member = F.struct("node", "packed", "scale", "worst")
     placed = packed.select("node", "packed", "scale", F.lit(float("-inf")).cast("float").alias("worst"), F.explode("cells").alias("cell"))
     crowds = placed.groupBy("cell").agg(F.count("*").alias("n"))  # crowded cells are split at random
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / (2 * CELL)))
     cells = placed.join(crowds, "cell").groupBy("cell", part.alias("part")).agg(F.collect_list(member).alias("members"))
-    graph = written(spark, _top(cells.select("members").mapInArrow(partial(_compared, PARTNERS), _EDGES), neighbours), "graph")
+    graph = written(spark, _best_lists(cells.select("members").mapInArrow(partial(_compared, PARTNERS), _LISTS), neighbours), "graph")
     for _ in range(rounds):
-        lists = graph.groupBy("node").agg(F.min("score").alias("low"), F.count("*").alias("n"))
-        known = packed.drop("cells").join(lists, "node", "left").select(
-            "node", "packed", "scale", F.when(F.col("n") >= neighbours, F.col("low")).otherwise(float("-inf")).cast("float").alias("worst")
+        last = F.when(F.size("scores") >= neighbours, F.element_at("scores", -1))
+        known = packed.drop("cells").join(graph, "node", "left").select(
+            "node", "packed", "scale", F.coalesce(last, F.lit(float("-inf"))).cast("float").alias("worst")
+        )
+        edges = graph.select("node", F.explode(F.arrays_zip("others", "scores")).alias("x")).select(F.col("x.others").alias("other"), "node", "x.scores")
+        order = Window.partitionBy("other").orderBy(F.desc("scores"), "node")
+        back = edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours // 2)
+        listing = back.groupBy(F.col("other").alias("node")).agg(F.collect_list("node").alias("back"))
+        around = [F.coalesce(c, F.array().cast("array<bigint>")) for c in ("others", "back")]
+        near = packed.select("node").join(graph, "node", "left").join(listing, "node", "left").select(
+            F.col("node").alias("centre"), F.explode(F.array_distinct(F.concat(F.array("node"), *around))).alias("node")
         )
-        back = _top(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"), neighbours // 2)
-        near = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(
-            back.select(F.col("node").alias("centre"), F.col("other").alias("node"))
-        ).union(packed.select(F.col("node").alias("centre"), "node")).distinct()
         groups = near.join(known, "node").groupBy("centre").agg(F.collect_list(member).alias("members"))
-        offers = groups.select("members").mapInArrow(partial(_compared, OFFERS), _EDGES)
-        graph = written(spark, _top(graph.union(offers), neighbours), "graph")
+        offers = groups.select("members").mapInArrow(partial(_compared, OFFERS), _LISTS)
+        graph = written(spark, _best_lists(graph.union(offers), neighbours), "graph")
     return graph
 
 
@@ -203,6 +234,40 @@ def _searched(spark: SparkSession, held: DataFrame, fresh: DataFrame, packed: Da
     return written(spark, held.union(new).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= beam).drop("rank"), "beam")
 
 
+def _above(most: int, key: tuple, vectors: pa.Table, asked: pa.Table) -> pa.Table:
+    """Pairs of a query and a vector that scores at least as high as the query's bound."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    if len(vectors) and len(asked):
+        nodes, queries = vectors.column("node").to_numpy(), asked.column("query").to_numpy()
+        table, wanted = (_matrix(t.column(c).combine_chunks()) for t, c in ((vectors, "vector"), (asked, "wanted")))
+        slack = 1e-12 * np.linalg.norm(wanted, axis=1) * np.linalg.norm(table, axis=1).max()
+        least = asked.column("least").to_numpy() - slack
+        for start in range(0, len(queries), BLOCK):
+            own = slice(start, start + BLOCK)
+            scores = wanted[own] @ table.T
+            high = scores >= least[own, None]
+            for i in np.flatnonzero(high.sum(axis=1) > most):  # more than can be wanted from here
+                high[i] &= scores[i] >= np.partition(scores[i], -most)[-most] - slack[start + i]
+            row, column = np.nonzero(high)
+            found.append((queries[own][row], nodes[column]))
+    return pa.table([np.concatenate(x) for x in zip(*found)], names=["query", "node"])
+
+
+def _checked(nodes: DataFrame, count: int, ends: DataFrame, asked: int, found: DataFrame, most: int) -> DataFrame:
+    """All pairs (query, node) among which the ``most`` nearest of each query are, given those found so far."""
+    slices, blocks = -(-count // CHECKED), -(-asked // ASKED)
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    bounds = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == most).select("query", F.col("score").alias("least"))
+    part, block = F.pmod(F.xxhash64("node"), F.lit(slices)), F.pmod(F.xxhash64("query"), F.lit(blocks))
+    vectors = nodes.select("node", "vector", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    wanted = ends.join(bounds, "query", "left").select(
+        "query", "wanted", F.coalesce("least", F.lit(float("-inf"))).alias("least"),
+        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("part"), block.alias("block"),
+    )
+    keys = [F.col("part").cast("int"), F.col("block").cast("int")]
+    return vectors.groupBy(*keys).cogroup(wanted.groupBy(*keys)).applyInArrow(partial(_above, most), "query bigint, node bigint")
+
+
 def search(
     spark: SparkSession, nodes: DataFrame, own: DataFrame, top: int, beam: int = BEAM, recall: float = RECALL
 ) -> DataFrame:
@@ -212,7 +277,7 @@ def search(
     """
     count = nodes.count()
     packed = packed_nodes(spark, nodes, count)
-    graph = neighbour_graph(spark, packed).select("node", "other")
+    graph = neighbour_graph(spark, packed).select("node", "others")
     bounds = _true_bounds(spark, nodes, own, top)
     beam = max(beam, top)
     held = spark.createDataFrame([], "query bigint, node bigint, score float, open boolean")
@@ -220,20 +285,20 @@ def search(
     while True:
         held = _searched(spark, held, fresh, packed, beam)
         ahead = held.where("open")
-        if not ahead.isEmpty():
-            fresh = ahead.join(graph, "node").select("query", F.col("other").alias("node"))
-            held = held.withColumn("open", F.lit(False))
-            continue
-        ends = own.join(nodes.select(F.col("node").alias("query"), F.col("vector").alias("wanted")), "query")
-        exact = held.join(nodes, "node").join(ends, "query").select("query", "node", _product("vector", "wanted").alias("score"))
-        found = written(spark, exact, "found")
-        if _recall(found, bounds) >= recall:
-            return found
-        beam *= 2
-        parts = F.lit(max(1, count // beam))
-        places = packed.select("node", F.pmod(F.xxhash64("node"), parts).alias("part"))
-        fresh = own.withColumn("part", F.pmod(F.xxhash64("query", F.lit(beam)), parts)).join(places, "part").select("query", "node")
-        held = held.withColumn("open", F.lit(True))
+        if ahead.isEmpty():
+            break
+        fresh = ahead.join(graph, "node").select("query", F.explode("others").alias("node"))
+        held = held.withColumn("open", F.lit(False))
+    ends = own.join(nodes.select(F.col("node").alias("query"), F.col("vector").alias("wanted")), "query")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        exact = pairs.join(nodes, "node").join(ends, "query").select("query", "node", _product("vector", "wanted").alias("score"))
+        return written(spark, exact, "found")
+
+    found = scored(held.select("query", "node"))
+    if _recall(found, bounds) >= recall:
+        return found
+    return scored(_checked(nodes, count, ends, own.count(), found, top))
 
 
 def nearest(
@@ -244,8 +309,9 @@ def nearest(
     Returns query_id, rank (from 1), vec_id and score, the exact inner product. A row is never its
     own neighbour, ties go to the smaller ID. Vectors that are null, zero, or hold null or
     non-finite components take no part, also as queries; an empty table gives no row. IDs are
-    expected to be unique. ``beam`` is the width the search begins with; it grows until ``recall``
-    of the true neighbours of a sample of the queries are found.
+    expected to be unique. ``beam`` is the width of the search. If it finds less than ``recall`` of the
+    true neighbours of a sample of the queries, an exact check adds all that it missed; with a ``recall``
+    above 1 it always follows.
     """
     good = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding")
     nodes = written(

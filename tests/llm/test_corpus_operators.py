@@ -225,6 +225,16 @@ def test_the_beam_grows_until_the_neighbours_are_found(spark):
     assert hits / 300 >= 0.9
 
 
+def test_an_exact_check_finds_all_that_a_narrow_search_missed(spark):
+    vectors = np.random.default_rng(8).normal(size=(4000, 48))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(spark, table, table.where("vec_id % 100 = 0"), top=30, beam=1, recall=1.1).collect()
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    found = {(r.query_id, r["rank"]): r.vec_id for r in got}
+    assert found == {(q, k + 1): i for q in range(0, 4000, 100) for k, i in enumerate(np.argsort(-exact[q])[:30])}
+
+
 def test_few_vectors_are_all_found(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [-1.0, 0.1])], "vec_id long, embedding array<double>")
     got = neighbours.nearest(spark, table, table.where("vec_id = 0")).orderBy("rank").collect()
