@@ -138,10 +138,10 @@ def incremental_cut(
 def latest_landed(dated: DataFrame, symbol: str = "symbol") -> DataFrame:
     """One row per ``(symbol, trading_date)``: the copy with the greatest
     ``(landed_at, source_file, line_no)``.  Whole repeated rows count once."""
-    payload = [c for c in dated.columns if c not in (symbol, "trading_date")]
-    winner = F.max_by(F.struct(*payload), F.struct(*LANDING_ORDER))
+    payload = [c for c in dated.columns if c not in (symbol, "trading_date", *LANDING_ORDER)]
+    winner = F.max(F.struct(*LANDING_ORDER, *payload))  # each column travels once
     return dated.groupBy(symbol, "trading_date").agg(winner.alias("__w")).select(
-        symbol, "trading_date", "__w.*"
+        symbol, "trading_date", *[f"__w.{c}" for c in dated.columns if c not in (symbol, "trading_date")]
     )
 
 

@@ -25,15 +25,21 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, key: list[str] = KEY) -
     return kept.unionByName(updates.select(*target.columns))
 
 
-def upsert_computed(target: DataFrame, updates: DataFrame, key: list[str] = KEY) -> DataFrame:
+def upsert_computed(
+    target: DataFrame, updates: DataFrame, key: list[str] = KEY, arrange_by: list[str] | None = None
+) -> DataFrame:
     """The result of :func:`upsert_by_key` for updates that the same plan computes.
 
     Both sets pass through one window per key, so the updates are neither computed twice nor
-    written before the merge.
+    written before the merge. With ``arrange_by`` (the key's columns, and others that follow from them)
+    the rows come out range-partitioned in that order: one shuffle serves the merge and a write.
     """
     old, new = target.withColumn("__new", F.lit(0)), updates.select(*target.columns).withColumn("__new", F.lit(1))
-    newest = F.max("__new").over(Window.partitionBy(*key))
-    return old.unionByName(new).withColumn("__newest", newest).where("__new = __newest").select(*target.columns)
+    both = old.unionByName(new)
+    if arrange_by:
+        both = both.repartitionByRange(*arrange_by)
+    newest = F.max("__new").over(Window.partitionBy(*(arrange_by or key)))
+    return both.withColumn("__newest", newest).where("__new = __newest").select(*target.columns)
 
 
 def first_registered_names(registry: DataFrame) -> DataFrame:

@@ -67,6 +67,7 @@ def plan_batch(
     start = earliest_start(registry, marks, default_start)
     # A symbol delivered again and again shrinks to one row per bar before any join on symbols.
     dated = with_trading_date(vendor.where(F.col("vendor_date") >= F.lit(start.isoformat())))
+    dated = dated.drop("vendor_date", "dividends", "stock_splits")  # bronze has none of them
     bars = restrict_to_registry(latest_landed(dated.where("trading_date is not null")), registry)
     rejected = iso.summary.where("not accepted").select("symbol")
     cut = incremental_cut(bars.join(rejected, "symbol", "left_anti"), marks, default_start)

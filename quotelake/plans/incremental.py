@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.operators.clean import clean_bronze, dedupe_keep_last
+from quotelake.operators.clean import clean_bronze
 from quotelake.operators.indicators import (
     DEFAULT_PARAMS,
     IndicatorParams,
@@ -88,14 +88,22 @@ def part_of(commit: Commit | None) -> Column:
     return F.lit(WHOLE)
 
 
-def fingerprints(df: DataFrame, by: list[str]) -> DataFrame:
-    """Per group: row count and the sum of row hashes, independent of row order."""
-    columns = [c for c in df.columns if c not in by or c == "stock_symbol"]
-    # The hash skips nulls; their flags tell apart values that moved between columns.
+def fingerprints_of_latest(rows: DataFrame) -> DataFrame:
+    """Per symbol and part: the number of keys and the sum of their last arrivals' hashes.
+
+    Only hashes are shuffled. Where different rows of a key arrived last together, all of them count.
+    The hash skips nulls; their flags tell apart values that moved between columns.
+    """
+    arrival = "data_ingestion_timestamp"
+    columns = [c for c in rows.columns if c not in (arrival, "part")]
     row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(row_hash.cast(T.DecimalType(38, 0))).cast(T.DecimalType(38, 0)).alias("digest"),
+    group = [*KEY, "part"]
+    hashed = rows.select(*group, arrival, row_hash.alias("hash")).repartition(*KEY).distinct()
+    number = T.DecimalType(38, 0)
+    arrived = hashed.groupBy(*group, arrival).agg(F.sum(F.col("hash").cast(T.DecimalType(20, 0))).cast(number).alias("digest"))
+    latest = arrived.groupBy(*group).agg(F.max(F.struct(arrival, "digest")).alias("last"))
+    return latest.groupBy("stock_symbol", "part").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("last.digest").cast(number).alias("digest")
     )
 
 
@@ -104,9 +112,10 @@ def _write_buckets(store: TableStore, table: str, schema: T.StructType, updates:
     prev = store.current(table)
     whole = prev is None or WHOLE in prev.parts
     old = store.read(table, schema) if whole else store.read_parts_of(table, touched, schema)
-    merged = upsert_computed(old, updates, KEY).withColumn(BUCKET, bucket_of())
+    old, updates = (df.withColumn(BUCKET, bucket_of()) for df in (old, updates))
+    merged = upsert_computed(old, updates, arrange_by=[BUCKET, *BY_SYMBOL])
     return store.write_parts(
-        table, merged, BUCKET, all_buckets() if whole else touched, sort_by=BY_SYMBOL, replace_all=whole, **commit
+        table, merged, BUCKET, all_buckets() if whole else touched, sort_by=BY_SYMBOL, replace_all=whole, arranged=True, **commit
     )
 
 
@@ -134,8 +143,7 @@ def refresh_silver_incremental(store: TableStore, registry: DataFrame, *, run_id
 
     registered = registry.select("stock_symbol").distinct()
     rows = _parts(spark, src_parts, rewritten, BRONZE_SCHEMA).join(registered, "stock_symbol", "left_semi")
-    compared = dedupe_keep_last(rows).drop("data_ingestion_timestamp").withColumn("part", part_of(src))
-    fresh = fingerprints(compared, ["stock_symbol", "part"]).select(*FINGERPRINT_SCHEMA.fieldNames())
+    fresh = fingerprints_of_latest(rows.withColumn("part", part_of(src))).select(*FINGERPRINT_SCHEMA.fieldNames())
     fresh = store.staged(f"{table}__fresh", fresh, step=step)
     if seen is None:
         # No earlier refresh: every registered symbol is recomputed.

@@ -33,6 +33,7 @@ from quotelake.sources import fs
 
 COMMITS = "_commits"
 WHOLE = ""  # part name of a table stored as one folder
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,7 @@ class TableStore:
             out = out.repartitionByRange(*cluster_by, *[c for c in (sort_by or []) if c not in cluster_by])
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        out.write.mode("errorifexists").parquet(vdir)
+        out.write.mode("errorifexists").option("compression", COMPRESSION).parquet(vdir)
         rows = self.spark.read.parquet(vdir).count() if count_rows else None
         return self._commit(
             name, Commit(seq=seq, parts={WHOLE: vdir}, run_id=run_id, step=step, rows=rows)
@@ -174,6 +175,7 @@ class TableStore:
         sort_by: list[str] | None = None,
         extra: dict | None = None,
         replace_all: bool = False,
+        arranged: bool = False,
     ) -> Commit:
         """Replaces the listed parts of a table partitioned by ``column`` with ``df``.
 
@@ -183,7 +185,8 @@ class TableStore:
         ``sort_by`` orders the rows of each file (e.g. by symbol), so the Parquet statistics
         of a part let a scan for a few symbols skip most row groups.  No part is written by
         a single task: the rows are range-partitioned on the part and the sort key.  With ``replace_all``
-        the listed parts become the whole table (a new layout of all its rows).
+        the listed parts become the whole table (a new layout of all its rows). Rows that are
+        ``arranged`` have that range partitioning already.
         """
         prev = self.current(name)
         seq = (prev.seq + 1) if prev else 1
@@ -192,10 +195,10 @@ class TableStore:
             vdir = self._new_version_dir(name, seq)
             # Range partitioning on (part, sort key) spreads a large part over many tasks
             # and keeps each file a contiguous, sorted slice of it.
-            out = df.repartitionByRange(column, *(sort_by or []))
+            out = df if arranged else df.repartitionByRange(column, *(sort_by or []))
             if sort_by:
                 out = out.sortWithinPartitions(column, *sort_by)
-            out.write.mode("errorifexists").partitionBy(column).parquet(vdir)
+            out.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(column).parquet(vdir)
             prefix = f"{column}="
             written = {n[len(prefix):] for n in fs.list_names(self.spark, vdir) if n.startswith(prefix)}
             for v in values:

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import country_of
 from quotelake.operators.clean import clean_bronze, dedupe_keep_last, fill_gaps, fill_volume, nan_as_null
-from quotelake.operators.merge import first_registered_names, upsert_by_key
+from quotelake.operators.merge import first_registered_names, upsert_by_key, upsert_computed
 from quotelake.plans.dimension import dimension_frame, new_dimension_rows
+from quotelake.plans.incremental import fingerprints_of_latest
 from quotelake.schemas import BRONZE_SCHEMA, STOCKS_SCHEMA
 
 NAN = float("nan")
@@ -121,3 +122,31 @@ def test_silver_plan_combines_copies_before_shuffling(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 2  # by key for the dedupe, by symbol for the fills
     assert "partial_max" in plan  # copies of a key are combined before the first exchange
     assert "Python" not in plan
+
+
+def test_one_shuffle_serves_the_merge_and_the_order_of_its_rows(spark):
+    schema = "date date, stock_symbol string, v int"
+    day = date(2026, 1, 5)
+    old = spark.createDataFrame([(day, "A", 1), (day, "A", 1), (day, "B", 2), (None, "B", 3)], schema)
+    new = spark.createDataFrame([(day, "B", None), (day, "C", 4)], schema)
+    merged = upsert_computed(old, new, arrange_by=["stock_symbol", "date"])
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(
+        [(day, "A", 1), (day, "A", 1), (None, "B", 3), (day, "B", None), (day, "C", 4)], key=str
+    )
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange ") == 1
+
+
+def test_fingerprints_tell_new_values_from_bars_that_only_arrived_again(spark):
+    def digest(*rows):
+        frame = spark.createDataFrame(
+            [(date(2026, 1, day), "A", close, datetime(2026, 2, hour), "all") for day, close, hour in rows],
+            "date date, stock_symbol string, close_price double, data_ingestion_timestamp timestamp, part string",
+        )
+        return [(r["rows"], r.digest) for r in fingerprints_of_latest(frame).collect()]
+
+    first = digest((5, 1.0, 1), (6, 2.0, 1))
+    assert first == digest((5, 1.0, 3), (6, 2.0, 3), (6, 2.0, 3), (6, 9.0, 2))
+    assert first[0][0] == 2
+    assert first != digest((5, 1.0, 1), (6, 2.5, 1))
+    assert first != digest((5, 2.0, 1), (6, 1.0, 1))
