@@ -56,10 +56,9 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _sketches(docs: DataFrame, min_words: int) -> DataFrame:
     """Per document: for each unit that holds a word its number, its hash, and how many units the
-    passage from it on has; 0 where the text ends before."""
+    passage from it on has, 0 where the text ends before; and the fingerprint of its window."""
 
-    def unit(text: Column, number: Column) -> Column:
-        bare = F.trim(text, F.lit(" \n"))
+    def unit(bare: Column, number: Column) -> Column:
         blanks = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(" "), F.lit("")))
         words = F.when(bare != "", blanks + 1).otherwise(0)
         return F.struct(number.alias("number"), F.xxhash64(bare).alias("hash"), words.cast("long").alias("words"))
@@ -74,15 +73,17 @@ def _sketches(docs: DataFrame, min_words: int) -> DataFrame:
 
     def size(words: Column, i: Column) -> Column:
         near = reach(words, i, min(12, min_words))  # mostly enough
-        found = F.when(near >= full, near).otherwise(reach(words, i, min_words))
-        return F.when(found >= full, found.bitwiseAND((1 << 32) - 1)).otherwise(0).cast("int")
+        found = _once(near, lambda near: F.when(near >= full, near).otherwise(reach(words, i, min_words)))
+        return _once(found, lambda found: F.when(found >= full, found.bitwiseAND((1 << 32) - 1)).otherwise(0)).cast("int")
 
+    # A unit has a line break at its end only; without it, trimming spaces is cheap, and done once per unit.
+    bare = F.transform(_cut(F.col("text")), lambda text: F.trim(F.replace(text, F.lit("\n"), F.lit(""))))
     units = docs.where(F.col("text").isNotNull()).select(
-        _code(F.col("text")).alias("code"), "doc_id", F.filter(F.transform(_cut(F.col("text")), unit), lambda u: u["words"] > 0).alias("units")
+        _code(F.col("text")).alias("code"), "doc_id", F.filter(F.transform(bare, unit), lambda u: u["words"] > 0).alias("units")
     )
     arrays = units.select(*DOCUMENT, *[F.col(f"units.{c}").alias(c) for c in ("number", "hash", "words")])
     sizes = _once(F.col("words"), lambda words: F.transform(words, lambda _, i: size(words, i)))
-    return arrays.select(*DOCUMENT, "number", "hash", sizes.alias("size"))
+    return arrays.select(*DOCUMENT, "number", "hash", sizes.alias("size")).withColumn("fingerprints", _fingerprints())
 
 
 def _fingerprints() -> Column:
@@ -102,7 +103,7 @@ def _fingerprints() -> Column:
 
 def joined_positions(sketches: DataFrame) -> DataFrame:
     """The fingerprints that occur at several positions: mark, code, doc_id."""
-    chosen = F.array_distinct(F.filter(_fingerprints(), lambda f: f.isNotNull()))
+    chosen = F.array_distinct(F.filter("fingerprints", lambda f: f.isNotNull()))
     found = sketches.select(*DOCUMENT, F.explode(chosen).alias("fingerprint"))
     position = F.struct("doc_id", "code", "fingerprint")
     mark = F.shiftright("fingerprint", PLACE_BITS).alias("mark")
@@ -114,10 +115,10 @@ def _passages(sketches: DataFrame) -> DataFrame:
     """The passages from each unit on: mark (of the fingerprint), content, start and end (units' numbers)."""
     count = F.size("hash")
 
-    def of_start(fingerprints: Column, size: Column, i: Column) -> Column:
+    def of_start(size: Column, i: Column) -> Column:
         following = F.coalesce(F.get("size", i + 1), F.lit(0))
         longest = F.greatest(size, F.when(following > 0, following).otherwise(count - i))
-        mark = F.shiftright(F.get(fingerprints, i), PLACE_BITS)
+        mark = F.shiftright(F.get("fingerprints", i), PLACE_BITS)
 
         def passage(units: Column) -> Column:
             run = F.slice("hash", i + 1, units)
@@ -128,7 +129,7 @@ def _passages(sketches: DataFrame) -> DataFrame:
 
         return F.when(size > 0, F.transform(F.sequence(size, longest), passage)).otherwise(F.array())
 
-    every = F.flatten(_once(_fingerprints(), lambda f: F.transform("size", lambda size, i: of_start(f, size, i))))
+    every = F.flatten(F.transform("size", lambda size, i: of_start(size, i)))
     return sketches.select(*DOCUMENT, F.explode(every).alias("x")).select(*DOCUMENT, "x.*")
 
 
