@@ -2,12 +2,12 @@
 
 A text is first rewritten as the model's pieces see it (spaces become U+2581, one in front) and
 cut before every run of spaces: no piece holds a space after another character, so merges never
-cross a cut. Each distinct part is then encoded once per batch, all parts together:
+cross a cut. Each distinct part is then encoded once for many texts, all new parts together:
 
 1. Flat arrays hold one number per symbol (a character at first) and its part. Parts are also cut
    between characters that stand together in no piece, which keeps long texts without spaces short.
-2. A round looks up the rank of every neighbouring pair's merged piece and takes the smallest
-   rank of each part.
+2. A round takes the smallest rank of each part among the pieces that neighbouring pairs make;
+   these are looked up once, and again only beside a merge.
 3. The leftmost pairs of that rank merge at once. Where a merged piece could at once join
    into a better ranked one, only pairs merge that have no other one to the left within the reach
    of two pieces, so the result is exactly that of merging one best pair at a time.
@@ -18,8 +18,11 @@ Characters without a piece become their UTF-8 bytes' pieces.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,9 @@ from pyspark.sql import types as T
 from quotelake.llm.words import blocks, with_text_columns
 
 SPACE = "▁"
+RUNS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 BLOCK_BYTES = 4 << 20  # texts encoded together
+KNOWN_IDS = 1 << 20  # with more, the parts known so far are forgotten
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -111,14 +116,20 @@ def _parts(model: PieceModel, text: str) -> list[str]:
     text = text.replace(" ", SPACE)
     if model.prefix:
         text = SPACE + text
-    cut = text.split(SPACE)
-    parts, spaces = ([cut[0]] if cut[0] else []), 0
-    for word in cut[1:]:
-        spaces += 1
-        if word:
-            parts.append(SPACE * spaces + word)
-            spaces = 0
-    return [*parts, SPACE * spaces] if spaces else parts
+    if SPACE * 2 in text:
+        return RUNS.findall(text)
+    parts = text.replace(SPACE, " " + SPACE).split(" ")  # no other plain space is left
+    return parts if parts[0] else parts[1:]
+
+
+def _merged(model: PieceModel, left: np.ndarray, right: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """ID of the piece that each two symbols make, -1 where they make none or are not ``near``."""
+    made = np.full(len(left), -1, dtype=np.int64)
+    open_ = np.flatnonzero(near & (left >= 0) & (right >= 0))
+    key = left[open_] << 32 | right[open_]
+    at = np.minimum(np.searchsorted(model.pairs, key), len(model.pairs) - 1)
+    made[open_] = np.where(model.pairs[at] == key, model.merged[at], -1)
+    return made
 
 
 def encode_parts(model: PieceModel, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,13 +142,12 @@ def encode_parts(model: PieceModel, parts: list[str]) -> tuple[np.ndarray, np.nd
     apart = (model.together[at] != beside) | (whole[:-1] != whole[1:])
     part = np.append(0, np.cumsum(apart))[: len(text)]
     begins = np.flatnonzero(np.append(True, apart))[: len(text)]
-    while len(symbol) > 1:
-        key = np.where((symbol[:-1] >= 0) & (symbol[1:] >= 0) & (part[:-1] == part[1:]), symbol[:-1] << 32 | symbol[1:], -1)
-        at = np.minimum(np.searchsorted(model.pairs, key), len(model.pairs) - 1)
-        pair = np.flatnonzero(model.pairs[at] == key)
+    after = np.append(_merged(model, symbol[:-1], symbol[1:], ~apart), -1)[: len(text)]  # made with the next symbol
+    while True:
+        pair = np.flatnonzero(after >= 0)
         if not len(pair):
             break
-        made = model.merged[at[pair]]
+        made = after[pair]
         owner, rank = part[pair], model.rank[made]
         start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
         size = np.diff(np.append(start, len(owner)))
@@ -155,7 +165,13 @@ def encode_parts(model: PieceModel, parts: list[str]) -> tuple[np.ndarray, np.nd
         symbol[pair] = made
         stays = np.ones(len(symbol), dtype=bool)
         stays[pair + 1] = False
-        symbol, part = symbol[stays], part[stays]
+        symbol, part, after = symbol[stays], part[stays], after[stays]
+        # Only pairs with a new symbol can make another piece than before.
+        pair -= np.arange(len(pair))
+        new = np.concatenate([pair[pair > 0] - 1, pair])
+        after[new] = -1
+        new = new[new < len(symbol) - 1]
+        after[new] = _merged(model, symbol[new], symbol[new + 1], part[new] == part[new + 1])
     part = whole[begins][part]
     unknown = np.flatnonzero(symbol < 0)
     if len(unknown):
@@ -167,23 +183,34 @@ def encode_parts(model: PieceModel, parts: list[str]) -> tuple[np.ndarray, np.nd
     return symbol, np.bincount(part, minlength=len(parts))
 
 
-def encode(model: PieceModel, texts: list[str]) -> list[np.ndarray]:
-    """The IDs of each text; every distinct part is encoded once."""
-    number: dict[str, int] = {}
-    lists = [[number.setdefault(p, len(number)) for p in _parts(model, t)] for t in texts]
-    ids, sizes = encode_parts(model, list(number))
-    ends = np.cumsum(sizes)
+class KnownParts:
+    """The parts encoded so far and their IDs, so that a word is encoded once and not in every block."""
+
+    def __init__(self) -> None:
+        self.number: defaultdict[str, int] = defaultdict()
+        self.number.default_factory = self.number.__len__  # a new part gets the next number
+        self.ids = self.sizes = np.zeros(0, dtype=np.int64)
+
+
+def encode(model: PieceModel, texts: list[str], known: KnownParts | None = None) -> list[np.ndarray]:
+    """The IDs of each text; every distinct part that is not ``known`` is encoded once, and known then."""
+    known = known or KnownParts()
+    before = len(known.number)
+    lists = [list(map(known.number.__getitem__, _parts(model, t))) for t in texts]
+    ids, sizes = encode_parts(model, list(islice(known.number, before, None)))
+    known.ids, known.sizes = np.append(known.ids, ids), np.append(known.sizes, sizes)
+    ids, sizes, ends = known.ids, known.sizes, np.cumsum(known.sizes)
     out = []
     for parts in lists:
         own = np.array(parts, dtype=np.int64)
         n = sizes[own]
-        out.append(ids[np.repeat(ends[own] - n - (np.cumsum(n) - n), n) + np.arange(n.sum())])
+        out.append(ids[np.repeat(ends[own] - np.cumsum(n), n) + np.arange(n.sum())])
     return out
 
 
 def decode(model: PieceModel, ids: np.ndarray) -> str:
     """The text of the IDs; bytes that are no UTF-8 become U+FFFD, one for each byte."""
-    data = b"".join([model.surfaces[i] for i in ids.tolist()])
+    data = b"".join(map(model.surfaces.__getitem__, ids.tolist()))
     text = data.decode("utf-8", "replace").replace(SPACE, " ")
     return text[1:] if model.prefix and text.startswith(" ") else text
 
@@ -201,10 +228,12 @@ def with_tokens(
 
 
 def _encoded(model: PieceModel, column: pa.Array) -> list[pa.Array]:
-    ids, decoded = [], []
+    ids, decoded, known = [], [], KnownParts()
     for first, last, _, _ in blocks(column, BLOCK_BYTES):
+        if len(known.ids) > KNOWN_IDS:
+            known = KnownParts()
         texts = [t or "" for t in column.slice(first, last - first).to_pylist()]
-        for own in encode(model, texts):
+        for own in encode(model, texts, known):
             ids.append(own.astype(np.int32))
             decoded.append(decode(model, own))
     return [pa.array(ids, type=pa.list_(pa.int32())), pa.array(decoded, type=pa.string())]

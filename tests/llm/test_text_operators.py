@@ -58,6 +58,16 @@ def test_tokens_equal_the_library_and_round_trip(spark, pieces):
     assert got[0].score == "own"
 
 
+def test_known_words_are_not_encoded_again(pieces, monkeypatch):
+    made, encode_parts = [], sentencepiece_codec.encode_parts
+    monkeypatch.setattr(sentencepiece_codec, "encode_parts", lambda m, parts: made.append(parts) or encode_parts(m, parts))
+    known = sentencepiece_codec.KnownParts()
+    blocks = [["", ""], ["one two  two", "two one"], ["two one", ""], ["three  two"]]
+    got = [[ids.tolist() for ids in sentencepiece_codec.encode(pieces, texts, known)] for texts in blocks]
+    assert made == [[], ["▁one", "▁two", "▁▁two"], [], ["▁three"]]
+    assert got == [[ids.tolist() for ids in sentencepiece_codec.encode(pieces, texts)] for texts in blocks]
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     rng = np.random.default_rng(1)
     common = ["river", "stone", "cloud", "table", "green", "walks", "under", "seven"]
