@@ -34,6 +34,7 @@ ENDS = ["\n", ". ", "! ", "? ", "\u3002", "\uff01", "\uff1f"]  # of a unit, whic
 CUT = "\uffff"  # no character of any text
 DOCUMENT = ["code", "doc_id"]
 GRAM = 3  # units in a fingerprint
+NEAR = 8  # units that mostly make a passage
 PLACE_BITS = 20  # of a fingerprint: they tell its positions apart
 
 
@@ -42,10 +43,16 @@ def _code(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _cut(text: Column) -> Column:
-    """All units of a text; put together they are the text."""
+def _cut(text: Column, line_break: str = "\n") -> Column:
+    """All units of a text; put together they are the text, unless its line breaks become something else."""
+
+    def marked(end: str) -> Callable[[Column], Column]:
+        """Looking for an end is much cheaper than replacing it, and most texts lack some."""
+        new = (line_break if end == "\n" else end) + CUT
+        return lambda text: F.when(F.contains(text, F.lit(end)), F.replace(text, F.lit(end), F.lit(new))).otherwise(text)
+
     for end in ENDS:
-        text = F.replace(text, F.lit(end), F.lit(end + CUT))
+        text = _once(text, marked(end))
     return F.split(text, CUT, -1)
 
 
@@ -58,46 +65,46 @@ def _sketches(docs: DataFrame, min_words: int) -> DataFrame:
     """Per document: for each unit that holds a word its number, its hash, and how many units the
     passage from it on has, 0 where the text ends before; and the fingerprint of its window."""
 
+    one = 1 << 32  # one number counts words above and units below
+
     def unit(bare: Column, number: Column) -> Column:
         blanks = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(" "), F.lit("")))
-        words = F.when(bare != "", blanks + 1).otherwise(0)
-        return F.struct(number.alias("number"), F.xxhash64(bare).alias("hash"), words.cast("long").alias("words"))
+        words = F.when(bare != "", (blanks + 1) * F.lit(one) + 1).otherwise(F.lit(0).cast("long"))
+        return F.struct(number.alias("number"), F.xxhash64(bare).alias("hash"), words.alias("words"))
 
-    full = min_words << 32  # one number counts words above and units below
+    full = F.lit(min_words * one)
 
     def reach(words: Column, i: Column, most: int) -> Column:
+        """The words and units from unit ``i`` on, up to the unit that makes the passage long enough."""
         return F.aggregate(
-            F.slice(words, i + 1, most), F.lit(0).cast("long"),
-            lambda seen, words: F.when(seen >= full, seen).otherwise(seen + words * (1 << 32) + 1),
+            F.slice(words, i + 1, most), F.lit(0).cast("long"), lambda seen, more: F.when(seen < full, seen + more).otherwise(seen)
         )
 
-    def size(words: Column, i: Column) -> Column:
-        near = reach(words, i, min(12, min_words))  # mostly enough
-        found = _once(near, lambda near: F.when(near >= full, near).otherwise(reach(words, i, min_words)))
-        return _once(found, lambda found: F.when(found >= full, found.bitwiseAND((1 << 32) - 1)).otherwise(0)).cast("int")
+    def sizes(words: Column) -> Column:
+        near = F.transform(words, lambda _, i: reach(words, i, min(NEAR, min_words)))
+        found = F.transform(near, lambda seen, i: F.when(seen >= full, seen).otherwise(reach(words, i, min_words)))
+        return F.transform(found, lambda seen: F.when(seen >= full, seen.bitwiseAND(one - 1)).otherwise(F.lit(0).cast("long")).cast("int"))
 
-    # A unit has a line break at its end only; without it, trimming spaces is cheap, and done once per unit.
-    bare = F.transform(_cut(F.col("text")), lambda text: F.trim(F.replace(text, F.lit("\n"), F.lit(""))))
     units = docs.where(F.col("text").isNotNull()).select(
-        _code(F.col("text")).alias("code"), "doc_id", F.filter(F.transform(bare, unit), lambda u: u["words"] > 0).alias("units")
+        _code(F.col("text")).alias("code"), "doc_id",
+        F.filter(F.transform(F.transform(_cut(F.col("text"), ""), lambda x: F.trim(x)), unit), lambda u: u["words"] > 0).alias("units"),
     )
     arrays = units.select(*DOCUMENT, *[F.col(f"units.{c}").alias(c) for c in ("number", "hash", "words")])
-    sizes = _once(F.col("words"), lambda words: F.transform(words, lambda _, i: size(words, i)))
-    return arrays.select(*DOCUMENT, "number", "hash", sizes.alias("size")).withColumn("fingerprints", _fingerprints())
+    return arrays.select(*DOCUMENT, "number", "hash", _once(F.col("words"), sizes).alias("size")).withColumn("fingerprints", _fingerprints())
 
 
 def _fingerprints() -> Column:
     """Each window's smallest gram of units, or null; the last bits are those of its place."""
     low = (1 << PLACE_BITS) - 1
 
-    def gram(i: Column, units: Column) -> Column:
-        return F.xxhash64(F.slice("hash", i + 1, units)).bitwiseAND(~low).bitwiseOR(i.cast("long").bitwiseAND(low))
+    def placed(content: Column, i: Column) -> Column:
+        return content.bitwiseAND(~low).bitwiseOR(i.cast("long").bitwiseAND(low))
 
     def least(grams: Column, size: Column, i: Column) -> Column:
         inside = F.array_min(F.slice(grams, i + 1, size - GRAM + 1))
-        return F.when(size >= GRAM, inside).when(size > 0, gram(i, size))
+        return F.when(size >= GRAM, inside).when(size > 0, placed(F.xxhash64(F.slice("hash", i + 1, size)), i))
 
-    grams = F.transform("hash", lambda _, i: gram(i, F.lit(GRAM)))
+    grams = F.transform("hash", lambda first, i: placed(F.xxhash64(first, *[F.get("hash", i + k) for k in range(1, GRAM)]), i))
     return _once(grams, lambda g: F.transform("size", lambda size, i: least(g, size, i)))
 
 

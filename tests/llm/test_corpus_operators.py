@@ -54,6 +54,15 @@ def test_repeated_passages_are_cut_to_their_end(spark):
     assert got == {1: rows[0][1], 2: f"{end}\ntwo", 3: "three"}
 
 
+@pytest.mark.parametrize("end", ["\n", ". ", "! ", "? ", "。", "！", "？"])
+def test_passages_are_found_between_any_ends_of_sentences(spark, end):
+    rng = np.random.default_rng(10)
+    passage = "".join(sentence(rng, 3) + end for _ in range(15))  # more sentences than mostly make a passage
+    rows = [(1, f"Own{end}{passage}Rest"), (2, f"Other{end}{passage}End")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(spark, docs(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: f"Other{end}End"}
+
+
 def test_line_dedup_agrees_with_a_search_of_all_passages(spark):
     rng = np.random.default_rng(2)
     pool = [sentence(rng, int(n)) for n in rng.integers(1, 9, 12)]
