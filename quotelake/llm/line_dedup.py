@@ -109,20 +109,33 @@ def _fingerprints() -> Column:
 
 
 def joined_positions(sketches: DataFrame) -> DataFrame:
-    """The fingerprints that occur at several positions: mark, code, doc_id."""
+    """The fingerprints that occur at several positions: mark, place, code, doc_id."""
     chosen = F.array_distinct(F.filter("fingerprints", lambda f: f.isNotNull()))
     found = sketches.select(*DOCUMENT, F.explode(chosen).alias("fingerprint"))
     position = F.struct("doc_id", "code", "fingerprint")
     mark = F.shiftright("fingerprint", PLACE_BITS).alias("mark")
     shared = found.groupBy(mark).agg(F.min(position).alias("low"), F.max(position).alias("high")).where("low != high")
-    return found.select(*DOCUMENT, mark).join(shared.select("mark"), "mark", "left_semi")
+    place = F.col("fingerprint").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place")
+    return found.select(*DOCUMENT, mark, place).join(shared.select("mark"), "mark", "left_semi")
+
+
+def _at_places() -> Column:
+    """For each place up to the last of the ascending ``places`` whether it is one of them."""
+
+    def up_to(place: Column, k: Column) -> Column:
+        before = F.when(k > 0, F.get("places", k - 1)).otherwise(-1)
+        return F.concat(F.array_repeat(F.lit(False), place - before - 1), F.array(F.lit(True)))
+
+    return F.flatten(F.transform("places", up_to))
 
 
 def _passages(sketches: DataFrame) -> DataFrame:
-    """The passages from each unit on: mark (of the fingerprint), content, start and end (units' numbers)."""
+    """The passages from each unit on whose fingerprint stands at one of the document's ``places``: mark (of
+    the fingerprint), content, start and end (units' numbers)."""
     count = F.size("hash")
+    low = (1 << PLACE_BITS) - 1
 
-    def of_start(size: Column, i: Column) -> Column:
+    def of_start(shared: Column, size: Column, i: Column) -> Column:
         following = F.coalesce(F.get("size", i + 1), F.lit(0))
         longest = F.greatest(size, F.when(following > 0, following).otherwise(count - i))
         mark = F.shiftright(F.get("fingerprints", i), PLACE_BITS)
@@ -134,9 +147,10 @@ def _passages(sketches: DataFrame) -> DataFrame:
                 F.get("number", i).alias("start"), F.get("number", i + units - 1).alias("end"),
             )
 
-        return F.when(size > 0, F.transform(F.sequence(size, longest), passage)).otherwise(F.array())
+        here = F.get(shared, F.get("fingerprints", i).bitwiseAND(low).cast("int"))
+        return F.when((size > 0) & here, F.transform(F.sequence(size, longest), passage)).otherwise(F.array())
 
-    every = F.flatten(F.transform("size", lambda size, i: of_start(size, i)))
+    every = F.flatten(_once(_at_places(), lambda shared: F.transform("size", lambda size, i: of_start(shared, size, i))))
     return sketches.select(*DOCUMENT, F.explode(every).alias("x")).select(*DOCUMENT, "x.*")
 
 
@@ -150,8 +164,9 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WOR
         raise ValueError("min_words must be at least 1")
     sketches = written(spark, _sketches(docs, min_words), "sketches")
     positions = written(spark, joined_positions(sketches), "positions")
-    holders = positions.select(*DOCUMENT).distinct()
-    near = _passages(sketches.join(holders, _same_document(sketches, holders), "left_semi")).join(
+    holders = positions.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("place")).alias("places"))
+    held = sketches.join(holders, _same_document(sketches, holders)).select(*[sketches[c] for c in sketches.columns], "places")
+    near = _passages(held).join(
         positions.select("mark").distinct(), "mark", "left_semi"
     )
     near = written(spark, near.drop("mark"), "passages")
