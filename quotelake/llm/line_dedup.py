@@ -34,7 +34,7 @@ ENDS = ["\n", ". ", "! ", "? ", "\u3002", "\uff01", "\uff1f"]  # of a unit, whic
 CUT = "\uffff"  # no character of any text
 DOCUMENT = ["code", "doc_id"]
 GRAM = 3  # units in a fingerprint
-NEAR = 8  # units that mostly make a passage
+LONGEST_BLOCK = 32  # of neighbours that are added up, or compared, in advance
 PLACE_BITS = 20  # of a fingerprint: they tell its positions apart
 
 
@@ -62,35 +62,70 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _sketches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per document: for each unit that holds a word its number, its hash, and how many units the
-    passage from it on has, 0 where the text ends before; and the fingerprint of its window."""
+    """Per document: for each unit that holds a word its hash, how many units the passage from it on has
+    (0 where the text ends before) and the place of its window's fingerprint; and all fingerprints."""
+
+    def words(bare: Column) -> Column:
+        return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(" "), F.lit(""))) + 1
+
+    # Every step is its own column: what a lambda reads is then computed once per document, not once per unit.
+    bare = F.filter(F.transform(_cut(F.col("text"), ""), lambda x: F.trim(x)), lambda x: x != "")
+    units = docs.where(F.col("text").isNotNull()).select(_code(F.col("text")).alias("code"), "doc_id", bare.alias("bare"))
+    hashes = F.transform("bare", lambda x: F.xxhash64(x)).alias("hash")
+    sized = units.select(*DOCUMENT, hashes, _sizes(F.transform("bare", words), min_words).alias("size"))
+    marked = sized.select("*", _fingerprints().alias("windows"))
+    return marked.select(
+        *DOCUMENT, "hash", "size", F.transform("windows", _place).alias("place"),
+        F.array_distinct(F.filter("windows", lambda f: f.isNotNull())).alias("fingerprints"),
+    )
+
+
+def _blocks(values: Column, join: Callable[[Column, Column], Column], use: Callable[[dict[int, Column]], Column]) -> Column:
+    """``use`` of arrays by length 1, 2, 4 and so on: what so many neighbours, from each place on, are together."""
+
+    def grown(length: int, blocks: dict[int, Column]) -> Callable[[Column], Column]:
+        def more(array: Column) -> Column:
+            known = blocks | {length: array}
+            if length == LONGEST_BLOCK:
+                return use(known)
+            return _once(F.transform(array, lambda x, i: join(x, F.get(array, i + length))), grown(2 * length, known))
+
+        return more
 
-    one = 1 << 32  # one number counts words above and units below
+    return _once(values, grown(1, {}))
 
-    def unit(bare: Column, number: Column) -> Column:
-        blanks = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(" "), F.lit("")))
-        words = F.when(bare != "", (blanks + 1) * F.lit(one) + 1).otherwise(F.lit(0).cast("long"))
-        return F.struct(number.alias("number"), F.xxhash64(bare).alias("hash"), words.alias("words"))
 
-    full = F.lit(min_words * one)
+def _sizes(words: Column, min_words: int) -> Column:
+    """From each unit on, how many units hold ``min_words`` words; 0 where the text ends before."""
 
-    def reach(words: Column, i: Column, most: int) -> Column:
-        """The words and units from unit ``i`` on, up to the unit that makes the passage long enough."""
-        return F.aggregate(
-            F.slice(words, i + 1, most), F.lit(0).cast("long"), lambda seen, more: F.when(seen < full, seen + more).otherwise(seen)
+    def counted(one: Column, i: Column) -> Column:
+        """One by one; the sum stands above the number of units."""
+        unit = 1 << 32
+        full = F.lit(min_words * unit)
+        found = F.aggregate(
+            F.slice(one, i + 1, min_words), F.lit(0).cast("long"), lambda seen, n: F.when(seen < full, seen + n * F.lit(unit) + 1).otherwise(seen)
         )
+        return _once(found, lambda seen: F.when(seen >= full, seen.bitwiseAND(unit - 1)).otherwise(0).cast("int"))
 
-    def sizes(words: Column) -> Column:
-        near = F.transform(words, lambda _, i: reach(words, i, min(NEAR, min_words)))
-        found = F.transform(near, lambda seen, i: F.when(seen >= full, seen).otherwise(reach(words, i, min_words)))
-        return F.transform(found, lambda seen: F.when(seen >= full, seen.bitwiseAND(one - 1)).otherwise(F.lit(0).cast("long")).cast("int"))
+    def of_sums(sums: dict[int, Column]) -> Column:
+        def search(i: Column, short: int, seen: Column | None, length: int) -> Column:
+            """``short`` units, with the words ``seen``, are too few; is it also too few with ``length`` more?"""
+            if length == 0:
+                few = short < 2 * LONGEST_BLOCK - 1
+                return F.when(F.get(sums[1], i + short).isNull(), 0).otherwise(F.lit(short + 1) if few else counted(sums[1], i))
+            if short + length >= min_words:  # every unit holds a word, so these are enough
+                return search(i, short, seen, length // 2)
+            block = F.get(sums[length], i + short)
+            more = block if seen is None else seen + block
+            return F.when(more < min_words, search(i, short + length, more, length // 2)).otherwise(search(i, short, seen, length // 2))
+
+        return F.transform(sums[1], lambda _, i: search(i, 0, None, LONGEST_BLOCK))
+
+    return _blocks(words, lambda a, b: a + b, of_sums)
 
-    units = docs.where(F.col("text").isNotNull()).select(
-        _code(F.col("text")).alias("code"), "doc_id",
-        F.filter(F.transform(F.transform(_cut(F.col("text"), ""), lambda x: F.trim(x)), unit), lambda u: u["words"] > 0).alias("units"),
-    )
-    arrays = units.select(*DOCUMENT, *[F.col(f"units.{c}").alias(c) for c in ("number", "hash", "words")])
-    return arrays.select(*DOCUMENT, "number", "hash", _once(F.col("words"), sizes).alias("size")).withColumn("fingerprints", _fingerprints())
+
+def _place(fingerprint: Column) -> Column:
+    return fingerprint.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
 
 
 def _fingerprints() -> Column:
@@ -100,23 +135,27 @@ def _fingerprints() -> Column:
     def placed(content: Column, i: Column) -> Column:
         return content.bitwiseAND(~low).bitwiseOR(i.cast("long").bitwiseAND(low))
 
-    def least(grams: Column, size: Column, i: Column) -> Column:
-        inside = F.array_min(F.slice(grams, i + 1, size - GRAM + 1))
-        return F.when(size >= GRAM, inside).when(size > 0, placed(F.xxhash64(F.slice("hash", i + 1, size)), i))
+    def least(blocks: dict[int, Column], size: Column, i: Column) -> Column:
+        """Two blocks, which may overlap, cover a window."""
+        count = size - (GRAM - 1)
+        inside = F.when(count > 2 * LONGEST_BLOCK, F.array_min(F.slice(blocks[1], i + 1, count)))
+        for length in sorted(blocks, reverse=True):
+            inside = inside.when(count >= length, F.least(F.get(blocks[length], i), F.get(blocks[length], i + count - length)))
+        return inside.when(size > 0, placed(F.xxhash64(F.slice("hash", i + 1, size)), i))
+
+    def grams(hashes: Column) -> Column:
+        return F.transform(hashes, lambda first, i: placed(F.xxhash64(first, *[F.get(hashes, i + k) for k in range(1, GRAM)]), i))
 
-    grams = F.transform("hash", lambda first, i: placed(F.xxhash64(first, *[F.get("hash", i + k) for k in range(1, GRAM)]), i))
-    return _once(grams, lambda g: F.transform("size", lambda size, i: least(g, size, i)))
+    return _blocks(_once(F.col("hash"), grams), F.least, lambda blocks: F.transform("size", lambda size, i: least(blocks, size, i)))
 
 
 def joined_positions(sketches: DataFrame) -> DataFrame:
-    """The fingerprints that occur at several positions: mark, place, code, doc_id."""
-    chosen = F.array_distinct(F.filter("fingerprints", lambda f: f.isNotNull()))
-    found = sketches.select(*DOCUMENT, F.explode(chosen).alias("fingerprint"))
-    position = F.struct("doc_id", "code", "fingerprint")
+    """The positions of fingerprints that occur at several ones: mark, place, code, doc_id."""
+    found = sketches.select(*DOCUMENT, F.explode("fingerprints").alias("fingerprint"))
     mark = F.shiftright("fingerprint", PLACE_BITS).alias("mark")
+    position = F.xxhash64("doc_id", "code", "fingerprint")  # a number: cheaper to aggregate than its parts
     shared = found.groupBy(mark).agg(F.min(position).alias("low"), F.max(position).alias("high")).where("low != high")
-    place = F.col("fingerprint").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place")
-    return found.select(*DOCUMENT, mark, place).join(shared.select("mark"), "mark", "left_semi")
+    return found.select(*DOCUMENT, mark, _place(F.col("fingerprint")).alias("place")).join(shared.select("mark"), "mark", "left_semi")
 
 
 def _at_places() -> Column:
@@ -130,27 +169,25 @@ def _at_places() -> Column:
 
 
 def _passages(sketches: DataFrame) -> DataFrame:
-    """The passages from each unit on whose fingerprint stands at one of the document's ``places``: mark (of
-    the fingerprint), content, start and end (units' numbers)."""
-    count = F.size("hash")
-    low = (1 << PLACE_BITS) - 1
+    """The passages from each unit on whose fingerprint stands at one of the document's ``places``: content,
+    check, start and end (among the units that hold a word)."""
 
-    def of_start(shared: Column, size: Column, i: Column) -> Column:
-        following = F.coalesce(F.get("size", i + 1), F.lit(0))
-        longest = F.greatest(size, F.when(following > 0, following).otherwise(count - i))
-        mark = F.shiftright(F.get("fingerprints", i), PLACE_BITS)
+    def of_start(hashes: Column, sizes: Column, shared: Column, place: Column, i: Column) -> Column:
+        size, following = F.get(sizes, i), F.coalesce(F.get(sizes, i + 1), F.lit(0))
+        longest = F.greatest(size, F.when(following > 0, following).otherwise(F.size(hashes) - i))
 
         def passage(units: Column) -> Column:
-            run = F.slice("hash", i + 1, units)
-            return F.struct(
-                mark.alias("mark"), F.xxhash64(run).alias("content"), F.xxhash64(F.lit(1), run).alias("check"),
-                F.get("number", i).alias("start"), F.get("number", i + units - 1).alias("end"),
-            )
+            return _once(F.slice(hashes, i + 1, units), lambda run: F.struct(
+                F.xxhash64(run).alias("content"), F.xxhash64(F.lit(1), run).alias("check"),
+                i.alias("start"), (i + units - 1).alias("end"),
+            ))
+
+        return F.when((size > 0) & F.get(shared, place), F.transform(F.sequence(size, longest), passage)).otherwise(F.array())
 
-        here = F.get(shared, F.get("fingerprints", i).bitwiseAND(low).cast("int"))
-        return F.when((size > 0) & here, F.transform(F.sequence(size, longest), passage)).otherwise(F.array())
+    def of_document(hashes: Column, sizes: Column, shared: Column) -> Column:
+        return F.transform("place", lambda place, i: of_start(hashes, sizes, shared, place, i))
 
-    every = F.flatten(_once(_at_places(), lambda shared: F.transform("size", lambda size, i: of_start(shared, size, i))))
+    every = F.flatten(_once(F.col("hash"), lambda h: _once(F.col("size"), lambda s: _once(_at_places(), lambda at: of_document(h, s, at)))))
     return sketches.select(*DOCUMENT, F.explode(every).alias("x")).select(*DOCUMENT, "x.*")
 
 
@@ -159,17 +196,16 @@ def _same_document(a: DataFrame, b: DataFrame) -> Column:
 
 
 def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document (code, doc_id) the runs of units, start to end, in passages that occur earlier."""
+    """Per document (code, doc_id) the runs of units, start to end, in passages that occur earlier.
+
+    Only units that hold a word count, from 0.
+    """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     sketches = written(spark, _sketches(docs, min_words), "sketches")
-    positions = written(spark, joined_positions(sketches), "positions")
-    holders = positions.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("place")).alias("places"))
-    held = sketches.join(holders, _same_document(sketches, holders)).select(*[sketches[c] for c in sketches.columns], "places")
-    near = _passages(held).join(
-        positions.select("mark").distinct(), "mark", "left_semi"
-    )
-    near = written(spark, near.drop("mark"), "passages")
+    holders = joined_positions(sketches).groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("place"))).toDF(*DOCUMENT, "places")
+    held = sketches.join(holders, _same_document(sketches, holders)).select(*[sketches[c] for c in (*DOCUMENT, "hash", "size", "place")], "places")
+    near = written(spark, _passages(held), "passages")
     place = F.struct("doc_id", "code", "start")
     first = near.groupBy("content", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     later = near.join(first.drop("last"), ["content", "check"]).where(place != F.col("first"))
@@ -199,7 +235,7 @@ def without_repeated_passages(
     runs = repeated_runs(spark, documents_of(docs, id_col, text_col), min_words)
     cut = runs.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
     keyed = docs.select(F.struct("*").alias("row"), _code(F.col(text_col)).alias("code"), F.col(id_col).alias("doc_id"))
-    text, gone, units = F.col("row")[text_col], F.col("runs"), F.col("units")
+    text, gone, units = F.col("row")[text_col], F.col("gone"), F.col("units")
 
     def piece(run: Column, i: Column) -> Column:
         """What stands between the run before and this one; a line that the run ends also ends here."""
@@ -215,10 +251,21 @@ def without_repeated_passages(
     line = F.transform(gone, lambda r: F.sequence(_line(units, r["start"]), _line(units, r["end"])))
     new = F.when(gone.isNull(), text).otherwise(kept)
     out = [new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
-    split = keyed.join(cut, _same_document(keyed, cut), "left").withColumn("units", F.when(gone.isNotNull(), _cut(text)))
+    split = keyed.join(cut, _same_document(keyed, cut), "left").withColumn("units", F.when(F.col("runs").isNotNull(), _cut(text)))
+    split = split.withColumn("gone", F.when(F.col("runs").isNotNull(), _among_all_units()))
     return split.select(*out, F.coalesce(F.array_distinct(F.flatten(line)), F.array().cast("array<int>")).alias("removed_lines"))
 
 
+def _among_all_units() -> Column:
+    """The ``runs``, counted in all ``units`` and not only in those that hold a word."""
+    numbers = F.transform("units", lambda x, i: F.when(F.trim(x, F.lit(" \n")) != "", i))
+
+    def counted(filled: Column) -> Column:
+        return F.transform("runs", lambda r: F.struct(F.get(filled, r["start"]).alias("start"), F.get(filled, r["end"]).alias("end")))
+
+    return _once(F.filter(numbers, lambda i: i.isNotNull()), counted)
+
+
 def _line(units: Column, unit: Column) -> Column:
     """The number of the line that a unit stands in."""
     return F.size(F.filter(F.slice(units, 1, unit), lambda x: F.endswith(x, F.lit("\n"))))

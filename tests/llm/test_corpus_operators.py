@@ -82,6 +82,27 @@ def test_line_dedup_agrees_with_a_search_of_all_passages(spark):
     assert len(got) == 60 and got[0].key == "own"
 
 
+@pytest.mark.parametrize("min_words", [1, 7, 40, 90])
+def test_passage_sizes_agree_with_counting_unit_by_unit(spark, min_words):
+    rng = np.random.default_rng(11)
+    texts = [[1] * 150, [*map(int, rng.integers(1, 4, 200))], [*map(int, rng.integers(1, 60, 90))], [min_words], []]
+
+    def size(words):
+        sums = np.cumsum(words)
+        return int(np.argmax(sums >= min_words)) + 1 if len(sums) and sums[-1] >= min_words else 0
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, words array<int>").withColumn("size", line_dedup._sizes(F.col("words"), min_words))
+    assert {r.id: r.size for r in rows.collect()} == {k: [size(words[i:]) for i in range(len(words))] for k, words in enumerate(texts)}
+
+
+def test_passages_of_many_one_word_sentences_are_cut(spark):
+    rng = np.random.default_rng(12)
+    passage = "".join(sentence(rng, 1) + "。" for _ in range(45))
+    rows = [(1, f"Own。\n \n{passage}Rest"), (2, f" \n\nOther。{passage}End")]  # blank lines count in no passage
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_passages(spark, docs(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], []), 2: (" \n\nOther。End", [2])}
+
+
 def similarity(a, b):
     bags = []
     for text in (a, b):
